@@ -10,18 +10,19 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from mailsift.functions.porter import stem
 from mailsift.session import ship_package
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _stem_join(tokens: pd.Series) -> pd.Series:
     return tokens.map(lambda ts: None if ts is None else " ".join(stem(t) for t in ts))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _stem_one(words: pd.Series) -> pd.Series:
     return words.map(lambda w: None if w is None else stem(w))
 
