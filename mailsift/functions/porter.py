@@ -182,15 +182,16 @@ class _Word:
             del self.b[self.k + 1 :]
 
     def step5(self) -> None:
+        # The measure is taken over b[0..j] with j the length on entry, so a final "e" that was just
+        # dropped still counts in the second test; the buffer is cut only at the end.
         self.j = self.k
         if self.b[self.k] == "e":
             m = self.measure()
             if m > 1 or (m == 1 and not self.cvc(self.k - 1)):
                 self.k -= 1
-                del self.b[self.k + 1 :]
         if self.b[self.k] == "l" and self.double_consonant(self.k) and self.measure() > 1:
             self.k -= 1
-            del self.b[self.k + 1 :]
+        del self.b[self.k + 1 :]
 
     def result(self) -> str:
         return "".join(self.b[: self.k + 1])

@@ -84,3 +84,21 @@ def parts_text(parts: DataFrame, missing_subject: str = "null") -> DataFrame:
 def stemmed_text(text: F.Column) -> F.Column:
     """Clean, tokenise (with the end marker) and stem a raw text into stored document text."""
     return stem_tokens(tx.tokenize(tx.normalize_text(text)))
+
+
+def apply_label_updates(docs: DataFrame, new_labels: DataFrame, test_pct: int = 20, seed: int = 42) -> DataFrame:
+    """Relabel stored documents from later label index lines, leaving text and split alone.
+
+    ``new_labels`` is ``(doc_id, label)`` from lines that come after every line the store was built
+    with, so a new label always wins. Ids labelled only by the update join the store with empty text
+    and the split of their id.
+    """
+    joined = docs.select("doc_id", "label", "split", "text").join(
+        new_labels.select("doc_id", F.col("label").alias("_new")), "doc_id", "full"
+    )
+    return joined.select(
+        "doc_id",
+        F.when(F.col("_new").isNotNull() | F.col("split").isNull(), F.col("_new")).otherwise(F.col("label")).alias("label"),
+        F.coalesce("split", tx.split_of(F.col("doc_id"), test_pct, seed)).alias("split"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )

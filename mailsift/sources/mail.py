@@ -48,6 +48,11 @@ def _parsed_index(label_index: DataFrame) -> DataFrame:
     )
 
 
+def parse_label_lines(label_index: DataFrame) -> DataFrame:
+    """Every label index line with ``label`` and ``doc_id`` parsed, both null for an invalid line."""
+    return _parsed_index(label_index)
+
+
 def label_lines(label_index: DataFrame) -> DataFrame:
     """Valid label index lines as ``(line_no, doc_id, label)``.
 

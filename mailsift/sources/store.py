@@ -36,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
@@ -174,3 +179,10 @@ def documents_from_json(records: DataFrame, column: str = "json") -> DataFrame:
         F.col("r.split").alias("split"),
         F.col("r.text").alias("text"),
     ).where(F.col("doc_id").isNotNull())
+
+
+def replace(spark: SparkSession, root: str, rows: DataFrame) -> str:
+    """Write ``rows`` as the next version of the store and switch to it once fully written."""
+    version = open_version(spark, root, resume=False)
+    write_batches(spark, version, 1, lambda _b: rows)
+    return version
