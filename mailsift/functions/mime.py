@@ -39,8 +39,17 @@ class Parts(NamedTuple):
     message: str | None
 
 
+def _fix_raw_bytes(text: str) -> str:
+    # Header bytes outside ASCII reach Python as surrogate escapes; read them as UTF-8 instead.
+    try:
+        text.encode("utf-8")
+        return text
+    except UnicodeEncodeError:
+        return text.encode("utf-8", errors="surrogateescape").decode("utf-8", errors="replace")
+
+
 def _decode_subject(raw: str) -> str:
-    unfolded = _FOLD.sub("", raw)
+    unfolded = _fix_raw_bytes(_FOLD.sub("", raw))
     pieces = []
     try:
         chunks = email.header.decode_header(unfolded)
@@ -55,7 +64,7 @@ def _decode_subject(raw: str) -> str:
             pieces.append(value.decode(charset or "us-ascii", errors="replace"))
         except LookupError:
             pieces.append(value.decode("utf-8", errors="replace"))
-    return "".join(pieces)
+    return _fix_raw_bytes("".join(pieces))
 
 
 def _payload_bytes(part: email.message.Message) -> bytes:
@@ -83,7 +92,8 @@ def parse_message(content: bytes | None) -> Parts:
     if content is None or len(content) == 0:
         return Parts(None, None, None, EMPTY_FILE, "the file is empty")
     msg = email.message_from_bytes(content, policy=email.policy.compat32)
-    raw_subject = msg.get("Subject")
+    # The raw value keeps 8-bit header bytes (as surrogate escapes) that msg.get would sanitise away.
+    raw_subject = next((v for k, v in msg.raw_items() if k.lower() == "subject"), None)
     subject = None if raw_subject is None else _decode_subject(str(raw_subject))
     html_part = plain_part = None
     for part in msg.walk():

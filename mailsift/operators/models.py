@@ -3,22 +3,25 @@
 Weights are a table ``(feature_id, weight)`` where a positive weight favours spam, so scoring is a
 join of long-form counts with the weights followed by a per-document sum, and term mining is a
 sort of the weights. Saved model files of the outside linear trainer are parsed with built-in
-expressions; training uses MLlib's distributed L-BFGS for logistic regression and closed-form
-aggregations for Naive Bayes.
+expressions; logistic regression is trained by distributed truncated Newton and Naive Bayes by
+closed-form aggregations.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from mailsift.functions.numbering import number_rows
-from mailsift.session import broadcast_if_small, freeze
+from mailsift.operators.logistic import fit_logistic_l2, train_rows
+from mailsift.session import broadcast_if_small, ship_package
 
 HEADER_LINES = 6
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -149,48 +152,19 @@ def score_terms(docs_tf: DataFrame, docs: DataFrame, model: DataFrame) -> DataFr
 # Logistic regression
 
 
-@F.udf(VectorUDT())
-def _to_vector(size, ids, counts):
-    return SparseVector(size, [i - 1 for i in ids], [float(c) for c in counts])
-
-
-def training_vectors(features: DataFrame, n_features: int) -> DataFrame:
-    """``(label, features)`` MLlib rows from the labelled train rows of a sparse feature matrix."""
-    rows = features.where((F.col("split") == "train") & F.col("y").isNotNull())
-    return rows.select(
-        F.col("y").cast("double").alias("label"),
-        _to_vector(F.lit(n_features), F.col("entries.feature_id"), F.col("entries.tf")).alias("features"),
-    )
-
-
-def train_logistic(features: DataFrame, n_features: int, c: float = 1.0, max_iter: int = 2000) -> DataFrame:
+def train_logistic(features: DataFrame, n_features: int, c: float = 1.0) -> DataFrame:
     """``(feature_id, weight)`` minimising ½‖w‖² + C·Σ log(1 + exp(−s·w·x)) over labelled train rows.
 
     ``s`` is +1 for spam and −1 otherwise; there is no intercept; features 1..``n_features`` all
-    get a row (0 for a feature no training row has). MLlib's objective is the mean loss plus
-    ``regParam/2·‖w‖²``, so ``regParam = 1/(C·n)`` gives the same optimum. MLlib fixes the weight
-    of a constant column at 0; one extra all-zero row (a constant term of the loss, counted in
-    ``n``) keeps every column variable, so such a column is fitted like the others.
+    get a row (0 for a feature no training row has). Solved by distributed truncated Newton
+    (:mod:`mailsift.operators.logistic`), which reaches the unique optimum to about 1e-10 in the
+    gradient.
     """
     spark = features.sparkSession
-    vectors = training_vectors(features, n_features)
-    schema = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())])
-    zero = spark.createDataFrame([(0.0, SparseVector(n_features, [], []))], schema)
-    data = freeze(vectors.unionByName(zero))
-    n = data.count()
-    lr = LogisticRegression(
-        regParam=1.0 / (c * n),
-        elasticNetParam=0.0,
-        fitIntercept=False,
-        standardization=False,
-        maxIter=max_iter,
-        tol=1e-12,
-        family="binomial",
-    )
-    model = lr.fit(data)
-    coef = model.coefficients.toArray().tolist()
+    ship_package(spark)
+    w = fit_logistic_l2(train_rows(features), n_features, c)
     schema = T.StructType([T.StructField("feature_id", T.IntegerType()), T.StructField("weight", T.DoubleType())])
-    return spark.createDataFrame([(i + 1, float(w)) for i, w in enumerate(coef)], schema)
+    return spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(w.tolist())], schema)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -214,70 +188,87 @@ def naive_bayes(features: DataFrame, n_features: int, kind: str = "gaussian") ->
     long = train.select("y", F.inline("entries"))
     class_n = {int(r["y"]): int(r["n"]) for r in train.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(class_n.values())
+    x = F.col("tf").cast("double")
     stats = long.groupBy("y", "feature_id").agg(
-        F.sum(F.col("tf").cast("double")).alias("s1"), F.sum(F.col("tf").cast("double") ** 2).alias("s2")
+        F.count(F.lit(1)).alias("k"), F.avg(x).alias("m"), F.var_pop(x).alias("v"), F.sum(x).alias("s1")
     )
-    per_class = {(int(r["y"]), int(r["feature_id"])): (r["s1"], r["s2"]) for r in stats.collect()}
+    per_class = {(int(r["y"]), int(r["feature_id"])): (r["k"], r["m"], r["v"], r["s1"]) for r in stats.collect()}
     feats = range(1, n_features + 1)
-    # Per class, per feature log-score tables: (log score of a count x) = a + b*x + c*x^2.
+
+    def dense_moments(k, m, v, n_rows):
+        # Mean and population variance over n_rows rows of which k hold values (mean m, variance v)
+        # and the rest are 0, combined as two groups (Chan et al.) to avoid cancellation.
+        if not n_rows or not k:
+            return 0.0, 0.0
+        mean = k * m / n_rows
+        m2 = k * v + k * (m - mean) ** 2 + (n_rows - k) * mean * mean
+        return mean, m2 / n_rows
+
+    # Per class and feature: (mean, variance) for the Gaussian kind, (log probability, 0) for the
+    # multinomial kind, where the log-score of a count x is x times the log probability.
     rows = []
     consts = {}
     if kind == "gaussian":
-        totals = long.groupBy("feature_id").agg(
-            F.sum(F.col("tf").cast("double")).alias("s1"), F.sum(F.col("tf").cast("double") ** 2).alias("s2")
-        )
-        tot = {int(r["feature_id"]): (r["s1"], r["s2"]) for r in totals.collect()}
+        totals = long.groupBy("feature_id").agg(F.count(F.lit(1)).alias("k"), F.avg(x).alias("m"), F.var_pop(x).alias("v"))
         max_var = 0.0
-        for f in feats:
-            s1, s2 = tot.get(f, (0.0, 0.0))
-            if n:
-                max_var = max(max_var, s2 / n - (s1 / n) ** 2)
+        for r in totals.collect():
+            max_var = max(max_var, dense_moments(r["k"], r["m"], r["v"], n)[1])
         eps = 1e-9 * max_var
         for y in (0, 1):
             nc = class_n.get(y, 0)
             const = math.log(nc / n) if nc and n else -math.inf
             for f in feats:
-                s1, s2 = per_class.get((y, f), (0.0, 0.0))
-                mean = s1 / nc if nc else 0.0
-                var = (s2 / nc - mean * mean if nc else 0.0) + eps
-                var = max(var, eps)
+                k, m, v, _s1 = per_class.get((y, f), (0, 0.0, 0.0, 0.0))
+                mean, var = dense_moments(k, m, v, nc)
+                var = var + eps
                 if var <= 0:
                     var = 1e-300
-                a = -0.5 * math.log(2 * math.pi * var) - mean * mean / (2 * var)
-                b = mean / var
-                cq = -1.0 / (2 * var)
-                const += a
-                rows.append((y, f, b, cq))
+                const += -0.5 * math.log(2 * math.pi * var)
+                rows.append((y, f, mean, var))
             consts[y] = const
     elif kind == "multinomial":
-        v = n_features
+        v_size = n_features
         for y in (0, 1):
             nc = class_n.get(y, 0)
-            total = sum(per_class.get((y, f), (0.0, 0.0))[0] for f in feats)
+            total = sum(per_class.get((y, f), (0, 0.0, 0.0, 0.0))[3] for f in feats)
             consts[y] = math.log((nc + 1) / (n + 2))
             for f in feats:
-                s1 = per_class.get((y, f), (0.0, 0.0))[0]
-                rows.append((y, f, math.log((s1 + 1) / (total + v)), 0.0))
+                s1 = per_class.get((y, f), (0, 0.0, 0.0, 0.0))[3]
+                rows.append((y, f, math.log((s1 + 1) / (total + v_size)), 0.0))
     else:
         raise ValueError(f"unknown Naive Bayes kind {kind!r}")
-    params = spark.createDataFrame(rows, "y int, feature_id int, b double, c double")
-    p0 = params.where("y = 0").select("feature_id", F.col("b").alias("b0"), F.col("c").alias("c0"))
-    p1 = params.where("y = 1").select("feature_id", F.col("b").alias("b1"), F.col("c").alias("c1"))
-    table = broadcast_if_small(p0.join(p1, "feature_id"))
     test = features.where(F.col("split") == "test")
-    x = F.col("tf").cast("double")
-    contrib = (
-        test.select("doc_id", F.inline("entries"))
-        .join(table, "feature_id")
-        .groupBy("doc_id")
-        .agg(
-            F.sum(F.col("b0") * x + F.col("c0") * x * x).alias("d0"),
-            F.sum(F.col("b1") * x + F.col("c1") * x * x).alias("d1"),
+    if kind == "gaussian":
+        # Dense evaluation inside the tasks: a class whose feature barely varies has a variance near
+        # the smoothing floor, and the sparse form (score of the empty row plus corrections) would
+        # cancel terms of order 1/variance. The parameters are bounded by the lexicon size.
+        mu = np.zeros((2, n_features))
+        var = np.ones((2, n_features))
+        for y, f, mean, variance in rows:
+            mu[y, f - 1] = mean
+            var[y, f - 1] = variance
+        log_norm = np.array([consts[0], consts[1]])
+        ship_package(spark)
+        scores = _gaussian_scores(mu, var, log_norm)
+        scored = test.select("doc_id", scores(F.col("entries")).alias("s")).select(
+            "doc_id", F.col("s.s0").alias("s0"), F.col("s.s1").alias("s1")
         )
-    )
-    s0 = F.lit(consts[0]) + F.coalesce("d0", F.lit(0.0))
-    s1 = F.lit(consts[1]) + F.coalesce("d1", F.lit(0.0))
-    scored = test.select("doc_id").join(contrib, "doc_id", "left").select("doc_id", s0.alias("s0"), s1.alias("s1"))
+    else:
+        ship_package(spark)
+        params = spark.createDataFrame(rows, "y int, feature_id int, b double, c double")
+        p0 = params.where("y = 0").select("feature_id", F.col("b").alias("b0"))
+        p1 = params.where("y = 1").select("feature_id", F.col("b").alias("b1"))
+        table = broadcast_if_small(p0.join(p1, "feature_id"))
+        x = F.col("tf").cast("double")
+        contrib = (
+            test.select("doc_id", F.inline("entries"))
+            .join(table, "feature_id")
+            .groupBy("doc_id")
+            .agg(F.sum(F.col("b0") * x).alias("d0"), F.sum(F.col("b1") * x).alias("d1"))
+        )
+        s0 = F.lit(consts[0]) + F.coalesce("d0", F.lit(0.0))
+        s1 = F.lit(consts[1]) + F.coalesce("d1", F.lit(0.0))
+        scored = test.select("doc_id").join(contrib, "doc_id", "left").select("doc_id", s0.alias("s0"), s1.alias("s1"))
     diff = F.col("s0") - F.col("s1")
     p_spam = F.when(diff.isNull() | F.isnan(diff), F.when(F.col("s1") >= F.col("s0"), 1.0).otherwise(0.0)).otherwise(
         F.lit(1.0) / (F.lit(1.0) + F.exp(diff))
@@ -287,3 +278,29 @@ def naive_bayes(features: DataFrame, n_features: int, kind: str = "gaussian") ->
         p_spam.alias("p_spam"),
         F.when(F.col("s1") >= F.col("s0"), 1).otherwise(0).alias("prediction"),
     )
+
+
+def _gaussian_scores(mu: np.ndarray, var: np.ndarray, log_norm: np.ndarray):
+    """A vectorised UDF: ``entries`` to the two class scores Σ_f −(x_f − μ_cf)²/(2σ²_cf) + constant.
+
+    ``log_norm[c]`` holds log prior + Σ_f −½·log(2π·σ²_cf). Rows are densified a chunk at a time.
+    """
+    n_features = mu.shape[1]
+    chunk = max(1, 4_000_000 // max(1, n_features))
+
+    @pandas_udf("s0 double, s1 double")
+    def scores(entries: pd.Series) -> pd.DataFrame:
+        out = np.empty((len(entries), 2))
+        for start in range(0, len(entries), chunk):
+            part = entries.iloc[start : start + chunk]
+            x = np.zeros((len(part), n_features))
+            for i, row in enumerate(part):
+                if row is None:
+                    continue
+                for e in row:
+                    x[i, e["feature_id"] - 1] += e["tf"]
+            for c in (0, 1):
+                out[start : start + len(part), c] = log_norm[c] + np.sum(-((x - mu[c]) ** 2) / (2 * var[c]), axis=1)
+        return pd.DataFrame({"s0": out[:, 0], "s1": out[:, 1]})
+
+    return scores
