@@ -114,6 +114,9 @@ def report_top50_spam(spark: SparkSession, tables_dir: str, model_name: str = "w
     precision = ev.precision_at_k(top, k)
     write_lines(ev.report_lines(top, precision), new_work_dir(spark, "top_report"), ["line_no"])
     p = precision.first()["precision"]
+    # The false positives are at most k rows, so printing them on the driver is bounded.
+    for r in ev.top_false_positives(top).orderBy("rank").collect():
+        print(f"false positive: rank {r['rank']} doc_id {r['doc_id']} p_spam {r['p_spam']:.6f} label {r['label']}")
     return top.select("rank", "doc_id", "p_spam", "y", F.lit(p).cast("double").alias("precision"))
 
 
