@@ -57,21 +57,28 @@ def current_copies(raw: DataFrame) -> DataFrame:
     )
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_batches(batches: Iterator[pa.RecordBatch], keep: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("doc_id").to_pylist()
+        ids = batch.column("doc_id")
         contents = batch.column("content").to_pylist()
         cols: list[list] = [[], [], [], [], []]
         for content in contents:
             for col, value in zip(cols, parse_message(content)):
                 col.append(value)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.array(c, pa.string()) for c in cols)], schema=_PARTS_ARROW)
+        arrays = [ids, *(pa.array(c, pa.string()) for c in cols), *(batch.column(k) for k in keep)]
+        names = [*_PARTS_ARROW.names, *keep]
+        yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
-def extract_messages(copies: DataFrame) -> DataFrame:
-    """Decode ``(doc_id, content)`` rows into subject, first HTML body, first plain body and error."""
+def extract_messages(copies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode ``(doc_id, content)`` rows into subject, first HTML body, first plain body and error.
+
+    Columns named in ``keep`` pass through unchanged, so a caller can carry a label or flag through
+    the decoder without joining again afterwards (which would shuffle the decoded text).
+    """
     ship_package(copies.sparkSession)
-    return copies.select("doc_id", "content").mapInArrow(_parse_batches, PARTS)
+    schema = T.StructType([*PARTS.fields, *(copies.schema[k] for k in keep)])
+    return copies.select("doc_id", "content", *keep).mapInArrow(lambda it: _parse_batches(it, keep), schema)
 
 
 def parts_text(parts: DataFrame, missing_subject: str = "null") -> DataFrame:

@@ -40,34 +40,30 @@ def ingest_frame(
     seed: int = 42,
     missing_subject: str = "null",
 ) -> DataFrame:
-    """Documents with their failure, as ``(doc_id, label, split, text, received_at, reason, message)``.
+    """Documents with their failure, as ``(doc_id, label, split, text, reason, message)``.
 
     ``raw`` has ``doc_id, path, received_at, length, content`` (every delivery); ``labels`` has one
     ``(doc_id, label)`` per id, as :func:`mailsift.sources.mail.read_label_index` gives. ``reason`` is null for a parsed message, ``missing_file`` for a labelled id
     with no file, or the parser's error; such documents have empty text.
     """
-    copies = current_copies(raw)
-    parts = extract_messages(copies)
-    parsed = parts.select(
-        "doc_id",
-        F.col("error").alias("reason"),
-        "message",
-        F.when(
-            F.col("error").isNull(),
-            stemmed_text(tx.assemble_text(F.col("subject"), F.col("html"), F.col("plain"), missing_subject)),
-        ).alias("text"),
-    )
-    files = copies.select("doc_id", "received_at").join(parsed, "doc_id")
-    joined = files.join(labels, "doc_id", "full")
-    no_file = F.col("received_at").isNull()
-    return joined.select(
+    # Both sides come out of an aggregation on doc_id, so the outer join needs no further shuffle;
+    # the label rides through the decoder instead of being joined to the decoded text.
+    copies = current_copies(raw).select("doc_id", "content", F.lit(True).alias("_file"))
+    joined = copies.join(labels.select("doc_id", "label"), "doc_id", "full")
+    parts = extract_messages(joined, keep=("label", "_file"))
+    no_file = F.col("_file").isNull()
+    ok = F.col("error").isNull() & ~no_file
+    return parts.select(
         "doc_id",
         "label",
         tx.split_of(F.col("doc_id"), test_pct, seed).alias("split"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        "received_at",
-        F.when(no_file, F.lit(MISSING_FILE)).otherwise(F.col("reason")).alias("reason"),
-        F.when(no_file, F.lit("the label index names this id but no mail file has it")).otherwise(F.col("message")).alias("message"),
+        F.when(ok, stemmed_text(tx.assemble_text(F.col("subject"), F.col("html"), F.col("plain"), missing_subject)))
+        .otherwise(F.lit(""))
+        .alias("text"),
+        F.when(no_file, F.lit(MISSING_FILE)).otherwise(F.col("error")).alias("reason"),
+        F.when(no_file, F.lit("the label index names this id but no mail file has it"))
+        .otherwise(F.col("message"))
+        .alias("message"),
     )
 
 
