@@ -7,6 +7,7 @@ they sit, one Arrow batch at a time, so no shuffle is needed; the per-process me
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,12 +15,44 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from mailsift.functions.porter import stem
+from mailsift.functions.text import END_MARKER
 from mailsift.session import ship_package
 
 
 @pandas_udf(T.StringType())
 def _stem_join(tokens: pd.Series) -> pd.Series:
-    return tokens.map(lambda ts: None if ts is None else " ".join(stem(t) for t in ts))
+    # One Arrow batch at a time: the distinct tokens of the batch are stemmed once each (hash
+    # factorisation in C), then every document is rebuilt from its tokens' codes.
+    present = tokens.notna().to_numpy()
+    out = np.full(len(tokens), None, dtype=object)
+    lists = tokens[present].to_numpy()
+    if len(lists):
+        out[present] = _stem_lists(lists)
+    return pd.Series(out)
+
+
+def _stem_lists(lists: np.ndarray) -> list[str]:
+    """Stem every token of every list, each distinct token once, and join each list by spaces."""
+    lengths = np.fromiter((len(ts) for ts in lists), dtype=np.int64, count=len(lists))
+    if not lengths.sum():
+        return ["" for _ in lists]
+    flat = np.concatenate([np.asarray(ts, dtype=object) for ts in lists])
+    codes, uniques = pd.factorize(flat)
+    stems = np.array([stem(u) for u in uniques], dtype=object)[codes]
+    ends = np.cumsum(lengths)
+    return [" ".join(stems[e - n : e]) for n, e in zip(lengths, ends)]
+
+
+@pandas_udf(T.StringType())
+def _stem_clean_text(clean: pd.Series) -> pd.Series:
+    # Cleaned text holds tokens separated by runs of spaces; the end marker is added as a token.
+    present = clean.notna().to_numpy()
+    out = np.full(len(clean), None, dtype=object)
+    lists = np.empty(int(present.sum()), dtype=object)
+    lists[:] = [t.split(" ") for t in clean[present]]
+    lists[:] = [[w for w in ts if w] + [END_MARKER] for ts in lists]
+    out[present] = _stem_lists(lists)
+    return pd.Series(out)
 
 
 @pandas_udf(T.StringType())
@@ -39,7 +72,11 @@ def stem_word(word: Column) -> Column:
     return _stem_one(word)
 
 
-def stem_text(text: Column) -> Column:
-    """Stem every space-separated token of a cleaned text and rejoin with single spaces."""
+def stem_clean_text(clean: Column) -> Column:
+    """Stem every space-separated token of a cleaned text, add the ``$`` end marker, join by single spaces.
+
+    Equal to ``stem_tokens(tokenize(clean))``, but ships one string per document to Python instead
+    of an array of tokens.
+    """
     ship_package()
-    return _stem_join(F.regexp_extract_all(text, F.lit(r"[^ ]+"), 0))
+    return _stem_clean_text(clean)

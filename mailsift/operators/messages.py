@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from mailsift.functions import text as tx
 from mailsift.functions.mime import parse_message
-from mailsift.functions.stemming import stem_tokens
+from mailsift.functions.stemming import stem_clean_text
 from mailsift.session import ship_package
 
 PARTS = T.StructType(
@@ -90,7 +90,7 @@ def parts_text(parts: DataFrame, missing_subject: str = "null") -> DataFrame:
 
 def stemmed_text(text: F.Column) -> F.Column:
     """Clean, tokenise (with the end marker) and stem a raw text into stored document text."""
-    return stem_tokens(tx.tokenize(tx.normalize_text(text)))
+    return stem_clean_text(tx.normalize_text(text))
 
 
 def apply_label_updates(docs: DataFrame, new_labels: DataFrame, test_pct: int = 20, seed: int = 42) -> DataFrame:

@@ -31,6 +31,8 @@ from mailsift.sources.tables import read_table
 MISSING_FILE = "missing_file"
 # Message files per ingest batch; a batch is the unit of commit and of redo after a stop.
 BATCH_MESSAGES = 2_000_000
+# Raw mail bytes per partition of an ingest batch: decoding and stemming cost CPU, not I/O.
+BATCH_PARTITION_BYTES = 16 << 20
 
 
 def ingest_frame(
@@ -39,6 +41,7 @@ def ingest_frame(
     test_pct: int = 20,
     seed: int = 42,
     missing_subject: str = "null",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Documents with their failure, as ``(doc_id, label, split, text, reason, message)``.
 
@@ -48,6 +51,12 @@ def ingest_frame(
     """
     # Both sides come out of an aggregation on doc_id, so the outer join needs no further shuffle;
     # the label rides through the decoder instead of being joined to the decoded text.
+    # With ``partitions``, both sides are hash-partitioned on doc_id into that many partitions up
+    # front: decoding and stemming are CPU-bound, and adaptive execution would otherwise merge the
+    # (byte-wise small) shuffle output into a few tasks.
+    if partitions:
+        raw = raw.repartition(partitions, "doc_id")
+        labels = labels.repartition(partitions, "doc_id")
     copies = current_copies(raw).select("doc_id", "content", F.lit(True).alias("_file"))
     joined = copies.join(labels.select("doc_id", "label"), "doc_id", "full")
     parts = extract_messages(joined, keep=("label", "_file"))
@@ -67,13 +76,13 @@ def ingest_frame(
     )
 
 
-def _id_bounds(raw: DataFrame, label_index: DataFrame) -> tuple[int, int, int]:
-    """Smallest and largest id over both inputs, and the number of delivered files."""
-    r = raw.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
+def _id_bounds(raw: DataFrame, label_index: DataFrame) -> tuple[int, int, int, int]:
+    """Smallest and largest id over both inputs, and the number and total size of delivered files."""
+    r = raw.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1)), F.sum("length")).first()
     lab = read_label_index(label_index).agg(F.min("doc_id"), F.max("doc_id")).first()
     lows = [v for v in (r[0], lab[0]) if v is not None]
     highs = [v for v in (r[1], lab[1]) if v is not None]
-    return (min(lows) if lows else 0), (max(highs) if highs else 0), int(r[2])
+    return (min(lows) if lows else 0), (max(highs) if highs else 0), int(r[2]), int(r[3] or 0)
 
 
 def _batch_filter(col: F.Column, b: int, n: int, lo: int, hi: int) -> F.Column:
@@ -100,8 +109,10 @@ def ingest_to_store(
     of an unfinished version are skipped on restart. ``only_batches`` runs a subset now and leaves
     the version open for a later call to finish. Returns the version path.
     """
-    lo, hi, n_files = _id_bounds(raw, label_index)
+    lo, hi, n_files, n_bytes = _id_bounds(raw, label_index)
     n = n_batches or max(1, -(-n_files // BATCH_MESSAGES))
+    sc = spark.sparkContext
+    partitions = max(sc.defaultParallelism, -(-n_bytes // (n * BATCH_PARTITION_BYTES)))
     version = st.open_version(spark, store_root, resume=True)
     # A resumed version keeps the batch count it was started with.
     marker = f"{version}/_BATCHES_{n}"
@@ -114,7 +125,7 @@ def ingest_to_store(
     def make_batch(b: int) -> DataFrame:
         r = raw.where(_batch_filter(F.col("doc_id"), b, n, lo, hi))
         labels = read_label_index(label_index).where(_batch_filter(F.col("doc_id"), b, n, lo, hi))
-        return ingest_frame(r, labels, test_pct, seed)
+        return ingest_frame(r, labels, test_pct, seed, partitions=partitions)
 
     def write_errors(b: int, docs_path: str) -> None:
         errors = spark.read.parquet(docs_path).where(F.col("reason").isNotNull())

@@ -15,7 +15,7 @@ from mailsift.operators import messages as msg
 from mailsift.operators.features import corpus_counts as count_corpus
 from mailsift.plans import corpus
 from mailsift.plans.ingest import ingest_frame, ingest_to_store
-from mailsift.session import new_work_dir
+from mailsift.session import new_work_dir, spread_for_cpu
 from mailsift.sources import mail
 from mailsift.sources import store as st
 from mailsift.sources.tables import read_table
@@ -71,7 +71,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stem_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Porter stems of the ``documents`` tokens, rejoined in order by single spaces."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = spread_for_cpu(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", msg.stemmed_text(F.col("text")).alias("text"))
 
 

@@ -95,3 +95,16 @@ def ship_package(spark: SparkSession | None = None) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
         sc.addPyFile(zpath)
         _SHIPPED.add(sc.applicationId)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over at least the cluster's default parallelism before CPU-heavy per-row work.
+
+    A table stored as a few large row groups scans in a few tasks; Python decoding or stemming
+    would then run on a few cores. Inputs that already have enough partitions are left alone, so
+    at scale this adds no shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df

@@ -21,8 +21,9 @@ def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     The id is the decimal number after the last ``inmail.`` of the path.
     """
     raw = read_table(spark, tables_dir, "mail_raw")
+    # The id in the file name is authoritative; the stored id stands in when the path has none.
     return raw.select(
-        message_ids(F.col("path")).alias("doc_id"),
+        F.coalesce(message_ids(F.col("path")), F.col("doc_id")).alias("doc_id"),
         "path",
         "received_at",
         "length",

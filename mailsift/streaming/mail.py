@@ -41,7 +41,7 @@ def stream_reader(spark: SparkSession, schema, path: str, max_files_per_trigger:
 def read_mail_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Mail files as a stream from a Parquet file or folder, with the fixed ``mail_raw`` schema."""
     raw = stream_reader(spark, MAIL_RAW, path, max_files_per_trigger)
-    return raw.select(mail.message_ids(F.col("path")).alias("doc_id"), "received_at", "content")
+    return raw.select(F.coalesce(mail.message_ids(F.col("path")), F.col("doc_id")).alias("doc_id"), "received_at", "content")
 
 
 def current_copy_updates(raw: DataFrame) -> DataFrame:
