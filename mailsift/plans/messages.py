@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as tx
+from mailsift.functions.numbering import number_rows
 from mailsift.operators import messages as msg
 from mailsift.operators.features import corpus_counts as count_corpus
 from mailsift.plans import corpus
@@ -169,11 +170,22 @@ def resume_ingest(spark: SparkSession, tables_dir: str, n_batches: int = 4, stop
     return st.read_store(spark, root).select("doc_id", "label", "split", "text")
 
 
+def lower_median_line(label_index: DataFrame):
+    """The ⌈N/2⌉-th smallest ``line_no``: with unique line numbers, the lines at or below it are
+    exactly those at or below the median. Found by distributed numbering, not in one task."""
+    n = label_index.count()
+    if n == 0:
+        return None
+    k = (n + 1) // 2
+    numbered = number_rows(label_index.select("line_no"), ["line_no"], name="_k")
+    return numbered.where(F.col("_k") == k).first()["line_no"]
+
+
 def apply_label_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store ingested with the first half of the label index, relabelled by the second half."""
     raw = mail.scan_messages(spark, tables_dir)
     label_index = read_table(spark, tables_dir, "label_index")
-    median = label_index.agg(F.percentile("line_no", 0.5).alias("m")).first()["m"]
+    median = lower_median_line(label_index)
     old = label_index.where(F.col("line_no") <= median)
     new = label_index.where(F.col("line_no") > median)
     root = new_work_dir(spark, "relabel")
