@@ -41,3 +41,24 @@ def test_stream_labels_equal_batch_labels(spark, small_dir, scratch):
     assert got == {(r["doc_id"], r["label"]) for r in messages.read_label_index(spark, small_dir).collect()}
     rejects = {(r["line_no"], r["line"]) for r in sl.read_quarantine(spark, root).collect()}
     assert rejects == {(r["line_no"], r["line"]) for r in messages.label_index_rejects(spark, small_dir).collect()}
+
+
+def test_stream_scores_equal_batch_scores(spark, small_dir, scratch):
+    from mailsift.operators import models as md
+    from mailsift.operators.features import term_frequencies
+    from mailsift.plans import scoring
+
+    raw = read_table(spark, small_dir, "mail_raw")
+    src = f"{scratch}/mail_in"
+    _stage_in_batches(raw, src, 3)
+    root = f"{scratch}/scores"
+    model = scoring.model_weights(spark, small_dir, "wordlist")
+    sm.score_stream(spark, sm.read_mail_stream(spark, src, max_files_per_trigger=1), model, root, f"{root}/_cp")
+    got = {r["doc_id"]: (round(r["margin"], 9), r["prediction"]) for r in sm.read_scores(spark, root).collect()}
+    files = read_table(spark, small_dir, "mail_raw").select("doc_id").distinct()
+    docs = corpus.documents(spark, small_dir).join(files, "doc_id", "left_semi")
+    want = {
+        r["doc_id"]: (round(r["margin"], 9), r["prediction"])
+        for r in md.score_terms(term_frequencies(docs), docs, model).collect()
+    }
+    assert got == want
