@@ -1,7 +1,8 @@
 """Column expressions for text: HTML to visible text, cleaning, tokens, message assembly.
 
-All of these are built-in Spark SQL expressions, so they run inside whole-stage code generation
-on the executors; no Python is involved.
+These are built-in Spark SQL expressions that run inside whole-stage code generation on the
+executors, except the HTML entity decoding, an Arrow-batched UDF (see
+:mod:`mailsift.functions.entities`).
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailsift.functions.entities import decode_entities_and_space
+
 END_MARKER = "$"
 
 # Block-level HTML tags that separate words; every other tag is deleted without a separator.
@@ -28,10 +31,12 @@ def html_to_text(html: Column) -> Column:
     """Visible body text of an HTML document.
 
     Deletes script and style elements with their content, comments and the head element; turns
-    block-level tags into a space and deletes other tags, keeping their text; decodes character
-    entities in one left-to-right pass (so ``&amp;lt;`` gives ``&lt;``, as when ``&amp;`` is
-    decoded last); collapses white space and trims. A missing ``</body>`` is harmless, and text
-    inside a script (even ``"</p>"``) never shows. Null stays null.
+    block-level tags into a space and deletes other tags, keeping their text (built-in regular
+    expressions); then decodes character entities in one left-to-right pass (so ``&amp;lt;`` gives
+    ``&lt;``, as when ``&amp;`` is decoded last), collapses white space and trims. Entity decoding
+    follows HTML5, including the legacy names without a semicolon (``&amp``, ``&eacute``), which
+    Java's HTML 4 decoder leaves alone. A missing ``</body>`` is harmless, and text inside a script
+    (even ``"</p>"``) never shows. Null stays null.
     """
     s = F.regexp_replace(html, _SCRIPT, "")
     s = F.regexp_replace(s, _STYLE, "")
@@ -39,12 +44,7 @@ def html_to_text(html: Column) -> Column:
     s = F.regexp_replace(s, _HEAD, "")
     s = F.regexp_replace(s, _BLOCK, " ")
     s = F.regexp_replace(s, _OTHER_TAG, "")
-    s = F.when(
-        s.contains("&"),
-        F.call_function("reflect", F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), s),
-    ).otherwise(s)
-    s = F.regexp_replace(s, r"\s+", " ")
-    return F.trim(s)
+    return decode_entities_and_space(s)
 
 
 def normalize_text(text: Column) -> Column:
