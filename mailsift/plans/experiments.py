@@ -84,7 +84,7 @@ def save_model(spark: SparkSession, tables_dir: str, lexicon: str = "manual") ->
     """The trained keyword model with words and terms, written as a table that later jobs read."""
     table = model_table(trained_weights(spark, tables_dir, lexicon), corpus.lexicon_of(spark, tables_dir, lexicon))
     path = new_work_dir(spark, "model")
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -118,7 +118,7 @@ def _logistic_experiment(spark: SparkSession, tables_dir: str, lexicon: str, nam
 
 
 def _write_model_and_predictions(spark, name: str, model: DataFrame, scored: DataFrame, catalog: DataFrame) -> None:
-    model.write.mode("overwrite").parquet(new_work_dir(spark, f"{name}_model"))
+    model.write.parquet(new_work_dir(spark, f"{name}_model"))
     lines = ex.prediction_lines(scored, catalog.where(F.col("split") == "test"))
     write_lines(lines, new_work_dir(spark, f"{name}_predictions"), ["row_no"])
 

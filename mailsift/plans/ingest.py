@@ -129,7 +129,7 @@ def ingest_to_store(
 
     def write_errors(b: int, docs_path: str) -> None:
         errors = spark.read.parquet(docs_path).where(F.col("reason").isNotNull())
-        errors.select("doc_id", "reason", "message").write.mode("overwrite").parquet(f"{version}/errors/batch={b}")
+        st.write_attempt(errors.select("doc_id", "reason", "message"), f"{version}/errors", f"batch={b}")
 
     st.write_batches(
         spark, version, n, make_batch, after_batch=write_errors, only=only_batches, tables=("docs", "errors")

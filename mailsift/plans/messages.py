@@ -36,7 +36,7 @@ def label_index_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label index lines that cannot be parsed, written to a quarantine table and read back."""
     rejects = mail.label_index_rejects(read_table(spark, tables_dir, "label_index"))
     out = new_work_dir(spark, "label_rejects")
-    rejects.write.mode("overwrite").parquet(out)
+    rejects.write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -39,12 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run of one job."""
+    """A fresh, unique path under the checkpoint root for one run of one job (not yet created).
+
+    Jobs write only to such fresh paths, so no write ever replaces existing data.
+    """
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/mailsift/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/mailsift/{name}-{uuid.uuid4().hex}"
 
 
 def freeze(df: DataFrame) -> DataFrame:

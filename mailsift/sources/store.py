@@ -2,20 +2,22 @@
 
 Layout under a store root::
 
-    v000001/batch=0/split=train/part-*.parquet   rows of batch 0, committed by its _SUCCESS file
-    v000001/batch=1/...
+    v000001/docs/batch=0/attempt=<id>/split=train/part-*.parquet   rows of batch 0; an attempt
+                                                                 is committed by its _SUCCESS file
+    v000001/docs/batch=1/...
     v000001/_COMMITTED                           every batch of the version is committed
     v000002/...
 
 A reader always sees the newest version that carries ``_COMMITTED``; a version being written (or
 abandoned half way) is invisible. A writer commits batch by batch, so a stopped run resumes by
-redoing only the batches without ``_SUCCESS``. Merging new documents writes a new version and then
+redoing only the batches without a committed attempt; nothing is ever overwritten. Merging new documents writes a new version and then
 switches to it by committing that version.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,14 +80,49 @@ def open_version(spark: SparkSession, root: str, resume: bool = True) -> str:
     return version_path(root, (vs[-1] + 1) if vs else 1)
 
 
-def committed_batches(spark: SparkSession, version: str, table: str = "docs") -> set[int]:
-    out = set()
-    for name in _children(spark, f"{version}/{table}"):
-        if name.startswith("batch=") and path_exists(spark, f"{version}/{table}/{name}/_SUCCESS"):
-            out.add(int(name.split("=", 1)[1]))
+def write_attempt(df: DataFrame, base: str, key: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` to ``<base>/<key>/attempt=<unique id>`` and return that path.
+
+    Nothing is ever overwritten: a retried unit of work writes a new attempt, and Spark's committer
+    writes ``_SUCCESS`` only once an attempt is complete. Readers take one committed attempt per key.
+    """
+    path = f"{base}/{key}/attempt={uuid.uuid4().hex}"
+    writer = df.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def committed_attempts(spark: SparkSession, base: str) -> dict[str, str]:
+    """``key -> path`` of the first committed attempt under each ``<base>/<key>`` folder."""
+    out = {}
+    for key in sorted(_children(spark, base)):
+        if "=" not in key:
+            continue
+        for attempt in sorted(_children(spark, f"{base}/{key}")):
+            path = f"{base}/{key}/{attempt}"
+            if attempt.startswith("attempt=") and path_exists(spark, f"{path}/_SUCCESS"):
+                out[key] = path
+                break
     return out
 
 
+def read_committed(spark: SparkSession, base: str, schema=None) -> DataFrame:
+    """One committed attempt per key folder of ``base``, with the key as a column (attempt dropped)."""
+    paths = list(committed_attempts(spark, base).values())
+    if not paths:
+        raise FileNotFoundError(f"no committed output under {base}")
+    reader = spark.read.option("basePath", base)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop("attempt")
+
+
+def committed_batches(spark: SparkSession, version: str, table: str = "docs") -> set[int]:
+    return {int(k.split("=", 1)[1]) for k in committed_attempts(spark, f"{version}/{table}") if k.startswith("batch=")}
+
+
 def write_batches(
     spark: SparkSession,
     version: str,
@@ -98,17 +135,16 @@ def write_batches(
 ) -> list[int]:
     """Write the batches of a version that are not committed yet; commit the version when all are.
 
-    Each batch is one Spark write, replacing any partial output of an earlier attempt, and counts as
-    committed once Spark's committer has written its ``_SUCCESS`` file in every one of ``tables``
-    (``after_batch`` writes the tables other than ``docs``). Returns the batches written.
+    Each batch is one Spark write into a fresh attempt folder and counts as committed once an
+    attempt carries Spark's ``_SUCCESS`` file in every one of ``tables`` (``after_batch`` writes
+    the tables other than ``docs``, given the batch's docs path). Returns the batches written.
     """
     done = set.intersection(*(committed_batches(spark, version, t) for t in tables))
     todo = [b for b in (range(n_batches) if only is None else only) if b not in done]
     for b in todo:
-        out = f"{version}/docs/batch={b}"
-        make_batch(b).write.mode("overwrite").partitionBy("split").parquet(out)
+        path = write_attempt(make_batch(b), f"{version}/docs", f"batch={b}", partition_by=("split",))
         if after_batch is not None:
-            after_batch(b, out)
+            after_batch(b, path)
     done = set.intersection(*(committed_batches(spark, version, t) for t in tables))
     if commit and done >= set(range(n_batches)):
         touch(spark, f"{version}/{COMMITTED}")
@@ -117,12 +153,7 @@ def write_batches(
 
 def read_version(spark: SparkSession, version: str, table: str = "docs") -> DataFrame:
     """All committed batches of one version of a store table (batch column dropped)."""
-    batches = sorted(committed_batches(spark, version, table))
-    if not batches:
-        raise FileNotFoundError(f"no committed batch under {version}/{table}")
-    base = f"{version}/{table}"
-    paths = [f"{base}/batch={b}" for b in batches]
-    return spark.read.option("basePath", base).parquet(*paths).drop("batch")
+    return read_committed(spark, f"{version}/{table}").drop("batch")
 
 
 def read_store(spark: SparkSession, root: str, table: str = "docs") -> DataFrame:

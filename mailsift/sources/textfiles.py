@@ -24,14 +24,16 @@ def write_lines(
     line: str = "line",
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write column ``line`` as text, one row per line, in ``order_by`` order, replacing ``path``.
+    """Write column ``line`` as text, one row per line, in ``order_by`` order, to a new ``path``.
+
+    The path must not exist yet: output is never written over existing data.
 
     With ``partition_by``, each value gets its own folder (``<col>=<value>``), in order within it.
     """
     keys = [*partition_by, *order_by]
     out = df.select(*partition_by, *[c for c in order_by if isinstance(c, str) and c not in partition_by], line)
     out = out.orderBy(*keys).select(*partition_by, line)
-    writer = out.write.mode("overwrite").option("lineSep", "\n")
+    writer = out.write.option("lineSep", "\n")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)

@@ -3,8 +3,9 @@
 Valid lines feed a keyed streaming aggregation, ``max(struct(line_no, label))`` per id, whose state
 Spark checkpoints with the query; so the line with the largest ``line_no`` wins even when it
 arrived in an earlier batch than a smaller one. Each micro-batch appends the ids it changed to a
-log table, and a second query over the same source writes its invalid lines to a quarantine table, both under ``batch_id=<n>`` and overwritten
-on replay, so a restart from the checkpoint neither loses nor repeats anything.
+log table, and a second query over the same source writes its invalid lines to a quarantine table, both under ``batch_id=<n>`` in fresh attempt
+folders; a replayed batch that was already committed is skipped, so a restart from the checkpoint
+neither loses nor repeats anything.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mailsift.session import new_work_dir
 from mailsift.sources import mail
+from mailsift.sources import store as st
 from mailsift.sources.tables import LABEL_INDEX
 from mailsift.streaming.mail import latest_rows, stream_reader
 
@@ -28,8 +30,11 @@ def label_stream(spark: SparkSession, stream: DataFrame, out_root: str, checkpoi
     parsed = mail.parse_label_lines(stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        key = f"batch_id={batch_id}"
+        if key in st.committed_attempts(spark, f"{out_root}/quarantine"):
+            return
         rejects = batch.where(F.col("doc_id").isNull()).select("line_no", "line")
-        rejects.write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
+        st.write_attempt(rejects, f"{out_root}/quarantine", key)
 
     q1 = (
         parsed.writeStream.foreachBatch(write_batch)
@@ -44,7 +49,9 @@ def label_stream(spark: SparkSession, stream: DataFrame, out_root: str, checkpoi
     )
 
     def write_state(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{out_root}/labels/batch_id={batch_id}")
+        key = f"batch_id={batch_id}"
+        if key not in st.committed_attempts(spark, f"{out_root}/labels"):
+            st.write_attempt(updates, f"{out_root}/labels", key)
 
     q2 = (
         state.writeStream.outputMode("update")
@@ -61,12 +68,12 @@ def label_stream(spark: SparkSession, stream: DataFrame, out_root: str, checkpoi
 
 def read_labels(spark: SparkSession, out_root: str) -> DataFrame:
     """Current ``(doc_id, label)`` of a label stream's output."""
-    return latest_rows(spark.read.parquet(f"{out_root}/labels")).select("doc_id", "label")
+    return latest_rows(st.read_committed(spark, f"{out_root}/labels")).select("doc_id", "label")
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
     """Invalid label index lines ``(line_no, line)`` quarantined by a label stream."""
-    return spark.read.parquet(f"{out_root}/quarantine").select("line_no", "line")
+    return st.read_committed(spark, f"{out_root}/quarantine").select("line_no", "line")
 
 
 def stream_label_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

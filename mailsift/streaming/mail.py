@@ -5,9 +5,10 @@ maximum of ``(received_at, content)`` per id, kept in the state store and checkp
 query. In update mode each micro-batch emits only the ids it touched, with their current copy, so
 a late delivery never replaces a newer copy and an exact repeat re-emits the same copy. A
 ``foreachBatch`` sink then parses, cleans and stems those copies and appends them to a log table
-under ``batch_id=<n>``; a replayed batch overwrites its own folder, so the sink is idempotent, and
-restarting from the checkpoint resumes after the last committed batch. Readers take, per id, the
-row of the newest batch.
+under ``batch_id=<n>``, in a fresh attempt folder; a replayed batch that was already committed is
+skipped, so the sink is idempotent without overwriting anything, and restarting from the
+checkpoint resumes after the last committed batch. Readers take, per id, the row of the newest
+batch.
 """
 
 from __future__ import annotations
@@ -96,35 +97,40 @@ def ingest_stream(
     failures.
     """
     labels = mail.read_label_index(label_index)
-    seed_path = f"{store_root}/docs/batch_id=-1"
-    if not st.path_exists(spark, f"{seed_path}/_SUCCESS"):
-        labels.select(
+    if "batch_id=-1" not in st.committed_attempts(spark, f"{store_root}/docs"):
+        seed = labels.select(
             "doc_id",
             "label",
             tx.split_of(F.col("doc_id")).alias("split"),
             F.lit("").alias("text"),
             F.lit(MISSING_FILE).alias("reason"),
             F.lit("the label index names this id but no mail file has it").alias("message"),
-        ).write.mode("overwrite").parquet(seed_path)
+        )
+        st.write_attempt(seed, f"{store_root}/docs", "batch_id=-1")
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        docs = documents_of_copies(updates, labels)
-        docs.write.mode("overwrite").parquet(f"{store_root}/docs/batch_id={batch_id}")
-        errors = spark.read.parquet(f"{store_root}/docs/batch_id={batch_id}").where(F.col("reason").isNotNull())
-        errors.select("doc_id", "reason", "message").write.mode("overwrite").parquet(f"{store_root}/errors/batch_id={batch_id}")
+        # A replayed batch holds the same rows; once committed it is not written again.
+        key = f"batch_id={batch_id}"
+        if key in st.committed_attempts(spark, f"{store_root}/errors"):
+            return
+        docs_path = st.committed_attempts(spark, f"{store_root}/docs").get(key)
+        if docs_path is None:
+            docs_path = st.write_attempt(documents_of_copies(updates, labels), f"{store_root}/docs", key)
+        errors = spark.read.parquet(docs_path).where(F.col("reason").isNotNull())
+        st.write_attempt(errors.select("doc_id", "reason", "message"), f"{store_root}/errors", key)
 
     _run(current_copy_updates(stream).writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def read_stream_store(spark: SparkSession, store_root: str) -> DataFrame:
     """Current documents ``(doc_id, label, split, text)`` of a streaming ingest store."""
-    log = spark.read.parquet(f"{store_root}/docs")
+    log = st.read_committed(spark, f"{store_root}/docs")
     return latest_rows(log).select("doc_id", "label", "split", "text")
 
 
 def read_stream_errors(spark: SparkSession, store_root: str) -> DataFrame:
     """Current error log ``(doc_id, reason, message)`` of a streaming ingest store."""
-    log = spark.read.parquet(f"{store_root}/docs")
+    log = st.read_committed(spark, f"{store_root}/docs")
     return latest_rows(log).where(F.col("reason").isNotNull()).select("doc_id", "reason", "message")
 
 
@@ -146,17 +152,18 @@ def score_stream(spark: SparkSession, stream: DataFrame, model: DataFrame, out_r
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         docs = documents_of_copies(updates, updates.sparkSession.createDataFrame([], "doc_id long, label string"))
         docs = docs.select("doc_id", "text")
+        key = f"batch_id={batch_id}"
+        if key in st.committed_attempts(spark, f"{out_root}/scores"):
+            return
         scored = md.score_terms(term_frequencies(docs), docs, model)
-        scored.select("doc_id", "margin", "p_spam", "prediction").write.mode("overwrite").parquet(
-            f"{out_root}/scores/batch_id={batch_id}"
-        )
+        st.write_attempt(scored.select("doc_id", "margin", "p_spam", "prediction"), f"{out_root}/scores", key)
 
     _run(current_copy_updates(stream).writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def read_scores(spark: SparkSession, out_root: str) -> DataFrame:
     """Current score of each message id from a streaming scoring log."""
-    return latest_rows(spark.read.parquet(f"{out_root}/scores")).select("doc_id", "margin", "p_spam", "prediction")
+    return latest_rows(st.read_committed(spark, f"{out_root}/scores")).select("doc_id", "margin", "p_spam", "prediction")
 
 
 def stream_score_mail(spark: SparkSession, tables_dir: str, model_name: str = "wordlist") -> DataFrame:
