@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as tx
-from mailsift.operators.messages import current_copies, extract_messages, parts_text, stemmed_text
+from mailsift.operators.messages import current_copies, extract_messages, stemmed_text
 from mailsift.session import new_work_dir
 from mailsift.sources import store as st
 from mailsift.sources.mail import read_label_index, scan_messages
