@@ -42,18 +42,16 @@ _PARTS_ARROW = pa.schema(
 
 
 def current_copies(raw: DataFrame) -> DataFrame:
-    """The current copy of each message: latest ``received_at``, then greatest content in byte order.
+    """``(doc_id, received_at, content)`` of each message's current copy: latest ``received_at``,
+    then greatest content in byte order.
 
     A partial (map-side) maximum keeps one candidate per id and partition before the shuffle, so an
-    id delivered many times costs no more shuffle than one delivered once.
+    id delivered many times costs no more shuffle than one delivered once. Only the two ordering
+    fields travel in the aggregate.
     """
-    best = F.max(F.struct("received_at", "content", "path", "length")).alias("best")
+    best = F.max(F.struct("received_at", "content")).alias("best")
     return raw.groupBy("doc_id").agg(best).select(
-        "doc_id",
-        F.col("best.path").alias("path"),
-        F.col("best.received_at").alias("received_at"),
-        F.col("best.length").alias("length"),
-        F.col("best.content").alias("content"),
+        "doc_id", F.col("best.received_at").alias("received_at"), F.col("best.content").alias("content")
     )
 
 
@@ -105,7 +103,7 @@ def apply_label_updates(docs: DataFrame, new_labels: DataFrame, test_pct: int =
     )
     return joined.select(
         "doc_id",
-        F.when(F.col("_new").isNotNull() | F.col("split").isNull(), F.col("_new")).otherwise(F.col("label")).alias("label"),
+        F.coalesce("_new", "label").alias("label"),
         F.coalesce("split", tx.split_of(F.col("doc_id"), test_pct, seed)).alias("split"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
