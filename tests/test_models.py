@@ -154,3 +154,25 @@ def test_naive_bayes_matches_closed_form(spark, kind):
     for d, p in want.items():
         assert got[d][0] == pytest.approx(p, rel=1e-9, abs=1e-12)
         assert got[d][1] == (1 if p >= 0.5 else 0)
+
+
+def test_train_logistic_with_broadcast_vectors(spark, monkeypatch):
+    from mailsift.operators import logistic
+
+    monkeypatch.setattr(logistic, "CLOSURE_VECTOR_MAX", 0)
+    feats, rows = _matrix(spark)
+    got = {r["feature_id"]: r["weight"] for r in md.train_logistic(feats, 4).collect()}
+    want = _newton(rows, 4)
+    for f in range(1, 5):
+        assert got[f] == pytest.approx(want[f - 1], rel=1e-4, abs=1e-6)
+
+
+def test_train_logistic_conjugate_gradient_path(spark, monkeypatch):
+    from mailsift.operators import logistic
+
+    monkeypatch.setattr(logistic, "DENSE_HESSIAN_MAX", 0)
+    feats, rows = _matrix(spark)
+    got = {r["feature_id"]: r["weight"] for r in md.train_logistic(feats, 4).collect()}
+    want = _newton(rows, 4)
+    for f in range(1, 5):
+        assert got[f] == pytest.approx(want[f - 1], rel=1e-4, abs=1e-6)
