@@ -137,6 +137,22 @@ def ingest_to_store(
     return version
 
 
+def ingest_into_store(spark: SparkSession, raw: DataFrame, label_index: DataFrame, store_root: str) -> str:
+    """Ingest into the store at ``store_root``, upserting by doc_id when it already holds documents.
+
+    An empty store is written directly (batch by batch, resumable). Otherwise the ingest runs into a
+    fresh staging store, which is then merged: ingested ids replace their stored rows and error
+    rows, other ids keep theirs, and the merged version becomes current only once fully written.
+    """
+    if st.current_version(spark, store_root) is None:
+        return ingest_to_store(spark, raw, label_index, store_root)
+    staging = new_work_dir(spark, "staging")
+    ingest_to_store(spark, raw, label_index, staging)
+    return st.upsert(
+        spark, store_root, st.read_store(spark, staging), incoming_errors=st.read_store(spark, staging, "errors")
+    )
+
+
 _STORES: dict[tuple[str, str], str] = {}
 _LOCK = threading.Lock()
 
@@ -149,7 +165,7 @@ def corpus_store(spark: SparkSession, tables_dir: str) -> str:
         if root is None or st.current_version(spark, root) is None:
             root = new_work_dir(spark, "store")
             raw = scan_messages(spark, tables_dir)
-            ingest_to_store(spark, raw, read_table(spark, tables_dir, "label_index"), root)
+            ingest_into_store(spark, raw, read_table(spark, tables_dir, "label_index"), root)
             _STORES[key] = root
     return root
 

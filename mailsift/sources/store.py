@@ -164,19 +164,34 @@ def read_store(spark: SparkSession, root: str, table: str = "docs") -> DataFrame
     return read_version(spark, version, table)
 
 
-def upsert(spark: SparkSession, root: str, incoming: DataFrame, key: str = "doc_id") -> str:
+def upsert(
+    spark: SparkSession, root: str, incoming: DataFrame, key: str = "doc_id", incoming_errors: DataFrame | None = None
+) -> str:
     """Merge ``incoming`` into the store: an id in ``incoming`` replaces its stored row.
 
     The merged rows are written as a new version, which becomes current only once fully written.
-    Merging the same rows twice gives the same store.
+    With ``incoming_errors``, the error log is merged the same way: an incoming id drops its old
+    error rows and takes the incoming ones. Merging the same rows twice gives the same store.
     """
     merged = incoming
     current = current_version(spark, root)
     if current is not None:
         kept = read_version(spark, current).join(incoming.select(key), key, "left_anti")
         merged = kept.unionByName(incoming, allowMissingColumns=True)
+    tables = ("docs",)
+    after = None
+    if incoming_errors is not None:
+        tables = ("docs", "errors")
+        errors = incoming_errors
+        if current is not None and committed_batches(spark, current, "errors"):
+            old = read_version(spark, current, "errors").join(incoming.select(key), key, "left_anti")
+            errors = old.unionByName(incoming_errors, allowMissingColumns=True)
+
+        def after(b: int, _docs_path: str) -> None:
+            write_attempt(errors, f"{version}/errors", f"batch={b}")
+
     version = open_version(spark, root, resume=False)
-    write_batches(spark, version, 1, lambda _b: merged)
+    write_batches(spark, version, 1, lambda _b: merged, after_batch=after, tables=tables)
     return version
 
 

@@ -75,3 +75,24 @@ def test_json_round_trip(spark, small_dir, ingested):
 def test_odd_tables_ingest(spark, odd_dir):
     docs = corpus.documents(spark, odd_dir)
     assert docs.count() == docs.select("doc_id").distinct().count()
+
+
+def test_ingest_into_existing_store_upserts(spark, small_dir, scratch, ingested):
+    from mailsift.plans.ingest import ingest_into_store
+
+    raw = mail.scan_messages(spark, small_dir)
+    labels = read_table(spark, small_dir, "label_index")
+    root = f"{scratch}/store"
+    ids = sorted(ingested)
+    half = ids[len(ids) // 2]
+    # First the lower half of the files, then everything: the second run upserts into the first.
+    ingest_into_store(spark, raw.where(F.col("doc_id") < half), labels, root)
+    ingest_into_store(spark, raw, labels, root)
+    got = {r["doc_id"]: (r["label"], r["split"], r["text"]) for r in st.read_store(spark, root).collect()}
+    assert got == {d: (r["label"], r["split"], r["text"]) for d, r in ingested.items()}
+    errors = {r["doc_id"]: r["reason"] for r in st.read_store(spark, root, "errors").collect()}
+    assert errors == {r["doc_id"]: r["reason"] for r in corpus.errors(spark, small_dir).collect()}
+    # Running it again changes nothing.
+    ingest_into_store(spark, raw, labels, root)
+    again = {r["doc_id"]: (r["label"], r["split"], r["text"]) for r in st.read_store(spark, root).collect()}
+    assert again == got
