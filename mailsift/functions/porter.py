@@ -1,7 +1,7 @@
 """Porter's suffix-stripping stemmer, as a small per-word helper.
 
 The rules are those of M. F. Porter, "An algorithm for suffix stripping" (Program 14(3), 1980), in
-the form of its author's published reference implementation, which departs from the paper in two
+the form of its author's published implementation, which departs from the paper in two
 places: step 2 maps ``bli`` to ``ble`` and ``logi`` to ``log``. Words of one or two characters are
 returned unchanged, and every character other than ``a``-``z`` counts as a consonant.
 

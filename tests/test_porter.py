@@ -4,7 +4,7 @@ import pytest
 
 from mailsift.functions.porter import stem, stem_word
 
-# Examples from Porter's 1980 paper and its published reference vocabulary.
+# Examples from Porter's 1980 paper and its published sample vocabulary.
 CASES = {
     "caresses": "caress",
     "ponies": "poni",
@@ -61,7 +61,7 @@ def test_paper_examples(word, expected):
     assert stem_word(word) == expected
 
 
-def test_reference_implementation_departures():
+def test_published_implementation_departures():
     # Step 2 maps "bli" to "ble" and "logi" to "log".
     assert stem_word("conformabli") == "conform"
     assert stem_word("archaeologi") == "archaeolog"
