@@ -110,7 +110,9 @@ def write_top_report(spark: SparkSession, tables_dir: str, model_name: str = "wo
 
 def report_top50_spam(spark: SparkSession, tables_dir: str, model_name: str = "wordlist", k: int = 50) -> DataFrame:
     """Top-k spam report with truth: writes the report and returns ranked rows with the shared precision."""
-    top = _top_with_truth(spark, tables_dir, model_name, k)
+    # At most k rows, used four times (file, precision, printed false positives, result): kept in
+    # memory rather than rescoring the test split each time; lost blocks recompute from lineage.
+    top = _top_with_truth(spark, tables_dir, model_name, k).persist()
     precision = ev.precision_at_k(top, k)
     write_lines(ev.report_lines(top, precision), new_work_dir(spark, "top_report"), ["line_no"])
     p = precision.first()["precision"]
