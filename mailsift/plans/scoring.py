@@ -49,12 +49,13 @@ def model_weights(spark: SparkSession, tables_dir: str, model_name: str, stemmed
 def name_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every saved model weight with its term (the list word as written for keyword models)."""
     weights = read_weights(spark, tables_dir)
-    named = None
+    # Models without a known feature list keep their weights, with a null term.
+    named = weights.where(~F.col("model_name").isin(list(MODEL_FEATURES))).withColumn("term", F.lit(None).cast("string"))
     for model_name in MODEL_FEATURES:
         part = md.name_weights(
             weights.where(F.col("model_name") == model_name), _feature_terms(spark, tables_dir, model_name, stemmed=False)
         )
-        named = part if named is None else named.unionByName(part)
+        named = named.unionByName(part)
     return named.select("model_name", "feature_id", "term", "weight")
 
 
@@ -208,7 +209,6 @@ SELECT w.model_name, w.feature_id,
 FROM w
 LEFT JOIN unigram_terms u ON w.feature_id = u.feature_id AND w.model_name IN ('unigram', 'unigram_bare')
 LEFT JOIN manual_words m ON w.feature_id = m.feature_id AND w.model_name IN ('wordlist', 'wordlist_flipped')
-WHERE w.model_name IN ('unigram', 'unigram_bare', 'wordlist', 'wordlist_flipped')
 """
 
 RANKED_UNIGRAM_TERMS_SQL = f"""
