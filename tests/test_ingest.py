@@ -96,3 +96,17 @@ def test_ingest_into_existing_store_upserts(spark, small_dir, scratch, ingested)
     ingest_into_store(spark, raw, labels, root)
     again = {r["doc_id"]: (r["label"], r["split"], r["text"]) for r in st.read_store(spark, root).collect()}
     assert again == got
+
+
+def test_vocabulary_estimate_is_within_two_percent(spark, small_dir):
+    from mailsift.plans import featurise
+
+    est = {r["scope"]: r["estimate"] for r in featurise.approx_vocabulary_size(spark, small_dir).collect()}
+    terms = corpus.documents(spark, small_dir).select("split", F.explode(F.split("text", " ")).alias("t")).where("t != ''")
+    exact = {"all": terms.select("t").distinct().count()}
+    for s in ("train", "test"):
+        exact[s] = terms.where(F.col("split") == s).select("t").distinct().count()
+    assert set(est) == set(exact)
+    for scope, n in exact.items():
+        assert abs(est[scope] - n) <= 0.02 * n
+    assert exact["all"] == corpus.vocabulary(spark, small_dir).count()
