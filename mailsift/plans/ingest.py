@@ -25,7 +25,7 @@ from mailsift.functions import text as tx
 from mailsift.operators.messages import current_copies, extract_messages, stemmed_text
 from mailsift.session import new_work_dir
 from mailsift.sources import store as st
-from mailsift.sources.mail import read_label_index, scan_messages
+from mailsift.sources.mail import message_files, read_label_index
 from mailsift.sources.tables import read_table
 
 MISSING_FILE = "missing_file"
@@ -76,10 +76,10 @@ def ingest_frame(
     )
 
 
-def _id_bounds(raw: DataFrame, label_index: DataFrame) -> tuple[int, int, int, int]:
+def _id_bounds(raw: DataFrame, labels: DataFrame) -> tuple[int, int, int, int]:
     """Smallest and largest id over both inputs, and the number and total size of delivered files."""
     r = raw.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1)), F.sum("length")).first()
-    lab = read_label_index(label_index).agg(F.min("doc_id"), F.max("doc_id")).first()
+    lab = labels.agg(F.min("doc_id"), F.max("doc_id")).first()
     lows = [v for v in (r[0], lab[0]) if v is not None]
     highs = [v for v in (r[1], lab[1]) if v is not None]
     return (min(lows) if lows else 0), (max(highs) if highs else 0), int(r[2]), int(r[3] or 0)
@@ -92,6 +92,21 @@ def _batch_filter(col: F.Column, b: int, n: int, lo: int, hi: int) -> F.Column:
     return cond & (col < start + width) if b < n - 1 else cond
 
 
+def _labels_by_id(spark: SparkSession, version: str, label_index: DataFrame) -> DataFrame:
+    """The last valid label per id, written once per store version as Parquet sorted by ``doc_id``.
+
+    Every ingest batch reads one id range of it; range partitioning and sorting give each file and
+    row group a narrow ``doc_id`` span, so the batch filter skips the rest through Parquet
+    statistics instead of re-parsing and re-aggregating the whole index per batch.
+    """
+    base = f"{version}/_labels"
+    path = st.committed_attempts(spark, base).get("index=all")
+    if path is None:
+        by_id = read_label_index(label_index).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        path = st.write_attempt(by_id, base, "index=all")
+    return spark.read.parquet(path).select("doc_id", "label")
+
+
 def ingest_to_store(
     spark: SparkSession,
     raw: DataFrame,
@@ -109,11 +124,12 @@ def ingest_to_store(
     of an unfinished version are skipped on restart. ``only_batches`` runs a subset now and leaves
     the version open for a later call to finish. Returns the version path.
     """
-    lo, hi, n_files, n_bytes = _id_bounds(raw, label_index)
+    version = st.open_version(spark, store_root, resume=True)
+    labels = _labels_by_id(spark, version, label_index)
+    lo, hi, n_files, n_bytes = _id_bounds(raw, labels)
     n = n_batches or max(1, -(-n_files // BATCH_MESSAGES))
     sc = spark.sparkContext
     partitions = max(sc.defaultParallelism, -(-n_bytes // (n * BATCH_PARTITION_BYTES)))
-    version = st.open_version(spark, store_root, resume=True)
     # A resumed version keeps the batch count it was started with.
     marker = f"{version}/_BATCHES_{n}"
     existing = [c for c in st._children(spark, version) if c.startswith("_BATCHES_")]
@@ -122,10 +138,13 @@ def ingest_to_store(
     else:
         st.touch(spark, marker)
 
+    # Batches select files by the stored id when the input carries it, so the scan skips row groups.
+    id_col = "file_id" if "file_id" in raw.columns else "doc_id"
+
     def make_batch(b: int) -> DataFrame:
-        r = raw.where(_batch_filter(F.col("doc_id"), b, n, lo, hi))
-        labels = read_label_index(label_index).where(_batch_filter(F.col("doc_id"), b, n, lo, hi))
-        return ingest_frame(r, labels, test_pct, seed, partitions=partitions)
+        r = raw.where(_batch_filter(F.col(id_col), b, n, lo, hi))
+        batch_labels = labels.where(_batch_filter(F.col("doc_id"), b, n, lo, hi))
+        return ingest_frame(r, batch_labels, test_pct, seed, partitions=partitions)
 
     def write_errors(b: int, docs_path: str) -> None:
         errors = spark.read.parquet(docs_path).where(F.col("reason").isNotNull())
@@ -164,7 +183,7 @@ def corpus_store(spark: SparkSession, tables_dir: str) -> str:
         root = _STORES.get(key)
         if root is None or st.current_version(spark, root) is None:
             root = new_work_dir(spark, "store")
-            raw = scan_messages(spark, tables_dir)
+            raw = message_files(read_table(spark, tables_dir, "mail_raw"))
             ingest_into_store(spark, raw, read_table(spark, tables_dir, "label_index"), root)
             _STORES[key] = root
     return root

@@ -123,7 +123,7 @@ def upsert_documents(spark: SparkSession, tables_dir: str, cutoff=None) -> DataF
     The batch holds every id with a file at or after the cutoff, ingested from all its copies; the
     merge writes a new store version and switches to it, so the result equals a full ingest.
     """
-    raw = mail.scan_messages(spark, tables_dir)
+    raw = mail.message_files(read_table(spark, tables_dir, "mail_raw"))
     label_index = read_table(spark, tables_dir, "label_index")
     cutoff = cutoff if cutoff is not None else _cutoff(raw)
     root = new_work_dir(spark, "upsert")
@@ -162,7 +162,7 @@ def resume_ingest(spark: SparkSession, tables_dir: str, n_batches: int = 4, stop
     The restart redoes only the uncommitted batches, and readers never see the half-written version;
     the final store holds every id exactly once, like an uninterrupted run.
     """
-    raw = mail.scan_messages(spark, tables_dir)
+    raw = mail.message_files(read_table(spark, tables_dir, "mail_raw"))
     label_index = read_table(spark, tables_dir, "label_index")
     root = new_work_dir(spark, "resume")
     ingest_to_store(spark, raw, label_index, root, n_batches=n_batches, only_batches=list(range(stop_after)))
@@ -183,7 +183,7 @@ def lower_median_line(label_index: DataFrame):
 
 def apply_label_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store ingested with the first half of the label index, relabelled by the second half."""
-    raw = mail.scan_messages(spark, tables_dir)
+    raw = mail.message_files(read_table(spark, tables_dir, "mail_raw"))
     label_index = read_table(spark, tables_dir, "label_index")
     median = lower_median_line(label_index)
     old = label_index.where(F.col("line_no") <= median)

@@ -15,15 +15,16 @@ INDEX_SEPARATOR = "../data/inmail."
 _SEPARATOR_RE = r"\.\./data/inmail\."
 
 
-def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered mail file (repeats and empty files included) with its id taken from the path.
+def message_files(raw: DataFrame) -> DataFrame:
+    """Delivered files with ``doc_id`` from the file name, keeping the stored id as ``file_id``.
 
-    The id is the decimal number after the last ``inmail.`` of the path.
+    The id in the file name is authoritative; the stored id stands in when the path has none. The
+    two are equal by the table's contract, and ``file_id`` is a plain column, so range filters on
+    it reach the Parquet scan (min/max statistics) where a filter on the derived id could not.
     """
-    raw = read_table(spark, tables_dir, "mail_raw")
-    # The id in the file name is authoritative; the stored id stands in when the path has none.
     return raw.select(
         F.coalesce(message_ids(F.col("path")), F.col("doc_id")).alias("doc_id"),
+        F.col("doc_id").alias("file_id"),
         "path",
         "received_at",
         "length",
@@ -31,6 +32,14 @@ def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered mail file (repeats and empty files included) with its id taken from the path.
+
+    The id is the decimal number after the last ``inmail.`` of the path.
+    """
+    return message_files(read_table(spark, tables_dir, "mail_raw")).drop("file_id")
+
+
 def message_ids(path: Column) -> Column:
     """Message id from a file path: the digits after the last ``inmail.``."""
     return F.regexp_extract(path, r"inmail\.([0-9]+)$", 1).try_cast("long")
