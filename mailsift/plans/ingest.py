@@ -92,8 +92,9 @@ def _batch_filter(col: F.Column, b: int, n: int, lo: int, hi: int) -> F.Column:
     return cond & (col < start + width) if b < n - 1 else cond
 
 
-def _labels_by_id(spark: SparkSession, version: str, label_index: DataFrame) -> DataFrame:
-    """The last valid label per id, written once per store version as Parquet sorted by ``doc_id``.
+def labels_by_id(spark: SparkSession, version: str, label_index: DataFrame) -> DataFrame:
+    """The last valid label per id, written once under ``version`` (a store version or root) as
+    Parquet sorted by ``doc_id``.
 
     Every ingest batch reads one id range of it; range partitioning and sorting give each file and
     row group a narrow ``doc_id`` span, so the batch filter skips the rest through Parquet
@@ -125,7 +126,7 @@ def ingest_to_store(
     the version open for a later call to finish. Returns the version path.
     """
     version = st.open_version(spark, store_root, resume=True)
-    labels = _labels_by_id(spark, version, label_index)
+    labels = labels_by_id(spark, version, label_index)
     lo, hi, n_files, n_bytes = _id_bounds(raw, labels)
     n = n_batches or max(1, -(-n_files // BATCH_MESSAGES))
     sc = spark.sparkContext

@@ -20,7 +20,7 @@ from mailsift.functions import text as tx
 from mailsift.operators import models as md
 from mailsift.operators.features import term_frequencies
 from mailsift.operators.messages import extract_messages, stemmed_text
-from mailsift.plans.ingest import MISSING_FILE
+from mailsift.plans.ingest import MISSING_FILE, labels_by_id
 from mailsift.session import new_work_dir
 from mailsift.sources import mail
 from mailsift.sources import store as st
@@ -96,7 +96,8 @@ def ingest_stream(
     the id replaces them when it arrives. Each batch writes its documents and, as they occur, its
     failures.
     """
-    labels = mail.read_label_index(label_index)
+    # Labels are parsed once per store, sorted by id, not once per micro-batch.
+    labels = labels_by_id(spark, store_root, label_index)
     if "batch_id=-1" not in st.committed_attempts(spark, f"{store_root}/docs"):
         seed = labels.select(
             "doc_id",
