@@ -15,15 +15,21 @@ from mailsift.functions.numbering import number_rows
 from mailsift.functions.text import spam_class
 from mailsift.session import broadcast_if_small
 
-def term_frequencies(docs: DataFrame, stop_terms: DataFrame | None = None) -> DataFrame:
+def term_frequencies(
+    docs: DataFrame, stop_terms: DataFrame | None = None, keep_terms: DataFrame | None = None
+) -> DataFrame:
     """``(doc_id, term, tf)``: raw count of each term in each document; empty documents give no rows.
 
     The tokens of a document sit in one row, so the partial (map-side) aggregation already yields
     the final count of each ``(doc_id, term)`` and the shuffle carries one row per distinct term of
     a document. With ``stop_terms`` (a ``term`` column), those terms are left out; the list is
-    broadcast when its size allows.
+    broadcast when its size allows. With ``keep_terms``, only those terms are counted: matching a
+    short keyword list before the aggregation shrinks what is counted and shuffled to the matches
+    (the optimizer does not move a join below an aggregate on its own).
     """
     tokens = docs.select("doc_id", F.explode(F.split(F.col("text"), " ")).alias("term")).where(F.col("term") != "")
+    if keep_terms is not None:
+        tokens = tokens.join(broadcast_if_small(keep_terms.select("term").distinct()), "term", "left_semi")
     if stop_terms is not None:
         tokens = tokens.join(broadcast_if_small(stop_terms.select("term").distinct()), "term", "left_anti")
     return tokens.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))

@@ -23,7 +23,7 @@ from mailsift.operators import features as fx
 from mailsift.operators import lexicon as lx
 from mailsift.operators import models as md
 from mailsift.plans import corpus
-from mailsift.session import new_work_dir
+from mailsift.session import freeze, new_work_dir, spread_for_cpu
 from mailsift.sources.tables import read_table
 from mailsift.sources.textfiles import write_lines
 
@@ -153,8 +153,6 @@ def refine_and_retrain(spark: SparkSession, tables_dir: str, seed_list: str = "s
 
     def build():
         lex = refined_lexicon(spark, tables_dir, seed_list, n)
-        from mailsift.session import freeze
-
         lex = freeze(lex)
         write_lines(lex.withColumnRenamed("word", "line"), new_work_dir(spark, "refined_list"), ["feature_id"])
         return lex
@@ -210,7 +208,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str, test_pct: int = 20, se
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    joined = docs.join(labels, "doc_id")
+    joined = spread_for_cpu(docs.join(labels, "doc_id"))
     return joined.select(
         "doc_id",
         F.when(F.col("toxic") == 1, F.lit("spam")).when(F.col("toxic").isNotNull(), F.lit("ham")).alias("label"),
@@ -222,9 +220,10 @@ def toxic_documents(spark: SparkSession, tables_dir: str, test_pct: int = 20, se
 def toxic_top50_slice(spark: SparkSession, tables_dir: str, words: list[str] | None = None, k: int = 50) -> DataFrame:
     """Keyword model of toxic language on the shared documents; the ``k`` test documents most likely toxic."""
     words = words or TOXIC_WORDS
-    docs = toxic_documents(spark, tables_dir)
+    # Used for counting, training, scoring and truth: cleaned once and materialised.
+    docs = freeze(toxic_documents(spark, tables_dir))
     lex = spark.createDataFrame([(i + 1, w, w) for i, w in enumerate(words)], "feature_id int, word string, term string")
-    feats = fx.feature_matrix(docs, lex)
+    feats = fx.feature_matrix(docs, lex, fx.term_frequencies(docs, keep_terms=lex))
     weights = md.train_logistic(feats, len(words))
     scored = md.score_documents(feats.where(F.col("split") == "test"), weights)
     top = ev.with_truth(ev.top_documents(scored, k), docs)
