@@ -94,3 +94,13 @@ def test_prediction_format(spark):
     cat = spark.createDataFrame([(1, 7), (2, 9)], "row_no long, doc_id long")
     got = [r["line"] for r in ex.prediction_lines(preds, cat).orderBy("row_no").collect()]
     assert got == ["labels 0 1", "1.00000 0.00000 1.00000", "0.00000 0.999975 2.50000e-05"]
+
+
+def test_keep_and_stop_terms_filter_counts(spark):
+    docs = _docs(spark)
+    full = {(r["doc_id"], r["term"]): r["tf"] for r in fx.term_frequencies(docs).collect()}
+    keep = spark.createDataFrame([("win",), ("$",), ("absent",)], "term string")
+    kept = {(r["doc_id"], r["term"]): r["tf"] for r in fx.term_frequencies(docs, keep_terms=keep).collect()}
+    assert kept == {k: v for k, v in full.items() if k[1] in {"win", "$"}}
+    dropped = {(r["doc_id"], r["term"]): r["tf"] for r in fx.term_frequencies(docs, stop_terms=keep).collect()}
+    assert dropped == {k: v for k, v in full.items() if k[1] not in {"win", "$"}}
