@@ -12,8 +12,8 @@ import base64
 import json
 import os
 import re
-
-import numpy as np
+import sys
+from array import array
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -21,7 +21,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words kept in memory by one Python worker; the memory is emptied when it is full.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 _SPACE_AFTER_WHITE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -90,8 +90,16 @@ class IdEncoder:
     def __init__(self, path: str):
         encoding = byte_bpe_encoding(path)
         self.width = 2 if encoding.max_token_value < 1 << 16 else 4
-        kind = f"<u{self.width}"
-        self.memory = WordMemory(lambda s: np.array(encoding.encode(s, allowed_special="all"), dtype=kind).tobytes())
+        kind, special = "H" if self.width == 2 else "I", tuple(encoding.special_tokens_set)
+
+        def encode(piece: str) -> bytes:
+            rare = any(token in piece for token in special)
+            ids = array(kind, encoding.encode(piece, allowed_special="all") if rare else encoding.encode_ordinary(piece))
+            if sys.byteorder == "big":
+                ids.byteswap()
+            return ids.tobytes()
+
+        self.memory = WordMemory(encode)
 
     def ids(self, text: str | None) -> bytes:
         return b"".join(self.memory.values_of(text)) if text else b""
