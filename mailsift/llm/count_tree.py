@@ -8,6 +8,8 @@ at once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 FANOUT = 16
@@ -31,31 +33,26 @@ def folded(vector: np.ndarray, groups: int) -> np.ndarray:
 
 
 class CountTree:
-    """Points with their set sizes; ``at_least(i)`` gives partners whose bound admits similarity ``share``/100."""
+    """Points of one number of groups, with their set sizes, packed by size."""
 
-    def __init__(self, vectors: list[np.ndarray], sizes: np.ndarray, share: int = 75):
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, share: int):
         self.share = share
         self.order = np.argsort(sizes, kind="stable")
-        groups = min(map(len, vectors))
-        points = np.stack([folded(vectors[i], groups) for i in self.order])
-        self.levels = [(points, sizes[self.order], sizes[self.order])]
+        self.levels = [(points[self.order], sizes[self.order], sizes[self.order])]
         while len(self.levels[-1][0]) > FANOUT:
             counts, low, high = self.levels[-1]
             cuts = np.arange(0, len(counts), FANOUT)
             self.levels.append((np.maximum.reduceat(counts, cuts), np.minimum.reduceat(low, cuts), np.maximum.reduceat(high, cuts)))
-        self.place = np.empty(len(sizes), np.int64)
-        self.place[self.order] = np.arange(len(sizes))
 
-    def at_least(self, i: int) -> np.ndarray:
-        """Indices of all points, ``i`` included, that may share enough with point ``i``, best bound first."""
-        point, size = self.levels[0][0][self.place[i]], self.levels[0][1][self.place[i]]
+    def at_least(self, point: np.ndarray, size: int) -> np.ndarray:
+        """Points of sets no smaller than ``size`` that may share enough with ``point``, best bound first."""
         nodes = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
             counts, low, high = self.levels[depth]
-            nodes = nodes[(100 * low[nodes] <= 10_000 * size // self.share) & (100 * high[nodes] >= self.share * size)]
+            nodes = nodes[(self.share * low[nodes] <= 100 * size) & (high[nodes] >= size)]
             bound = np.minimum(counts[nodes], point).sum(1)
-            # 100 * overlap >= share * union, with union = both sizes - overlap
-            enough = (100 + self.share) * bound >= self.share * (size + low[nodes])
+            # 100 * overlap >= share * union, where the union is both sizes less the overlap
+            enough = (100 + self.share) * bound >= self.share * (size + np.maximum(low[nodes], size))
             nodes, bound = nodes[enough], bound[enough]
             if depth:
                 nodes = (nodes[:, None] * FANOUT + np.arange(FANOUT)).ravel()
@@ -63,6 +60,21 @@ class CountTree:
         return self.order[nodes[np.argsort(-bound, kind="stable")]]
 
 
+def candidate_partners(vectors: list[np.ndarray], sizes: np.ndarray, share: int) -> Iterator[tuple[int, list[int]]]:
+    """Each set's partners of no smaller size that the bounds admit for a similarity of ``share``/100.
+
+    Similar sets differ in size by less than a factor of two, so a set is compared in its own number
+    of groups with sets of that number and of the next. ``share`` must be over 50.
+    """
+    groups = np.array(list(map(len, vectors)))
+    for own in np.unique(groups):
+        near = np.flatnonzero((groups == own) | (groups == 2 * own))
+        points = np.stack([folded(vectors[i], own) for i in near])
+        tree = CountTree(points, sizes[near], share)
+        for k in np.flatnonzero(groups[near] == own):
+            yield int(near[k]), near[tree.at_least(points[k], sizes[near[k]])].tolist()
+
+
 class Roots:
     """Disjoint groups of 0..n-1; a group's root is its smallest member."""
 

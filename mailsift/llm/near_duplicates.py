@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.components import connected_components
-from mailsift.llm.count_tree import CountTree, Roots, count_vector
+from mailsift.llm.count_tree import Roots, candidate_partners, count_vector
 from mailsift.llm.rows import documents, map_batches, map_groups, utf8, written
 from mailsift.llm.shingles import Shingler
 from mailsift.session import broadcast_if_small
@@ -59,7 +59,7 @@ class _Describe:
 
     def finish(self) -> dict:
         usual = self.counters.mean()
-        often = np.flatnonzero(self.counters > usual + 6 * usual**0.5 + 4)
+        often = np.flatnonzero(self.counters > usual + 4 * usual**0.5 + 2)
         none = [None] * len(often)
         return {"doc_id": none, "n_shingles": self.counters[often], "digest": none, "counter": often}
 
@@ -94,11 +94,11 @@ class _LooseClusters:
 
     def __call__(self, group: dict) -> list[tuple]:
         ids = group["doc_id"]
-        tree = CountTree([np.frombuffer(c, np.uint16) for c in group["counts"]], np.array(group["n_shingles"]), self.share)
+        vectors = [np.frombuffer(c, np.uint16) for c in group["counts"]]
         roots = Roots(len(ids))
-        for i in range(len(ids)):
-            for j in tree.at_least(i):
-                roots.join(i, int(j))
+        for i, partners in candidate_partners(vectors, np.array(group["n_shingles"]), self.share):
+            for j in partners:
+                roots.join(i, j)
         return [(ids[i], ids[roots.of(i)]) for i in range(len(ids)) if roots.of(i) != i]
 
 
@@ -115,13 +115,12 @@ class _Compare:
         ids = group["doc_id"]
         sets = [self.shingler.set_of((text or "").encode()) for text in group["text"]]
         sizes = np.array([len(one) for one in sets])
-        tree = CountTree([count_vector(one) for one in sets], sizes, self.share)
         roots, first = Roots(len(ids)), {}
         for i, known in enumerate(group["known"]):
             roots.join(i, first.setdefault(known, i))
         links = []
-        for i in range(len(ids)):
-            for j in map(int, tree.at_least(i)):
+        for i, partners in candidate_partners([count_vector(one) for one in sets], sizes, self.share):
+            for j in partners:
                 if roots.of(i) == roots.of(j):
                     continue
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
