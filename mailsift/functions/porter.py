@@ -1,215 +1,107 @@
 """Porter's suffix-stripping stemmer, as a small per-word helper.
 
-The rules are those of M. F. Porter, "An algorithm for suffix stripping" (Program 14(3), 1980), in
-the form of its author's published implementation, which departs from the paper in two
-places: step 2 maps ``bli`` to ``ble`` and ``logi`` to ``log``. Words of one or two characters are
-returned unchanged, and every character other than ``a``-``z`` counts as a consonant.
+The rules are those of M. F. Porter, "An algorithm for suffix stripping" (Program 14(3), 1980), with
+the two later changes that its author made: ``bli`` becomes ``ble``, and ``logi`` becomes ``log``.
+Words of one or two characters stay as they are, and every character other than ``a`` to ``z`` counts
+as a consonant.
 
-Spark calls :func:`stem` through the vectorised UDFs in :mod:`mailsift.functions.stemming`; this
-module has no Spark dependency so that it can be tested on its own.
+Each step looks for the longest suffix in its table, and then asks whether what stands before it is
+enough of a word. That question is answered by the word's pattern, one ``v`` or ``c`` per letter.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
 
-_VOWELS = frozenset("aeiou")
-
-# Step 2 and step 3 rewrite rules, keyed by the letter the rule looks at, in the order they are tried.
-# Step 2 keys on the penultimate letter of the word, step 3 on the last one.
-_STEP2 = {
-    "a": (("ational", "ate"), ("tional", "tion")),
-    "c": (("enci", "ence"), ("anci", "ance")),
-    "e": (("izer", "ize"),),
-    "l": (("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous")),
-    "o": (("ization", "ize"), ("ation", "ate"), ("ator", "ate")),
-    "s": (("alism", "al"), ("iveness", "ive"), ("fulness", "ful"), ("ousness", "ous")),
-    "t": (("aliti", "al"), ("iviti", "ive"), ("biliti", "ble")),
-    "g": (("logi", "log"),),
-}
-_STEP3 = {
-    "e": (("icate", "ic"), ("ative", ""), ("alize", "al")),
-    "i": (("iciti", "ic"),),
-    "l": (("ical", "ic"), ("ful", "")),
-    "s": (("ness", ""),),
-}
-# Step 4 suffixes removed when the measure of the rest exceeds 1, keyed by the penultimate letter.
-_STEP4 = {
-    "a": ("al",),
-    "c": ("ance", "ence"),
-    "e": ("er",),
-    "i": ("ic",),
-    "l": ("able", "ible"),
-    "n": ("ant", "ement", "ment", "ent"),
-    "o": ("ion", "ou"),
-    "s": ("ism",),
-    "t": ("ate", "iti"),
-    "u": ("ous",),
-    "v": ("ive",),
-    "z": ("ize",),
-}
-
-
-class _Word:
-    """A word being stemmed: the characters ``b[0..k]`` are live, ``j`` marks a suffix boundary."""
-
-    __slots__ = ("b", "k", "j")
-
-    def __init__(self, word: str) -> None:
-        self.b = list(word)
-        self.k = len(word) - 1
-        self.j = 0
-
-    def consonant(self, i: int) -> bool:
-        ch = self.b[i]
-        if ch in _VOWELS:
-            return False
-        if ch == "y":
-            return True if i == 0 else not self.consonant(i - 1)
-        return True
-
-    def measure(self) -> int:
-        """Number of vowel-consonant sequences in ``b[0..j]``."""
-        n, i, j = 0, 0, self.j
-        while True:
-            if i > j:
-                return n
-            if not self.consonant(i):
-                break
-            i += 1
-        i += 1
-        while True:
-            while True:
-                if i > j:
-                    return n
-                if self.consonant(i):
-                    break
-                i += 1
-            i += 1
-            n += 1
-            while True:
-                if i > j:
-                    return n
-                if not self.consonant(i):
-                    break
-                i += 1
-            i += 1
-
-    def vowel_in_stem(self) -> bool:
-        return any(not self.consonant(i) for i in range(self.j + 1))
-
-    def double_consonant(self, i: int) -> bool:
-        return i >= 1 and self.b[i] == self.b[i - 1] and self.consonant(i)
-
-    def cvc(self, i: int) -> bool:
-        """True when ``b[i-2..i]`` is consonant-vowel-consonant and ``b[i]`` is not w, x or y."""
-        if i < 2 or not self.consonant(i) or self.consonant(i - 1) or not self.consonant(i - 2):
-            return False
-        return self.b[i] not in "wxy"
-
-    def ends(self, suffix: str) -> bool:
-        n = len(suffix)
-        if n > self.k + 1:
-            return False
-        if "".join(self.b[self.k - n + 1 : self.k + 1]) != suffix:
-            return False
-        self.j = self.k - n
-        return True
-
-    def set_to(self, s: str) -> None:
-        self.b[self.j + 1 :] = list(s)
-        self.k = self.j + len(s)
-
-    def replace(self, s: str) -> None:
-        if self.measure() > 0:
-            self.set_to(s)
-
-    def step1ab(self) -> None:
-        if self.b[self.k] == "s":
-            if self.ends("sses"):
-                self.k -= 2
-            elif self.ends("ies"):
-                self.set_to("i")
-            elif self.b[self.k - 1] != "s":
-                self.k -= 1
-            del self.b[self.k + 1 :]
-        if self.ends("eed"):
-            if self.measure() > 0:
-                self.k -= 1
-                del self.b[self.k + 1 :]
-        elif (self.ends("ed") or self.ends("ing")) and self.vowel_in_stem():
-            self.k = self.j
-            del self.b[self.k + 1 :]
-            if self.ends("at"):
-                self.set_to("ate")
-            elif self.ends("bl"):
-                self.set_to("ble")
-            elif self.ends("iz"):
-                self.set_to("ize")
-            elif self.double_consonant(self.k):
-                if self.b[self.k - 1] not in "lsz":
-                    self.k -= 1
-                    del self.b[self.k + 1 :]
-            elif self.measure() == 1 and self.cvc(self.k):
-                self.set_to("e")
-
-    def step1c(self) -> None:
-        if self.ends("y") and self.vowel_in_stem():
-            self.b[self.k] = "i"
-
-    def step2(self) -> None:
-        for suffix, repl in _STEP2.get(self.b[self.k - 1], ()):
-            if self.ends(suffix):
-                self.replace(repl)
-                return
-
-    def step3(self) -> None:
-        for suffix, repl in _STEP3.get(self.b[self.k], ()):
-            if self.ends(suffix):
-                self.replace(repl)
-                return
-
-    def step4(self) -> None:
-        for suffix in _STEP4.get(self.b[self.k - 1], ()):
-            if self.ends(suffix):
-                if suffix == "ion" and not (self.j >= 0 and self.b[self.j] in "st"):
-                    continue
-                break
-        else:
-            return
-        if self.measure() > 1:
-            self.k = self.j
-            del self.b[self.k + 1 :]
-
-    def step5(self) -> None:
-        # The measure is taken over b[0..j] with j the length on entry, so a final "e" that was just
-        # dropped still counts in the second test; the buffer is cut only at the end.
-        self.j = self.k
-        if self.b[self.k] == "e":
-            m = self.measure()
-            if m > 1 or (m == 1 and not self.cvc(self.k - 1)):
-                self.k -= 1
-        if self.b[self.k] == "l" and self.double_consonant(self.k) and self.measure() > 1:
-            self.k -= 1
-        del self.b[self.k + 1 :]
-
-    def result(self) -> str:
-        return "".join(self.b[: self.k + 1])
+
+def _table(rules: str) -> dict[str, str]:
+    """``"old>new ..."`` as a dictionary."""
+    return dict(rule.split(">") for rule in rules.split())
+
+
+PLURALS = _table("sses>ss ies>i ss>ss s>")
+# After a past tense or a participle has lost its ending.
+RESTORED = _table("at>ate bl>ble iz>ize")
+DOUBLE_SUFFIXES = _table(
+    "ational>ate tional>tion enci>ence anci>ance izer>ize bli>ble alli>al entli>ent eli>e ousli>ous ization>ize "
+    "ation>ate ator>ate alism>al iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble logi>log"
+)
+SIMPLE_SUFFIXES = _table("icate>ic ative> alize>al iciti>ic ical>ic ful> ness>")
+LAST_SUFFIXES = _table(
+    "al> ance> ence> er> ic> able> ible> ant> ement> ment> ent> ion> ou> ism> ate> iti> ous> ive> ize>"
+)
+
+
+def pattern(word: str) -> str:
+    """``v`` for each vowel and ``c`` for each consonant; a ``y`` is a vowel after a consonant."""
+    out = ""
+    for letter in word:
+        out += "v" if letter in "aeiou" or (letter == "y" and out.endswith("c")) else "c"
+    return out
+
+
+def measure(word: str) -> int:
+    """How many times a consonant follows a vowel; roughly, the number of syllables that end in one."""
+    return pattern(word).count("vc")
+
+
+def ends_short(word: str) -> bool:
+    """Ends in consonant, vowel, consonant, as ``hop`` does, the last not being w, x or y."""
+    return pattern(word).endswith("cvc") and word[-1] not in "wxy"
+
+
+def ends_double(word: str) -> bool:
+    return len(word) > 1 and word[-1] == word[-2] and pattern(word).endswith("c")
+
+
+def split(word: str, suffixes: dict[str, str]) -> tuple[str, str | None]:
+    """What stands before the longest of ``suffixes`` that the word has, and that suffix."""
+    found = max((s for s in suffixes if word.endswith(s)), key=len, default=None)
+    return (word, None) if found is None else (word[: len(word) - len(found)], found)
+
+
+def replaced(word: str, suffixes: dict[str, str], least: int) -> str:
+    """Replace the longest suffix if the measure of the rest is at least ``least``."""
+    rest, suffix = split(word, suffixes)
+    if suffix is None or measure(rest) < least or (suffix == "ion" and not rest.endswith(("s", "t"))):
+        return word
+    return rest + suffixes[suffix]
+
+
+def without_tense(word: str) -> str:
+    """``agreed`` to ``agree``, ``hopping`` to ``hop``, ``filing`` to ``file``."""
+    rest, suffix = split(word, {"eed": "ee", "ed": "", "ing": ""})
+    if suffix == "eed":
+        return rest + "ee" if measure(rest) else word
+    if suffix is None or "v" not in pattern(rest):
+        return word
+    if split(rest, RESTORED)[1]:
+        return replaced(rest, RESTORED, 0)
+    if ends_double(rest):
+        return rest if rest[-1] in "lsz" else rest[:-1]
+    return rest + "e" if measure(rest) == 1 and ends_short(rest) else rest
+
+
+def without_final_letter(word: str) -> str:
+    """Drop a final ``e`` and one of a final ``ll`` from words that are long enough."""
+    size = measure(word)
+    if word.endswith("e") and (size > 1 or (size == 1 and not ends_short(word[:-1]))):
+        word = word[:-1]
+    return word[:-1] if size > 1 and word.endswith("ll") else word
 
 
 def stem_word(word: str) -> str:
     """Return the Porter stem of one word (no caching)."""
     if len(word) <= 2:
         return word
-    w = _Word(word)
-    w.step1ab()
-    if w.k > 0:
-        w.step1c()
-        w.step2()
-        w.step3()
-        w.step4()
-        w.step5()
-    return w.result()
+    word = without_tense(replaced(word, PLURALS, 0))
+    if len(word) < 2:
+        return word
+    if word.endswith("y") and "v" in pattern(word[:-1]):
+        word = word[:-1] + "i"
+    word = replaced(word, DOUBLE_SUFFIXES, 1)
+    word = replaced(word, SIMPLE_SUFFIXES, 1)
+    return without_final_letter(replaced(word, LAST_SUFFIXES, 2))
 
 
 @lru_cache(maxsize=1 << 18)
