@@ -13,7 +13,7 @@ Rules:
   (UTF-8 when none is declared), plain text always as UTF-8; undecodable bytes become U+FFFD.
   Calendar parts and attachments are never bodies.
 * error: ``"empty_file"`` for empty content; ``"unknown_charset"`` when the HTML part declares a
-  charset Python does not know, in which case the whole message is lost (subject included).
+  charset that cannot decode text, in which case the whole message is lost (subject included).
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ import email
 import email.header
 import email.policy
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 EMPTY_FILE = "empty_file"
 UNKNOWN_CHARSET = "unknown_charset"
 
+_SURROGATE = re.compile("[\ud800-\udfff]")
 _FOLD = re.compile(r"\r?\n(?=[ \t])|\r(?=[ \t])")
 
 
@@ -48,6 +50,21 @@ def _fix_raw_bytes(text: str) -> str:
         return text.encode("utf-8", errors="surrogateescape").decode("utf-8", errors="replace")
 
 
+def decoded(data: bytes, charset: str) -> str:
+    """``data`` as text, undecodable bytes as U+FFFD; LookupError if ``charset`` names no text encoding.
+
+    Some names that Python knows can't decode mail (``undefined``, ``idna``), and some encodings
+    can yield lone surrogates (``utf-7``), which are no characters.
+    """
+    try:
+        if not codecs.lookup(charset)._is_text_encoding:
+            raise LookupError(charset)
+        text = data.decode(charset, errors="replace")
+    except ValueError as e:
+        raise LookupError(charset) from e
+    return _SURROGATE.sub("\ufffd", text)
+
+
 def _decode_subject(raw: str) -> str:
     unfolded = _fix_raw_bytes(_FOLD.sub("", raw))
     pieces = []
@@ -60,8 +77,7 @@ def _decode_subject(raw: str) -> str:
             pieces.append(value)
             continue
         try:
-            codecs.lookup(charset or "us-ascii")
-            pieces.append(value.decode(charset or "us-ascii", errors="replace"))
+            pieces.append(decoded(value, charset or "us-ascii"))
         except LookupError:
             pieces.append(value.decode("utf-8", errors="replace"))
     return _fix_raw_bytes("".join(pieces))
@@ -87,6 +103,18 @@ def _is_attachment(part: email.message.Message) -> bool:
         return False
 
 
+def _parts(message: email.message.Message) -> Iterator[email.message.Message]:
+    """The parts that hold content, depth first, without attachments and all that lies in them."""
+    waiting = [message]
+    while waiting:
+        part = waiting.pop()
+        if part.is_multipart():
+            if part is message or not _is_attachment(part):
+                waiting += reversed(part.get_payload())
+        elif not _is_attachment(part):
+            yield part
+
+
 def parse_message(content: bytes | None) -> Parts:
     """Split one mail file into its subject, first HTML body and first plain body, or an error."""
     if content is None or len(content) == 0:
@@ -96,12 +124,8 @@ def parse_message(content: bytes | None) -> Parts:
     raw_subject = next((v for k, v in msg.raw_items() if k.lower() == "subject"), None)
     subject = None if raw_subject is None else _decode_subject(str(raw_subject))
     html_part = plain_part = None
-    for part in msg.walk():
-        if part.is_multipart():
-            continue
+    for part in _parts(msg):
         ctype = part.get_content_type()
-        if ctype not in ("text/html", "text/plain") or _is_attachment(part):
-            continue
         if ctype == "text/html" and html_part is None:
             html_part = part
         elif ctype == "text/plain" and plain_part is None:
@@ -112,9 +136,7 @@ def parse_message(content: bytes | None) -> Parts:
     if html_part is not None:
         charset = html_part.get_content_charset() or "utf-8"
         try:
-            if not codecs.lookup(charset)._is_text_encoding:
-                raise LookupError(charset)
-            html = _payload_bytes(html_part).decode(charset, errors="replace")
+            html = decoded(_payload_bytes(html_part), charset)
         except LookupError:
             return Parts(None, None, None, UNKNOWN_CHARSET, f"unknown charset {charset!r} in the HTML part")
     if plain_part is not None:

@@ -19,12 +19,15 @@ BLOCK_TAGS = (
     "p div br li ul ol table tr td th h1 h2 h3 h4 h5 h6 blockquote pre hr form title".split()
 )
 
-_SCRIPT = r"(?is)<script\b[^>]*>.*?(?:</script\s*>|\z)"
-_STYLE = r"(?is)<style\b[^>]*>.*?(?:</style\s*>|\z)"
-_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
+# Comments, scripts and styles, whichever begins first: each may hold what looks like another.
+_UNSEEN = (
+    r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)|<style\b[^>]*>.*?(?:</style\s*>|\z)"
+)
+# The rest of a tag. A quoted attribute value may hold the sign that ends a tag.
+_TAG_END = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+>"""
 _HEAD = r"(?is)<head\b[^>]*>.*?</head\s*>"
-_BLOCK = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")\b[^>]*>"
-_OTHER_TAG = r"(?s)<[A-Za-z/!?][^>]*>"
+_BLOCK = r"(?i)</?(?:" + "|".join(BLOCK_TAGS) + r")\b" + _TAG_END
+_OTHER_TAG = r"(?s)<[A-Za-z/!?]" + _TAG_END
 
 
 def html_to_text(html: Column) -> Column:
@@ -38,9 +41,7 @@ def html_to_text(html: Column) -> Column:
     Java's HTML 4 decoder leaves alone. A missing ``</body>`` is harmless, and text inside a script
     (even ``"</p>"``) never shows. Null stays null.
     """
-    s = F.regexp_replace(html, _SCRIPT, "")
-    s = F.regexp_replace(s, _STYLE, "")
-    s = F.regexp_replace(s, _COMMENT, "")
+    s = F.regexp_replace(html, _UNSEEN, "")
     s = F.regexp_replace(s, _HEAD, "")
     s = F.regexp_replace(s, _BLOCK, " ")
     s = F.regexp_replace(s, _OTHER_TAG, "")

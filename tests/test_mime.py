@@ -64,3 +64,20 @@ def test_invalid_bytes_become_replacement_characters():
     p = parse_message(raw)
     assert p.subject == "café �"
     assert p.plain == "naïve �\n"
+
+
+def test_attached_message_gives_no_body():
+    inner = MIMEText("<p>inner</p>", "html")
+    attached = MIMEMultipart("mixed")
+    attached["Content-Disposition"] = "attachment"
+    attached.attach(inner)
+    outer = MIMEMultipart("mixed")
+    outer.attach(attached)
+    outer.attach(MIMEText("outer", "plain"))
+    p = parse_message(outer.as_bytes())
+    assert (p.html, p.plain.strip()) == (None, "outer")
+
+
+def test_lone_surrogates_become_replacement_characters():
+    p = parse_message(b"Content-Type: text/html; charset=utf-7\n\na+2AA-b")
+    assert p.html == "a\ufffdb"

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+import pytest
 from mailsift.functions import text as tx
 from mailsift.operators.messages import stemmed_text
 
@@ -76,3 +77,18 @@ def test_assemble_text_order(spark):
     )
     got = [r["t"] for r in df.select(tx.assemble_text(F.col("subject"), F.col("html"), F.col("plain")).alias("t")).collect()]
     assert got == ["null\nHi\na\nb\n", "S\nx\n", "\n"]
+
+
+@pytest.mark.parametrize(
+    "page,expected",
+    [
+        ("<p>a</p><!-- <script> off --><p>visible</p>", "a visible"),
+        ("<p>a</p><script>'<!--'</script><p>b</p>", "a b"),
+        ("a<style><!-- x --></style>b", "ab"),
+        ('<img alt="x > y">seen <a title=\'1>0\'>link</a>', "seen link"),
+        ("<a title=it's>that isn't hidden</a>", "that isn't hidden"),
+        ('<p class="open>one</p> two', "one two"),
+    ],
+)
+def test_html_that_hides_other_html(spark, page, expected):
+    assert _one(spark, tx.html_to_text, page) == expected
