@@ -152,17 +152,19 @@ def score_terms(docs_tf: DataFrame, docs: DataFrame, model: DataFrame) -> DataFr
 # Logistic regression
 
 
-def train_logistic(features: DataFrame, n_features: int, c: float = 1.0) -> DataFrame:
+def train_logistic(
+    features: DataFrame, n_features: int, c: float = 1.0, exact_hessian: bool = False, max_newton: int = 200
+) -> DataFrame:
     """``(feature_id, weight)`` minimising ½‖w‖² + C·Σ log(1 + exp(−s·w·x)) over labelled train rows.
 
     ``s`` is +1 for spam and −1 otherwise; there is no intercept; features 1..``n_features`` all
     get a row (0 for a feature no training row has). Solved by distributed truncated Newton
-    (:mod:`mailsift.operators.logistic`), which reaches the unique optimum to about 1e-10 in the
-    gradient.
+    (:mod:`mailsift.operators.logistic`), which reaches the unique optimum or raises an error.
+    ``exact_hessian`` is for keyword lists.
     """
     spark = features.sparkSession
     ship_package(spark)
-    w = fit_logistic_l2(train_rows(features), n_features, c)
+    w = fit_logistic_l2(train_rows(features), n_features, c, exact_hessian, max_newton=max_newton)
     schema = T.StructType([T.StructField("feature_id", T.IntegerType()), T.StructField("weight", T.DoubleType())])
     return spark.createDataFrame([(i + 1, float(x)) for i, x in enumerate(w.tolist())], schema)
 

@@ -46,9 +46,11 @@ def _memo_model(spark: SparkSession, key: tuple, build) -> DataFrame:
     return w
 
 
-def fit_lexicon_model(spark: SparkSession, feats: DataFrame, lex: DataFrame, c: float = 1.0) -> DataFrame:
-    """Logistic weights ``(feature_id, weight)`` of a feature matrix over ``lex``."""
-    return md.train_logistic(feats, corpus.lexicon_size(lex), c)
+def fit_lexicon_model(
+    spark: SparkSession, feats: DataFrame, lex: DataFrame, c: float = 1.0, exact_hessian: bool = True
+) -> DataFrame:
+    """Logistic weights ``(feature_id, weight)`` of a feature matrix over ``lex``, by default a keyword list."""
+    return md.train_logistic(feats, corpus.lexicon_size(lex), c, exact_hessian)
 
 
 def trained_weights(spark: SparkSession, tables_dir: str, lexicon: str = "manual", c: float = 1.0) -> DataFrame:
@@ -57,7 +59,11 @@ def trained_weights(spark: SparkSession, tables_dir: str, lexicon: str = "manual
         spark,
         (tables_dir.rstrip("/"), "logistic", lexicon, c),
         lambda: fit_lexicon_model(
-            spark, corpus.features(spark, tables_dir, lexicon), corpus.lexicon_of(spark, tables_dir, lexicon), c
+            spark,
+            corpus.features(spark, tables_dir, lexicon),
+            corpus.lexicon_of(spark, tables_dir, lexicon),
+            c,
+            exact_hessian=lexicon != "vocabulary",
         ),
     )
 
@@ -224,7 +230,7 @@ def toxic_top50_slice(spark: SparkSession, tables_dir: str, words: list[str] | N
     docs = freeze(toxic_documents(spark, tables_dir))
     lex = spark.createDataFrame([(i + 1, w, w) for i, w in enumerate(words)], "feature_id int, word string, term string")
     feats = fx.feature_matrix(docs, lex, fx.term_frequencies(docs, keep_terms=lex))
-    weights = md.train_logistic(feats, len(words))
+    weights = md.train_logistic(feats, len(words), exact_hessian=True)
     scored = md.score_documents(feats.where(F.col("split") == "test"), weights)
     top = ev.with_truth(ev.top_documents(scored, k), docs)
     return top.select("rank", "doc_id", "p_spam", F.col("y").cast("int"))

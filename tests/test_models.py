@@ -167,12 +167,17 @@ def test_train_logistic_with_broadcast_vectors(spark, monkeypatch):
         assert got[f] == pytest.approx(want[f - 1], rel=1e-4, abs=1e-6)
 
 
-def test_train_logistic_conjugate_gradient_path(spark, monkeypatch):
-    from mailsift.operators import logistic
-
-    monkeypatch.setattr(logistic, "DENSE_HESSIAN_MAX", 0)
+def test_train_logistic_with_exact_hessian(spark):
     feats, rows = _matrix(spark)
-    got = {r["feature_id"]: r["weight"] for r in md.train_logistic(feats, 4).collect()}
+    got = {r["feature_id"]: r["weight"] for r in md.train_logistic(feats, 4, exact_hessian=True).collect()}
     want = _newton(rows, 4)
     for f in range(1, 5):
         assert got[f] == pytest.approx(want[f - 1], rel=1e-4, abs=1e-6)
+
+
+@pytest.mark.parametrize("exact_hessian", [True, False])
+def test_training_that_does_not_converge_fails(spark, exact_hessian):
+    from mailsift.operators.logistic import NotConverged
+
+    with pytest.raises(NotConverged):
+        md.train_logistic(_matrix(spark)[0], 4, exact_hessian=exact_hessian, max_newton=1)
