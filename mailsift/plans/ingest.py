@@ -16,6 +16,7 @@ ingest resumable and keeps a half-written run invisible.
 
 from __future__ import annotations
 
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,20 +77,30 @@ def ingest_frame(
     )
 
 
-def _id_bounds(raw: DataFrame, labels: DataFrame) -> tuple[int, int, int, int]:
-    """Smallest and largest id over both inputs, and the number and total size of delivered files."""
-    r = raw.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1)), F.sum("length")).first()
-    lab = labels.agg(F.min("doc_id"), F.max("doc_id")).first()
-    lows = [v for v in (r[0], lab[0]) if v is not None]
-    highs = [v for v in (r[1], lab[1]) if v is not None]
-    return (min(lows) if lows else 0), (max(highs) if highs else 0), int(r[2]), int(r[3] or 0)
+def _input_state(raw: DataFrame, label_index: DataFrame) -> str:
+    """A digest of which files and label lines there are; any arrival changes it."""
+    files = raw.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id", "received_at", "length"))).first()
+    lines = label_index.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("line_no", "line"))).first()
+    return hashlib.sha256(repr((tuple(files), tuple(lines))).encode()).hexdigest()[:32]
 
 
-def _batch_filter(col: F.Column, b: int, n: int, lo: int, hi: int) -> F.Column:
-    width = (hi - lo) // n + 1
-    start = lo + b * width
-    cond = col >= start
-    return cond & (col < start + width) if b < n - 1 else cond
+def _batch_borders(spark: SparkSession, version: str, ids: DataFrame, n: int) -> list[int]:
+    """Ids at which batches 1 to ``n - 1`` begin, so that all hold about as many ids.
+
+    They are written once with the version, because a second estimate could differ from the first.
+    """
+    path = st.committed_attempts(spark, f"{version}/_borders").get("ids=all")
+    if path is None:
+        shares = F.array(*(F.lit(b / n) for b in range(1, n))) if n > 1 else F.array(F.lit(0.5))
+        borders = ids.agg(F.percentile_approx("doc_id", shares).alias("border")).select(F.explode("border").alias("border"))
+        path = st.write_attempt(borders, f"{version}/_borders", "ids=all")
+    return sorted(r["border"] for r in spark.read.parquet(path).collect())[: n - 1]
+
+
+def _batch_filter(col: F.Column, b: int, borders: list[int]) -> F.Column:
+    """Ids from the batch's border up to the next; the first and last batch are open to their sides."""
+    low = col >= borders[b - 1] if b and borders else F.lit(True)
+    return low & (col < borders[b]) if b < len(borders) else low
 
 
 def labels_by_id(spark: SparkSession, version: str, label_index: DataFrame) -> DataFrame:
@@ -124,31 +135,39 @@ def ingest_to_store(
     batch writes its documents, partitioned by split, then its error log rows; committed batches
     of an unfinished version are skipped on restart. ``only_batches`` runs a subset now and leaves
     the version open for a later call to finish. Returns the version path.
+
+    A stopped run is only resumed over the input it began with. If mail or label lines have arrived
+    since, the ingest starts over in a new version, so no id falls between the batches' borders.
     """
     version = st.open_version(spark, store_root, resume=True)
+    state = _input_state(raw, label_index)
+    started = [c for c in st._children(spark, version) if c.startswith("_BATCHES_")]
+    if started and not started[0].endswith(state):
+        version = st.open_version(spark, store_root, resume=False)
+        started = []
     labels = labels_by_id(spark, version, label_index)
-    lo, hi, n_files, n_bytes = _id_bounds(raw, labels)
-    n = n_batches or max(1, -(-n_files // BATCH_MESSAGES))
+    n_files, n_bytes = raw.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    if started:
+        n = int(started[0].split("_")[2])
+    else:
+        n = n_batches or max(1, -(-n_files // BATCH_MESSAGES))
+        st.touch(spark, f"{version}/_BATCHES_{n}_{state}")
     sc = spark.sparkContext
     partitions = max(sc.defaultParallelism, -(-n_bytes // (n * BATCH_PARTITION_BYTES)))
-    # A resumed version keeps the batch count it was started with.
-    marker = f"{version}/_BATCHES_{n}"
-    existing = [c for c in st._children(spark, version) if c.startswith("_BATCHES_")]
-    if existing:
-        n = int(existing[0].split("_")[-1])
-    else:
-        st.touch(spark, marker)
+
+    borders = _batch_borders(spark, version, raw.select("doc_id").union(labels.select("doc_id")), n)
 
     # Batches select files by the stored id when the input carries it, so the scan skips row groups.
     id_col = "file_id" if "file_id" in raw.columns else "doc_id"
 
     def make_batch(b: int) -> DataFrame:
-        r = raw.where(_batch_filter(F.col(id_col), b, n, lo, hi))
-        batch_labels = labels.where(_batch_filter(F.col("doc_id"), b, n, lo, hi))
+        r = raw.where(_batch_filter(F.col(id_col), b, borders))
+        batch_labels = labels.where(_batch_filter(F.col("doc_id"), b, borders))
         return ingest_frame(r, batch_labels, test_pct, seed, partitions=partitions)
 
     def write_errors(b: int, docs_path: str) -> None:
-        errors = spark.read.parquet(docs_path).where(F.col("reason").isNotNull())
+        # A batch without any row has no file to take a schema from.
+        errors = spark.read.schema("doc_id long, reason string, message string").parquet(docs_path).where(F.col("reason").isNotNull())
         st.write_attempt(errors.select("doc_id", "reason", "message"), f"{version}/errors", f"batch={b}")
 
     st.write_batches(

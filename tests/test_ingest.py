@@ -110,3 +110,50 @@ def test_vocabulary_estimate_is_within_two_percent(spark, small_dir):
     for scope, n in exact.items():
         assert abs(est[scope] - n) <= 0.02 * n
     assert exact["all"] == corpus.vocabulary(spark, small_dir).count()
+
+
+def _messages(spark, copies):
+    """Deliveries (id, second, content), made up for the test."""
+    from datetime import datetime, timedelta
+
+    start = datetime(2024, 1, 1)
+    rows = [(i, start + timedelta(seconds=s), len(c), bytearray(c.encode())) for i, s, c in copies]
+    return spark.createDataFrame(rows, "doc_id long, received_at timestamp, length long, content binary")
+
+
+def _lines(spark, *lines):
+    return spark.createDataFrame(list(enumerate(lines, 1)), "line_no long, line string")
+
+
+def test_stopped_ingest_resumes_over_grown_input(spark, scratch):
+    mail_at_first = [(i, 0, f"Subject: s{i}\n\nbody") for i in range(0, 60, 3)]
+    later = [(i, 9, f"Subject: s{i}\n\nbody") for i in [1, 2, 500, -7]]
+    root = f"{scratch}/grown"
+    ingest_to_store(spark, _messages(spark, mail_at_first), _lines(spark, "spam ../data/inmail.3"), root, n_batches=4, only_batches=[0, 1])
+    ingest_to_store(spark, _messages(spark, mail_at_first + later), _lines(spark, "ham ../data/inmail.3", "spam ../data/inmail.900"), root, n_batches=4)
+    rows = {r["doc_id"]: r["label"] for r in st.read_store(spark, root).collect()}
+    assert sorted(rows) == sorted({i for i, _, _ in mail_at_first + later} | {900})
+    assert st.read_store(spark, root).count() == len(rows)
+    assert rows[3] == "ham" and rows[900] == "spam"
+
+
+def test_current_copy_is_the_latest_then_the_greatest(spark):
+    from mailsift.operators.messages import current_copies
+
+    copies = [(1, 5, "new"), (1, 2, "zzz old"), (1, 5, "new"), (2, 1, "a"), (2, 1, "b"), (3, 0, "")]
+    found = {r["doc_id"]: bytes(r["content"]) for r in current_copies(_messages(spark, copies)).collect()}
+    assert found == {1: b"new", 2: b"b", 3: b""}
+
+
+def test_odd_charsets_never_stop_an_ingest(spark, scratch):
+    html = "Subject: {s}\nContent-Type: text/html; charset={c}\n\n<p>win</p>"
+    odd = ["undefined", "idna", "x\0y", "utf-7", "nope", "utf-8"]
+    mail_files = [(i, 0, html.format(s="hi", c=c)) for i, c in enumerate(odd)]
+    mail_files += [(10 + i, 0, f"Subject: =?{c}?q?a=2Bb?=\n\nwin") for i, c in enumerate(["undefined", "utf-7", "idna"])]
+    root = f"{scratch}/charsets"
+    ingest_to_store(spark, _messages(spark, mail_files), _lines(spark), root)
+    rows = {r["doc_id"]: r["text"] for r in st.read_store(spark, root).collect()}
+    reasons = {r["doc_id"]: r["reason"] for r in st.read_store(spark, root, "errors").collect()}
+    assert len(rows) == len(mail_files)
+    assert reasons == {i: "unknown_charset" for i in (0, 1, 2, 4)}
+    assert rows[5] == "hi win $"
