@@ -19,8 +19,20 @@ from mailsift.llm.rows import documents, labels, written
 from mailsift.llm.text_statistics import text_statistics
 
 # What rules may test, as ratios, so that thresholds suit texts of any length.
-_per_word = {"symbols": "n_symbols", "capitals": "n_capitals", "digits": "n_digits", "stops": "n_stops", "repeats": "n_repeat_words", "length": "word_chars"}
-FEATURES: dict[str, Column] = {name: F.col(c) / F.greatest(F.lit(1), F.col("n_words")) for name, c in _per_word.items()}
+FEATURES = {
+    "symbols": "n_symbols",
+    "capitals": "n_capitals",
+    "digits": "n_digits",
+    "stops": "n_stops",
+    "repeats": "n_repeat_words",
+    "length": "word_chars",
+}
+
+
+def feature(name: str) -> Column:
+    """The statistic per word of the text."""
+    return F.col(FEATURES[name]) / F.greatest(F.lit(1), F.col("n_words"))
+
 
 BINS = 16  # thresholds that a statistic can have, at equal shares of the labelled rows
 LEAST_PRECISION = 0.9  # share of bad rows among those that a rule rejects
@@ -36,7 +48,7 @@ class Test:
     threshold: float
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = feature(self.feature)
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -110,7 +122,7 @@ def learn(grown_on: Cells, pruned_on: Cells) -> list[Cuts]:
 
 def fit(statistics: DataFrame) -> list[list[Test]]:
     """Learn rules from ``statistics`` with a column ``label``: 1 for good, 0 for bad; null rows are left out."""
-    rows = statistics.where("label is not null").select("doc_id", "label", *(c.alias(n) for n, c in FEATURES.items()))
+    rows = statistics.where("label is not null").select("doc_id", "label", *(feature(n).alias(n) for n in FEATURES))
     shares = [(i + 0.5) / BINS for i in range(BINS)]
     # Quantiles of the bad rows too: what tells them apart may be rare among all rows.
     cuts = rows.agg(*(F.percentile_approx(F.when(F.col("label") == bad, F.col(n)), shares, 1000).alias(f"{n}{bad}") for n in FEATURES for bad in (0, 1))).first()

@@ -6,7 +6,7 @@ import re
 from itertools import product
 
 # Alternatives of one pattern that are followed separately; beyond that it has no query.
-MOST_ALTERNATIVES = 64
+MOST_ALTERNATIVES = 256
 
 # A gap stands for text that isn't known; it can't occur in a pattern's own text.
 _GAP = "\0"
@@ -19,6 +19,8 @@ def _texts(nodes) -> list[str]:
         name = str(kind)
         if name == "LITERAL":
             options = [chr(value)]
+        elif name == "IN" and len(value) <= 8 and all(str(k) == "LITERAL" for k, _ in value):
+            options = [chr(code) for _, code in value]
         elif name == "SUBPATTERN":
             options = _texts(value[-1])
         elif name == "BRANCH":
