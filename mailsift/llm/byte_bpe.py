@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.rows import documents, map_batches, tokenizer_file
-from mailsift.llm.vocab import byte_bpe_encoding
+from mailsift.llm.vocab import IdEncoder, byte_bpe_encoding
 
 # Texts are encoded in stretches of about this many characters.
 STRETCH = 20_000
@@ -39,19 +39,22 @@ class _Encode:
         self.ranks = ranks
 
     def start(self) -> None:
-        self.encoding = byte_bpe_encoding(self.ranks)
+        self.encoder = IdEncoder(self.ranks)
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
-        ids, ends = [np.empty(0, "uint32")], [0]
-        for text in batch["text"]:
-            parts = [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in stretches(text.as_py() or "")]
-            ids += parts
-            ends.append(ends[-1] + sum(map(len, parts)))
-        lists = pa.ListArray.from_arrays(np.array(ends, "int32"), np.concatenate(ids).astype("int32"))
-        return {"doc_id": batch["doc_id"], "ids": lists}
+        ids = [b"".join(map(self.encoder.ids, stretches(text.as_py() or ""))) for text in batch["text"]]
+        ends = np.cumsum([0, *map(len, ids)]) // self.encoder.width
+        values = np.frombuffer(b"".join(ids), f"<u{self.encoder.width}").astype("int32")
+        return {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(ends.astype("int32"), values)}
+
 
+class _Decode:
+    def __init__(self, ranks: str):
+        self.ranks = ranks
+
+    def start(self) -> None:
+        self.encoding = byte_bpe_encoding(self.ranks)
 
-class _Decode(_Encode):
     def __call__(self, batch: pa.RecordBatch) -> dict:
         return {
             "doc_id": batch["doc_id"],
