@@ -94,7 +94,7 @@ class _LooseClusters:
 
     def __call__(self, group: dict) -> list[tuple]:
         ids = group["doc_id"]
-        vectors = [np.frombuffer(c, np.uint16) for c in group["counts"]]
+        vectors = [np.frombuffer(c, np.uint8) for c in group["counts"]]
         roots = Roots(len(ids))
         for i, partners in candidate_partners(vectors, np.array(group["n_shingles"]), self.share):
             for j in partners:
