@@ -34,6 +34,16 @@ def with_truth(df: DataFrame, docs: DataFrame) -> DataFrame:
     return df.join(docs.select("doc_id", "label"), "doc_id", "left").withColumn("y", spam_class(F.col("label")))
 
 
+def top_with_truth(top: DataFrame, docs: DataFrame) -> DataFrame:
+    """:func:`with_truth` for a top list of documents that are all in ``docs``.
+
+    The list has few rows, so it goes to the stored labels and not the other way round.
+    """
+    return docs.select("doc_id", "label").join(F.broadcast(top), "doc_id").select(
+        *top.columns, "label", spam_class(F.col("label")).alias("y")
+    )
+
+
 def precision_at_k(top: DataFrame, k: int = 50) -> DataFrame:
     """``(k, n, hits, precision)`` of a top list carrying ``y``; the divisor is always ``k``."""
     return top.agg(

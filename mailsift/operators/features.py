@@ -15,6 +15,7 @@ from mailsift.functions.numbering import number_rows
 from mailsift.functions.text import spam_class
 from mailsift.session import broadcast_if_small
 
+
 def term_frequencies(
     docs: DataFrame, stop_terms: DataFrame | None = None, keep_terms: DataFrame | None = None
 ) -> DataFrame:
@@ -58,9 +59,10 @@ def feature_matrix(docs: DataFrame, lex: DataFrame, tf: DataFrame | None = None)
     """One sparse row per document: ``(doc_id, y, split, entries)``, empty documents included.
 
     ``entries`` is ``array<struct<feature_id, tf>>`` in strictly ascending feature id; ``y`` is 1
-    for the label ``spam``, 0 for another label and null when the document is unlabelled.
+    for the label ``spam``, 0 for another label and null when the document is unlabelled. Without
+    ``tf``, only the terms of ``lex`` are counted, which suits a keyword list.
     """
-    tf = tf if tf is not None else term_frequencies(docs)
+    tf = tf if tf is not None else term_frequencies(docs, keep_terms=lex)
     matched = match_lexicon(tf, lex)
     rows = matched.groupBy("doc_id").agg(
         F.array_sort(F.collect_list(F.struct("feature_id", "tf"))).alias("entries")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from mailsift.functions.numbering import number_rows
+from mailsift.operators.features import term_frequencies
 from mailsift.operators.logistic import fit_logistic_l2, train_rows
 from mailsift.session import broadcast_if_small, ship_package
 
@@ -134,6 +135,11 @@ def score_documents(features: DataFrame, weights: DataFrame) -> DataFrame:
     return probabilities(margins(features, weights)).select("doc_id", "margin", "p_ham", "p_spam", "prediction")
 
 
+def score_text(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """Score stored documents by a keyword model ``(feature_id, term, weight)``; only its terms are counted."""
+    return score_terms(term_frequencies(docs, keep_terms=model), docs, model)
+
+
 def score_terms(docs_tf: DataFrame, docs: DataFrame, model: DataFrame) -> DataFrame:
     """Score documents from long-form term counts and a model ``(feature_id, term, weight)``.
 

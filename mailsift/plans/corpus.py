@@ -91,15 +91,16 @@ def lexicon_of(spark: SparkSession, tables_dir: str, lexicon: str = "manual") ->
 
 
 def features(spark: SparkSession, tables_dir: str, lexicon: str = "manual") -> DataFrame:
-    """Sparse feature rows ``(doc_id, y, split, entries)`` of every stored document over a lexicon."""
-    return _memo(
-        spark,
-        tables_dir,
-        f"features:{lexicon}",
-        lambda: fx.feature_matrix(
-            documents(spark, tables_dir), lexicon_of(spark, tables_dir, lexicon), term_frequencies(spark, tables_dir)
-        ),
-    )
+    """Sparse feature rows ``(doc_id, y, split, entries)`` of every stored document over a lexicon.
+
+    For a keyword list, only its terms are counted; for the vocabulary, all are.
+    """
+
+    def build() -> DataFrame:
+        counts = term_frequencies(spark, tables_dir) if lexicon == "vocabulary" else None
+        return fx.feature_matrix(documents(spark, tables_dir), lexicon_of(spark, tables_dir, lexicon), counts)
+
+    return _memo(spark, tables_dir, f"features:{lexicon}", build)
 
 
 def lexicon_size(lex: DataFrame) -> int:

@@ -86,10 +86,10 @@ def model_table(weights: DataFrame, lex: DataFrame) -> DataFrame:
     )
 
 
-def save_model(spark: SparkSession, tables_dir: str, lexicon: str = "manual") -> DataFrame:
-    """The trained keyword model with words and terms, written as a table that later jobs read."""
+def save_model(spark: SparkSession, tables_dir: str, lexicon: str = "manual", output: str | None = None) -> DataFrame:
+    """The trained keyword model with words and terms, written to ``output`` for :mod:`mailsift.plans.files`."""
     table = model_table(trained_weights(spark, tables_dir, lexicon), corpus.lexicon_of(spark, tables_dir, lexicon))
-    path = new_work_dir(spark, "model")
+    path = output or new_work_dir(spark, "model")
     table.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -109,7 +109,7 @@ def naive_bayes_multinomial(spark: SparkSession, tables_dir: str, list_name: str
 def quality(scored: DataFrame, docs: DataFrame, k: int = 50) -> DataFrame:
     """``(metric, value)`` rows: confusion counts, accuracy, precision and precision at ``k``."""
     with_y = ev.with_truth(scored, docs)
-    top = ev.with_truth(ev.top_documents(scored, k), docs)
+    top = ev.top_with_truth(ev.top_documents(scored, k), docs)
     return ev.metric_rows(ev.test_metrics(with_y), ev.precision_at_k(top, k))
 
 
@@ -165,7 +165,7 @@ def refine_and_retrain(spark: SparkSession, tables_dir: str, seed_list: str = "s
 
     lex = _memo_model(spark, (tables_dir.rstrip("/"), "refined_lexicon", seed_list, n), build)
     docs = corpus.documents(spark, tables_dir)
-    feats = fx.feature_matrix(docs, lex, corpus.term_frequencies(spark, tables_dir))
+    feats = freeze(fx.feature_matrix(docs, lex))
     weights = _memo_model(
         spark, (tables_dir.rstrip("/"), "refined_weights", seed_list, n), lambda: fit_lexicon_model(spark, feats, lex)
     )
@@ -202,7 +202,7 @@ def naive_bayes_reported_accuracy(spark: SparkSession, tables_dir: str, list_nam
 
     attrs = arff_attributes(spark, tables_dir, list_name)
     docs = corpus.documents(spark, tables_dir)
-    feats = fx.feature_matrix(docs, attrs, corpus.term_frequencies(spark, tables_dir))
+    feats = freeze(fx.feature_matrix(docs, attrs))
     scored = md.naive_bayes(feats, corpus.lexicon_size(attrs), "gaussian")
     return quality(scored, docs)
 
@@ -229,8 +229,8 @@ def toxic_top50_slice(spark: SparkSession, tables_dir: str, words: list[str] | N
     # Used for counting, training, scoring and truth: cleaned once and materialised.
     docs = freeze(toxic_documents(spark, tables_dir))
     lex = spark.createDataFrame([(i + 1, w, w) for i, w in enumerate(words)], "feature_id int, word string, term string")
-    feats = fx.feature_matrix(docs, lex, fx.term_frequencies(docs, keep_terms=lex))
+    feats = fx.feature_matrix(docs, lex)
     weights = md.train_logistic(feats, len(words), exact_hessian=True)
     scored = md.score_documents(feats.where(F.col("split") == "test"), weights)
-    top = ev.with_truth(ev.top_documents(scored, k), docs)
+    top = ev.top_with_truth(ev.top_documents(scored, k), docs)
     return top.select("rank", "doc_id", "p_spam", F.col("y").cast("int"))

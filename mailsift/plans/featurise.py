@@ -1,8 +1,8 @@
 """Jobs from stored documents to term counts, vocabularies, feature rows, catalogs and exported files.
 
 Each job is a function of ``(spark, tables_dir)``. Exported files (catalogs, LIBSVM, ARFF, the term
-list) are written as ordered text folders under a fresh folder in the shared checkpoint directory;
-the job returns the rows it wrote.
+list) are written as ordered text folders to ``output``, or without it to a fresh folder in the shared
+checkpoint directory; the job returns the rows it wrote.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ def stop_word_term_frequencies(spark: SparkSession, tables_dir: str, list_name:
 
 def match_lexicon(spark: SparkSession, tables_dir: str, list_name: str = "manual") -> DataFrame:
     """Counts of keyword-list terms in each document, one row per matching list line."""
-    return fx.match_lexicon(corpus.term_frequencies(spark, tables_dir), corpus.keyword_lexicon(spark, tables_dir, list_name))
+    lex = corpus.keyword_lexicon(spark, tables_dir, list_name)
+    return fx.match_lexicon(fx.term_frequencies(corpus.documents(spark, tables_dir), keep_terms=lex), lex)
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str, lexicon: str = "manual") -> DataFrame:
@@ -40,21 +41,20 @@ def feature_matrix(spark: SparkSession, tables_dir: str, lexicon: str = "manual"
     return corpus.features(spark, tables_dir, lexicon)
 
 
-def build_unigram_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_unigram_vocabulary(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Every distinct stored term with a dense feature id, also written as an ordered term list."""
     vocab = corpus.vocabulary(spark, tables_dir)
-    write_lines(vocab.withColumnRenamed("term", "line"), new_work_dir(spark, "vocabulary"), ["feature_id"])
+    write_lines(vocab.withColumnRenamed("term", "line"), output or new_work_dir(spark, "vocabulary"), ["feature_id"])
     return vocab
 
 
-def write_split_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and test catalogs and the truth table, written as space-separated text.
+def write_split_catalogs(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Train and test catalogs and the truth table, written as space-separated text (see :func:`save_catalogs`).
 
-    Returns the catalog rows ``(split, row_no, doc_id, y)``; the files sit under the returned
-    rows' output folder (see :func:`save_catalogs`).
+    Returns the catalog rows ``(split, row_no, doc_id, y)``.
     """
     catalog = corpus.catalogs(spark, tables_dir)
-    save_catalogs(catalog, new_work_dir(spark, "catalogs"))
+    save_catalogs(catalog, output or new_work_dir(spark, "catalogs"))
     return catalog
 
 
@@ -85,20 +85,22 @@ def route_by_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.route_by_catalog(corpus.documents(spark, tables_dir), train)
 
 
-def _export_libsvm(spark: SparkSession, tables_dir: str, lexicon: str, name: str) -> DataFrame:
+def _export_libsvm(spark: SparkSession, tables_dir: str, lexicon: str, output: str | None) -> DataFrame:
     rows = ex.libsvm_lines(corpus.features(spark, tables_dir, lexicon), corpus.catalogs(spark, tables_dir))
-    write_lines(rows, new_work_dir(spark, name), ["row_no"], partition_by=["split"])
+    write_lines(rows, output or new_work_dir(spark, "libsvm"), ["row_no"], partition_by=["split"])
     return rows
 
 
-def export_wordlist_libsvm(spark: SparkSession, tables_dir: str, list_name: str = "manual") -> DataFrame:
+def export_wordlist_libsvm(
+    spark: SparkSession, tables_dir: str, list_name: str = "manual", output: str | None = None
+) -> DataFrame:
     """Train and test LIBSVM files of keyword counts, lines in catalog order."""
-    return _export_libsvm(spark, tables_dir, list_name, "libsvm_wordlist")
+    return _export_libsvm(spark, tables_dir, list_name, output)
 
 
-def export_unigram_libsvm(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_unigram_libsvm(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Train and test LIBSVM files over the whole vocabulary, lines in catalog order."""
-    return _export_libsvm(spark, tables_dir, "vocabulary", "libsvm_unigram")
+    return _export_libsvm(spark, tables_dir, "vocabulary", output)
 
 
 def arff_attributes(spark: SparkSession, tables_dir: str, list_name: str = "manual") -> DataFrame:
@@ -107,16 +109,18 @@ def arff_attributes(spark: SparkSession, tables_dir: str, list_name: str = "manu
     return lx.stem_word_list(cleaned)
 
 
-def export_wordlist_arff(spark: SparkSession, tables_dir: str, list_name: str = "manual") -> DataFrame:
+def export_wordlist_arff(
+    spark: SparkSession, tables_dir: str, list_name: str = "manual", output: str | None = None
+) -> DataFrame:
     """One sparse ARFF file of cleaned keyword counts and classes for all labelled documents."""
     attrs = arff_attributes(spark, tables_dir, list_name)
     n_attrs = attrs.count()
     docs = corpus.documents(spark, tables_dir)
-    feats = fx.feature_matrix(docs, attrs, corpus.term_frequencies(spark, tables_dir))
+    feats = fx.feature_matrix(docs, attrs)
     labelled = docs.where(F.col("label").isNotNull()).select("doc_id", "label").join(feats.select("doc_id", "entries"), "doc_id")
     ordered = number_rows(labelled, ["doc_id"], name="ordinal")
     lines = ex.arff_header(attrs.select("feature_id", "word")).unionByName(ex.arff_data(ordered, n_attrs))
-    write_lines(lines, new_work_dir(spark, "arff"), ["section", "ordinal"])
+    write_lines(lines, output or new_work_dir(spark, "arff"), ["section", "ordinal"])
     return lines
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import evaluate as ev
 from mailsift.operators import exchange as ex
+from mailsift.operators import features as fx
 from mailsift.operators import models as md
 from mailsift.plans import corpus
 from mailsift.session import new_work_dir
@@ -69,8 +70,10 @@ def mine_strongest_terms(spark: SparkSession, tables_dir: str, model_name: str =
 def score_saved_model(spark: SparkSession, tables_dir: str, model_name: str = "wordlist", split: str = "test") -> DataFrame:
     """Scores of the stored documents of one split under a saved model file."""
     docs = corpus.documents(spark, tables_dir).where(F.col("split") == split)
-    tf = corpus.term_frequencies(spark, tables_dir).join(docs.select("doc_id"), "doc_id", "left_semi")
-    return md.score_terms(tf, docs, model_weights(spark, tables_dir, model_name))
+    model = model_weights(spark, tables_dir, model_name)
+    if MODEL_FEATURES.get(model_name, ("terms",))[0] == "list":
+        return md.score_text(docs, model)
+    return md.score_terms(fx.term_frequencies(docs), docs, model)
 
 
 def _labelled_scores(spark: SparkSession, tables_dir: str, model_name: str) -> DataFrame:
@@ -83,7 +86,7 @@ def top_documents(spark: SparkSession, tables_dir: str, model_name: str = "wordl
 
 
 def _top_with_truth(spark: SparkSession, tables_dir: str, model_name: str, k: int) -> DataFrame:
-    return ev.with_truth(top_documents(spark, tables_dir, model_name, k), corpus.documents(spark, tables_dir))
+    return ev.top_with_truth(top_documents(spark, tables_dir, model_name, k), corpus.documents(spark, tables_dir))
 
 
 def precision_at_k(spark: SparkSession, tables_dir: str, model_name: str = "wordlist", k: int = 50) -> DataFrame:
@@ -101,11 +104,13 @@ def test_metrics(spark: SparkSession, tables_dir: str, model_name: str = "wordli
     return ev.test_metrics(_labelled_scores(spark, tables_dir, model_name))
 
 
-def write_top_report(spark: SparkSession, tables_dir: str, model_name: str = "wordlist", k: int = 50) -> DataFrame:
-    """The top-k report: ranked ids, then the precision line, written as one ordered text file."""
+def write_top_report(
+    spark: SparkSession, tables_dir: str, model_name: str = "wordlist", k: int = 50, output: str | None = None
+) -> DataFrame:
+    """The top-k report: ranked ids, then the precision line, written as ordered text to ``output``."""
     top = _top_with_truth(spark, tables_dir, model_name, k)
     lines = ev.report_lines(top, ev.precision_at_k(top, k))
-    write_lines(lines, new_work_dir(spark, "top_report"), ["line_no"])
+    write_lines(lines, output or new_work_dir(spark, "top_report"), ["line_no"])
     return lines
 
 
@@ -146,10 +151,12 @@ def prediction_file_lines(spark: SparkSession, tables_dir: str, model_name: str
     return ex.prediction_lines(score_saved_model(spark, tables_dir, model_name), test_catalog)
 
 
-def write_predictions(spark: SparkSession, tables_dir: str, model_name: str = "wordlist") -> DataFrame:
-    """Test predictions in the outside trainer's text format, written in test catalog order."""
+def write_predictions(
+    spark: SparkSession, tables_dir: str, model_name: str = "wordlist", output: str | None = None
+) -> DataFrame:
+    """Test predictions in the outside trainer's text format, written to ``output`` in test catalog order."""
     lines = prediction_file_lines(spark, tables_dir, model_name)
-    write_lines(lines, new_work_dir(spark, "predictions"), ["row_no"])
+    write_lines(lines, output or new_work_dir(spark, "predictions"), ["row_no"])
     return lines
 
 

@@ -40,6 +40,22 @@ def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return message_files(read_table(spark, tables_dir, "mail_raw")).drop("file_id")
 
 
+def mail_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files ``inmail.<id>`` anywhere under ``folder``, with the columns of the ``mail_raw`` table.
+
+    A file counts as received when it was last changed; its recipient isn't known.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "inmail.*").load(folder)
+    return files.select(
+        message_ids(F.col("path")).alias("doc_id"),
+        "path",
+        F.col("modificationTime").alias("received_at"),
+        F.lit(None).cast("string").alias("recipient"),
+        "length",
+        "content",
+    ).where(F.col("doc_id").isNotNull())
+
+
 def message_ids(path: Column) -> Column:
     """Message id from a file path: the digits after the last ``inmail.``."""
     return F.regexp_extract(path, r"inmail\.([0-9]+)$", 1).try_cast("long")
