@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from mailsift.llm.rows import documents, map_batches
 
 KINDS = ("email", "ip", "card", "phone")
+# An address is found from its host backwards and a number only from its first digit, so that a very
+# long word without a match is read once, not once from each of its characters.
+MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+MAIL_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -52,24 +55,37 @@ def passes_luhn(number: str) -> bool:
 def holds(kind: str, match: str) -> bool:
     """What a pattern can't say about its match."""
     if kind == "ip":
-        return all(int(part) <= 255 for part in match.split("."))
+        return all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match.split("."))
     n = digits(match)
     if kind == "card":
         return 13 <= len(n) <= 19 and passes_luhn(n)
-    return kind == "email" or 9 <= len(n) <= 15
+    return 9 <= len(n) <= 15
+
+
+def mail_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Places of mail addresses, leftmost first: a name of one character or more, and a host with a dot."""
+    done = 0
+    for host in MAIL_HOST.finditer(text):
+        start = host.start()
+        while start > done and text[start - 1] in MAIL_NAME:
+            start -= 1
+        if start < host.start():
+            done = host.end()
+            yield start, done
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Matches of the fixed patterns, by kind and then place."""
     has_digit = _DIGIT.search(text)
-    due = {"email": "@" in text, "ip": has_digit, "card": has_digit, "phone": "+" in text}
-    return [
-        (k, m.start(), m.end())
-        for k, kind in enumerate(KINDS)
+    due = {"ip": has_digit, "card": has_digit, "phone": "+" in text}
+    numbers = [
+        (KINDS.index(kind), m.start(), m.end())
+        for kind, pattern in PATTERNS.items()
         if due[kind]
-        for m in PATTERNS[kind].finditer(text)
+        for m in pattern.finditer(text)
         if holds(kind, m.group())
     ]
+    return [(0, start, end) for start, end in mail_addresses(text)] + numbers
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -111,6 +112,18 @@ def test_personal_data(spark, texts):
     assert [kind for kind, _, _ in field.best(personal_data.Lattice.of(national, 0, len(national)))] == [3]
 
 
+def test_fixed_patterns_on_chains_and_very_long_words():
+    """The places that one plain pattern for a whole address or number gives, without its running time."""
+    mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    number = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(0)
+    for text in ("a@b.c%d@e.f", "@@x.y z@x.y@x.y", "a@b@c.d", *("".join(rng.choices("a.@% 1-é", k=40)) for _ in range(3000))):
+        assert list(personal_data.mail_addresses(text)) == [m.span() for m in mail.finditer(text)], text
+    for text in ("1.2.3.4.5.6.7.8", "01.002.3.4", *("".join(rng.choices("12..a", k=30)) for _ in range(3000))):
+        assert [m.span() for m in personal_data.PATTERNS["ip"].finditer(text)] == [m.span() for m in number.finditer(text)], text
+    assert personal_data.pattern_spans("a" * 1_000_000 + " @ " + "7" * 1_000_000 + ".1.1.1 x@y.z") == [(0, 2_000_010, 2_000_015)]
+
+
 def test_field_learns_what_patterns_find(texts):
     """Spans that the patterns find in texts that training hasn't read."""
     rows = [r["text"] for r in texts.where("text rlike '[0-9@]'").collect()]
