@@ -16,18 +16,14 @@ FANOUT = 16
 
 
 def n_groups(size: int) -> int:
-    """Groups for a set of ``size`` elements: a power of two, a quarter to a half as many as elements.
-
-    With two to four elements in a group, unrelated sets seem to share some 60 to 70 % of them, which
-    is still well below what similar sets do.
-    """
-    return max(16, 1 << max(0, size.bit_length() - 2))
+    """Groups for a set of ``size`` elements: a power of two, half to all as many as elements."""
+    return max(16, 1 << max(0, size.bit_length() - 1))
 
 
 def count_vector(elements: np.ndarray) -> np.ndarray:
     """Counts of hashed ``elements`` by group; a group is given by the highest bits of a hash.
 
-    A group holds four elements on average at most, so a byte is enough for its count.
+    A group holds two elements on average at most, so a byte is enough for its count.
     """
     groups = n_groups(len(elements))
     shift = np.uint64(65 - groups.bit_length())
