@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,13 @@ PATTERNS = {
 }
 _DIGIT = re.compile("[0-9]")
 _CUE = re.compile("[0-9]+|@")
+_WORD_END = re.compile(r"\s|\Z")
 
 TOKEN = re.compile(r"[^\W_]+|\s+|[^\w\s]|_")
 LONGEST_SPAN = 24  # tokens
-AROUND = 24  # characters of context on either side of a digit or at sign
-LONGEST_STRETCH = 1000  # characters that are decided on jointly
+LONGEST_ADDRESS = 64 + 1 + 255  # characters: the most that a mail address can have, and numbers are shorter
+AROUND = 24  # characters of context on either side of a digit or at sign, besides the rest of the word there
+WINDOW = 500  # tokens whose candidate spans are in memory at a time
 TRAINING_TEXTS = 1500  # most texts that training reads
 EPOCHS = 6
 
@@ -89,21 +92,20 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Parts of the text around digits and at signs; no span can lie elsewhere.
-
-    A part longer than ``LONGEST_STRETCH`` is cut, so the field's memory stays bounded.
-    """
-    start = end = None
+    """Parts of the text around digits and at signs, in whole words. The field looks for spans in these."""
+    start = end = 0
     for cue in _CUE.finditer(text):
-        first, last = max(0, cue.start() - AROUND), min(len(text), cue.end() + AROUND)
-        if end is not None and first <= end and last - start <= LONGEST_STRETCH:
-            end = last
+        if cue.end() + AROUND <= end:
             continue
-        if end is not None:
-            yield start, end
-            first = max(first, end)
-        start, end = first, min(last, first + LONGEST_STRETCH)
-    if end is not None:
+        first = max(end, cue.start() - AROUND)
+        while first > end and not text[first - 1].isspace():
+            first -= 1
+        if first > end:
+            if end:
+                yield start, end
+            start = first
+        end = _WORD_END.search(text, min(len(text), cue.end() + AROUND)).start()
+    if end:
         yield start, end
 
 
@@ -132,14 +134,19 @@ def span_features(text: str, start: int, end: int) -> list[str]:
 class Lattice:
     """Candidate spans of a stretch, by first and last token, with their features."""
 
-    n_tokens: int
+    bounds: list[int]  # characters at which tokens start, and the end of the last one
     spans: list[tuple[int, int]]  # tokens [first, last)
     places: list[tuple[int, int]]  # characters [start, end)
     features: list[list[str]]
 
+    @property
+    def n_tokens(self) -> int:
+        return len(self.bounds) - 1
+
     @classmethod
-    def of(cls, text: str, start: int, end: int) -> Lattice:
-        tokens = [(m.start() + start, m.end() + start) for m in TOKEN.finditer(text[start:end])]
+    def of(cls, text: str, start: int, end: int, most: int | None = None) -> Lattice:
+        """Of the first ``most`` tokens between two places, or of all."""
+        tokens = [m.span() for m in islice(TOKEN.finditer(text, start, end), most)]
         cue = [bool(re.search("[0-9@]", text[a:b])) for a, b in tokens]
         spans = []
         for i, (a, _) in enumerate(tokens):
@@ -147,12 +154,14 @@ class Lattice:
                 continue
             for j in range(i, min(i + LONGEST_SPAN, len(tokens))):
                 last = tokens[j]
+                if last[1] - a > LONGEST_ADDRESS:
+                    break
                 if text[last[0] : last[1]].isspace() and last[1] - last[0] > 1 or "\n" in text[last[0] : last[1]]:
                     break
                 if text[last[1] - 1].isalnum() and any(cue[i : j + 1]):
                     spans.append((i, j + 1))
         places = [(tokens[i][0], tokens[j - 1][1]) for i, j in spans]
-        return cls(len(tokens), spans, places, [span_features(text, a, b) for a, b in places])
+        return cls([start, *(b for _, b in tokens)], spans, places, [span_features(text, a, b) for a, b in places])
 
 
 class SpanField:
@@ -168,6 +177,13 @@ class SpanField:
 
     def best(self, lattice: Lattice) -> list[Span]:
         """The best-scoring set of spans that don't overlap."""
+        return self.settled(lattice, 1)[0]
+
+    def settled(self, lattice: Lattice, open_ends: int) -> tuple[list[Span], int]:
+        """The best spans up to the last token bound that the best ways to each of the last ``open_ends`` bounds share.
+
+        Returns that bound too.
+        """
         scores = self.scores(lattice)
         ending: dict[int, list[int]] = {}
         for s, (_, last) in enumerate(lattice.spans):
@@ -179,14 +195,37 @@ class SpanField:
             value, s = max(options, key=lambda o: o[0])
             total.append(value)
             choice.append(s)
-        found, at = [], lattice.n_tokens
+
+        def before(at: int) -> int:
+            return at - 1 if choice[at] is None else lattice.spans[choice[at]][0]
+
+        ends = set(range(max(0, lattice.n_tokens + 1 - open_ends), lattice.n_tokens + 1))
+        while len(ends) > 1:
+            last = max(ends)
+            ends.remove(last)
+            ends.add(before(last))
+        shared = at = ends.pop()
+        found = []
         while at:
-            if choice[at] is None:
-                at -= 1
-            else:
+            if choice[at] is not None:
                 found.append((int(scores[choice[at]].argmax()), *lattice.places[choice[at]]))
-                at = lattice.spans[choice[at]][0]
-        return found[::-1]
+            at = before(at)
+        return found[::-1], shared
+
+    def find(self, text: str, start: int, end: int) -> Iterator[Span]:
+        """What ``best`` finds between two places, with only a window of the candidates in memory.
+
+        Every way through the text stops at one of the last ``LONGEST_SPAN`` bounds of a window. What the best
+        ways there have in common no later text can change, and the next window starts where that ends.
+        """
+        window = WINDOW
+        while start < end:
+            lattice = Lattice.of(text, start, end, window)
+            whole = lattice.bounds[-1] == end
+            found, shared = self.settled(lattice, 1 if whole else LONGEST_SPAN)
+            yield from found
+            start = lattice.bounds[shared]
+            window = WINDOW if shared else 2 * window
 
     def marginals(self, lattice: Lattice) -> np.ndarray:
         """Probability of each candidate span as each kind, by the forward and backward sums."""
@@ -285,7 +324,7 @@ class _Find:
             more = [
                 span
                 for start, end in stretches(text)
-                for span in self.field.best(Lattice.of(text, start, end))
+                for span in self.field.find(text, start, end)
                 if not any(span[1] < end and start < span[2] for _, start, end in known)
             ]
             fixed.append([dict(zip(("kind", "start", "end"), (KINDS[k], a, b))) for k, a, b in known])

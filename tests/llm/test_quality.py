@@ -111,6 +111,24 @@ def test_personal_data(spark, texts):
     national = "please call (212) 555-0187 today"
     assert [kind for kind, _, _ in field.best(personal_data.Lattice.of(national, 0, len(national)))] == [3]
 
+    # Made-up phone list and address: each number of a long list is found whole, and so is a long mail name.
+    entry, name = "(555) 555-0187, ", "maximiliana.featherstonehaugh.cholmondeley@intranet"
+    long = [(1, entry * 400), (2, f"write to {name} instead")]
+    learned = {r["doc_id"]: [tuple(s) for s in r["learned"]] for r in personal_data.find_personal_data(spark.createDataFrame(long, DOCS), field).collect()}
+    one = field.best(personal_data.Lattice.of(entry * 3, 0, 3 * len(entry)))[1]
+    assert learned[1][1:] == [("phone", one[1] + i * len(entry), one[2] + i * len(entry)) for i in range(399)]
+    assert learned[2] == [("email", 9, 9 + len(name))]
+
+
+def test_windows_of_a_long_text_decide_as_one(texts):
+    """Made-up numbers without a line break, many times longer than a window."""
+    field, draw = personal_data.train([r["text"][:300] for r in texts.where("text rlike '[0-9@]'").limit(200).collect()]), random.Random(3)
+    text = "".join(draw.choices(["555", "0187", "(212)", "-", " ", " ", ".", "+1", "a", "x@y", ", "], k=6000)).strip()
+    whole = field.best(personal_data.Lattice.of(text, 0, len(text)))
+    assert len(whole) > 100 and list(field.find(text, 0, len(text))) == whole
+    blob = "a7" * 500_000
+    assert list(personal_data.stretches(f"x {blob} y")) == [(0, len(blob) + 4)]
+
 
 def test_fixed_patterns_on_chains_and_very_long_words():
     """The places that one plain pattern for a whole address or number gives, without its running time."""
