@@ -10,7 +10,8 @@ Two texts link when the Jaccard similarity of their sets reaches a share. The jo
    be large enough drop out; the rest form loose clusters.
 4. Inside a cluster, the shingle sets of the pairs that the tree admits are compared. A pair
    already linked through others needs no comparison, so large groups of copies stay cheap, and
-   no list of pairs is ever written. Clusters too large for one task are compared in blocks.
+   no list of pairs is ever written. Clusters too large for one task are compared in blocks, of
+   which a task holds two at most.
 """
 
 from __future__ import annotations
@@ -103,7 +104,10 @@ class _LooseClusters:
 
 
 class _Compare:
-    """Links the documents of one block that are similar, leaving out what is known to be linked."""
+    """Links the documents of one task that are similar, leaving out what is known to be linked.
+
+    Where a task holds two blocks, only documents of different blocks are compared.
+    """
 
     def __init__(self, share: int):
         self.share = share
@@ -112,7 +116,8 @@ class _Compare:
         self.shingler = Shingler()
 
     def __call__(self, group: dict) -> list[tuple]:
-        ids = group["doc_id"]
+        ids, block = group["doc_id"], group["block"]
+        two = len(set(block)) > 1
         sets = [self.shingler.set_of((text or "").encode()) for text in group["text"]]
         sizes = np.array([len(one) for one in sets])
         roots, first = Roots(len(ids)), {}
@@ -121,7 +126,7 @@ class _Compare:
         links = []
         for i, partners in candidate_partners([count_vector(one) for one in sets], sizes, self.share):
             for j in partners:
-                if roots.of(i) == roots.of(j):
+                if two and block[i] == block[j] or roots.of(i) == roots.of(j):
                     continue
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * shared >= self.share * (sizes[i] + sizes[j] - shared):
@@ -144,10 +149,10 @@ def _similar(texts: DataFrame, members: DataFrame, share: int, block_shingles: i
 
     ``members`` has ``doc_id``, ``n_shingles`` and ``cluster``.
     """
-    unit = ["cluster", "block"]
+    unit = ["cluster", "task"]
 
     def compared(placed: DataFrame) -> DataFrame:
-        rows = texts.join(broadcast_if_small(placed), "doc_id").select(*unit, "doc_id", "known", "text")
+        rows = texts.join(broadcast_if_small(placed), "doc_id").select(*unit, "block", "doc_id", "known", "text")
         return map_groups(rows, unit, _Compare(share), "a long, b long")
 
     totals = members.groupBy("cluster").agg(F.sum("n_shingles").alias("_sum"), F.count(F.lit(1)).alias("_n"))
@@ -157,19 +162,31 @@ def _similar(texts: DataFrame, members: DataFrame, share: int, block_shingles: i
     own = F.array(F.pmod(draw, F.col("blocks")))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pivot = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("doc_id", F.lit("pivot")), F.col("_n")) < PIVOTS)
-    placed = members.select("cluster", "doc_id", F.col("doc_id").alias("known"), F.explode(F.when(pivot, every).otherwise(own)).alias("block"))
+    placed = members.select(
+        "cluster", "doc_id", F.col("doc_id").alias("known"), F.lit(0).alias("block"), F.explode(F.when(pivot, every).otherwise(own)).alias("task")
+    )
     links = written(compared(placed), "links")
 
     large = members.where("blocks > 1")
     if large.isEmpty():
         return links
-    # Most of a large cluster is now connected through the pivots; what isn't meets every block.
+    # Copies in a large cluster are now connected through the pivots. What isn't in the largest group
+    # still has to meet all others: its blocks come first, and each meets itself and every other block.
     found = connected_components(links).withColumnRenamed("id", "doc_id")
     large = written(large.join(found, "doc_id", "left").withColumn("known", F.coalesce("root", "doc_id")).drop("root"), "large-clusters")
     sizes = large.groupBy("cluster", "known").agg(F.count(F.lit(1)).alias("_size"))
     main = sizes.groupBy("cluster").agg(F.max_by("known", F.struct("_size", "known")).alias("main"))
-    left_over = F.col("known") != F.col("main")
-    placed = large.join(main, "cluster").select("cluster", "doc_id", "known", F.explode(F.when(left_over, every).otherwise(own)).alias("block"))
+    large = large.join(main, "cluster").withColumn("left_over", F.col("known") != F.col("main"))
+
+    def n_blocks(chosen):
+        return F.ceil(F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)) / block_shingles)
+
+    parts = large.groupBy("cluster").agg(n_blocks(F.col("left_over")).alias("_left"), n_blocks(~F.col("left_over")).alias("_main"))
+    left, both = F.col("_left"), F.col("_left") + F.col("_main")
+    block = F.when(F.col("left_over"), F.pmod(draw, left)).otherwise(left + F.pmod(draw, F.col("_main")))
+    others = F.sequence(F.lit(0).cast("long"), F.when(F.col("left_over"), both).otherwise(left) - 1)
+    met = large.join(parts.where("_left > 0"), "cluster").withColumn("block", block).withColumn("other", F.explode(others))
+    placed = met.select("cluster", "doc_id", "known", "block", (F.least("block", "other") * both + F.greatest("block", "other")).alias("task"))
     return links.union(compared(placed))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mailsift.llm.components import connected_components
 from mailsift.llm.exact_duplicates import PRIMES, Fingerprint, combine, exact_duplicates
 from mailsift.llm.near_duplicates import near_duplicates
-from mailsift.llm.rows import documents
+from mailsift.llm.rows import documents, map_groups
 
 DOCS = "doc_id long, text string"
 
@@ -89,6 +89,30 @@ def test_near_duplicates(spark, limits):
     assert sorted(map(tuple, found.collect())) == _expected_groups(rows)
 
 
+def test_tasks_stay_small_when_unlike_texts_share_a_template(spark, monkeypatch):
+    """Made-up texts with most words in common: one group of near copies, some pairs, and many that link to nothing."""
+    template, draw = " ".join(f"t{i}" for i in range(60)), random.Random(7)
+    rows = []
+    for i in range(260):
+        own = [f"x{i if i >= 60 else 0}-{k}" for k in range(15)]
+        own[draw.randrange(15)] = f"y{i}"
+        rows.append((i, f"{template} {' '.join(own)}"))
+        if i % 10 == 0:
+            rows.append((1000 + i, f"{template} {' '.join(own[:-1])} z"))
+    held = []
+
+    def watched(df, key, step, schema):
+        if "text" in df.columns:
+            held.extend(r["n"] for r in df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).collect())
+        return map_groups(df, key, step, schema)
+
+    monkeypatch.setattr("mailsift.llm.near_duplicates.map_groups", watched)
+    monkeypatch.setattr("mailsift.llm.near_duplicates.PIVOTS", 8)
+    found = near_duplicates(spark.createDataFrame(rows, DOCS), tree_limit=50, block_shingles=40 * 71)
+    assert sorted(map(tuple, found.collect())) == _expected_groups(rows)
+    assert len(held) > 10 and max(held) <= 3 * 40  # blocks of about 40 texts, two in a task
+
+
 def test_near_duplicates_of_documents(spark, small_dir):
     docs = documents(spark, small_dir).select("doc_id", "text")
     assert sorted(map(tuple, near_duplicates(docs).collect())) == _expected_groups([tuple(r) for r in docs.collect()])
