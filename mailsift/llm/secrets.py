@@ -99,8 +99,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``secrets`` to ``docs`` (``doc_id``, ``text`` and any others): the sorted spans of all rules.
 
     Each span has ``start``, ``order`` (the rule's place in ``rules``), ``end`` and ``kind``. A null
-    or empty text has none. Repeated rows get the same spans. A column of ``docs`` named ``secrets``
-    is replaced.
+    or empty text has none. Repeated rows get the same spans, and rows without an id
+    their own. A column of ``docs`` named ``secrets`` is replaced.
     """
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     indexed = tuple(rule for rule in rules if queries[rule])
@@ -108,7 +108,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     if indexed:
         trigrams = sorted({t for rule in indexed for clause in queries[rule] for t in clause})
         found = written(candidates(trigram_index(docs, trigrams), indexed), "secret-candidates")
-        rows = docs.join(broadcast_if_small(found), "doc_id", "left")
+        found = broadcast_if_small(found.withColumnRenamed("doc_id", "_found_id"))
+        rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found_id")), "left").drop("_found_id")
     parts = []
     for order, rule in enumerate(rules):
         wanted = F.array_contains("_rules", rule.kind) if queries[rule] else text.rlike(rule.pattern)

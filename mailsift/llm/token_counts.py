@@ -61,11 +61,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
 
     missing = (
         hashed.groupBy("content_digest")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("_first_id"))
         .join(stored(), "content_digest", "left_anti")
+        .withColumnRenamed("content_digest", "_missing")
     )
-    texts = hashed.join(missing.hint("shuffle_hash"), ["doc_id", "content_digest"], "left_semi")
+    # A text may have only rows without an id.
+    same = (F.col("content_digest") == F.col("_missing")) & F.col("doc_id").eqNullSafe(F.col("_first_id"))
+    texts = hashed.join(missing.hint("shuffle_hash"), same, "left_semi")
     counted = map_batches(texts.select("content_digest", "text"), _Count(tokenizer), "content_digest binary, n_tokens long")
+    counted = counted.dropDuplicates(["content_digest"])
     counted.select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache)
     sizes = hashed.select("doc_id", "content_digest", F.octet_length("text").cast("long").alias("n_bytes"))
     return sizes.join(stored(), "content_digest").select("doc_id", "n_bytes", "n_tokens")

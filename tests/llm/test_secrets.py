@@ -44,6 +44,13 @@ def test_secrets(spark):
     assert {"code_host", "url_login", "private_key"} <= more
 
 
+def test_secrets_of_rows_without_an_id(spark):
+    texts = [TEXTS[4], TEXTS[6], "clean", None]
+    rows = find_secrets(spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")).collect()
+    found = {r["text"]: [(s["start"], s["order"], s["end"], s["kind"]) for s in r["secrets"] if s["order"] < 3] for r in rows}
+    assert len(rows) == 4 and found == {t: _expected(t or "") for t in texts}
+
+
 def test_secrets_of_documents(spark, data_root):
     rows = find_secrets(documents(spark, f"{data_root}/sf0.01").select("doc_id", "text")).collect()
     found = {r["doc_id"]: [(s["start"], s["order"], s["end"], s["kind"]) for s in r["secrets"] if s["order"] < 3] for r in rows}

@@ -63,6 +63,14 @@ def test_counts_are_cached(spark, docs, scratch):
     assert spark.read.parquet(cache).count() == entries
 
 
+def test_counts_of_rows_without_an_id(spark, scratch):
+    rows = [(None, "only here"), (None, "only here"), (None, None), (None, "a  b"), (1, "a  b")]
+    path, tokenizer = tokenizer_file("byte_bpe_50k.json"), _tokenizer()
+    found = count_tokens(spark.createDataFrame(rows, "doc_id long, text string"), path, os.path.join(scratch, "cache")).collect()
+    expected = [(i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t in rows]
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+
+
 def test_ids_and_bytes(spark, docs):
     import tiktoken
 
