@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 # offsets) that is shipped to every executor instead of being shuffled.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Most keys of a large table that are joined by broadcast because many rows have them.
+MOST_HEAVY_KEYS = 1000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, creating one only for a local session."""
@@ -67,6 +70,23 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], weight: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``table``, which has one row per key and in ``weight`` how many ``rows`` have it.
+
+    A small table is broadcast. Of a large one only the heaviest keys are, at most ``MOST_HEAVY_KEYS``;
+    their rows stay where they are, and only the others are shuffled. So no task receives a hot key,
+    whatever the planner's settings. ``how`` is "inner" or "left". ``rows`` is read twice in the
+    second case and should be a stored table; keys are never null.
+    """
+    size = table.agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("total")).first()
+    if size["n"] <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(table.drop(weight)), keys, how)
+    is_heavy = F.col(weight) * MOST_HEAVY_KEYS >= size["total"]
+    heavy, others = table.where(is_heavy).drop(weight), table.where(~is_heavy).drop(weight)
+    rest = rows.join(F.broadcast(heavy.select(keys)), keys, "left_anti")
+    return rows.join(F.broadcast(heavy), keys).unionByName(rest.join(others, keys, how))
+
+
 _SHIPPED: set[str] = set()
 _SHIP_LOCK = threading.Lock()
 
