@@ -10,16 +10,16 @@ closed-form aggregations.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from mailsift.functions.numbering import number_rows
+from mailsift.functions.sparse import sparse_rows
 from mailsift.operators.features import term_frequencies
 from mailsift.operators.logistic import fit_logistic_l2, train_rows
 from mailsift.session import broadcast_if_small, ship_package
@@ -257,10 +257,7 @@ def naive_bayes(features: DataFrame, n_features: int, kind: str = "gaussian") ->
             var[y, f - 1] = variance
         log_norm = np.array([consts[0], consts[1]])
         ship_package(spark)
-        scores = _gaussian_scores(mu, var, log_norm)
-        scored = test.select("doc_id", scores(F.col("entries")).alias("s")).select(
-            "doc_id", F.col("s.s0").alias("s0"), F.col("s.s1").alias("s1")
-        )
+        scored = test.select("doc_id", "entries").mapInArrow(_gaussian_scores(mu, var, log_norm), "doc_id long, s0 double, s1 double")
     else:
         ship_package(spark)
         params = spark.createDataFrame(rows, "y int, feature_id int, b double, c double")
@@ -289,26 +286,25 @@ def naive_bayes(features: DataFrame, n_features: int, kind: str = "gaussian") ->
 
 
 def _gaussian_scores(mu: np.ndarray, var: np.ndarray, log_norm: np.ndarray):
-    """A vectorised UDF: ``entries`` to the two class scores Σ_f −(x_f − μ_cf)²/(2σ²_cf) + constant.
+    """A batch function from ``entries`` to the two class scores Σ_f −(x_f − μ_cf)²/(2σ²_cf) + constant.
 
     ``log_norm[c]`` holds log prior + Σ_f −½·log(2π·σ²_cf). Rows are densified a chunk at a time.
     """
     n_features = mu.shape[1]
     chunk = max(1, 4_000_000 // max(1, n_features))
 
-    @pandas_udf("s0 double, s1 double")
-    def scores(entries: pd.Series) -> pd.DataFrame:
-        out = np.empty((len(entries), 2))
-        for start in range(0, len(entries), chunk):
-            part = entries.iloc[start : start + chunk]
-            x = np.zeros((len(part), n_features))
-            for i, row in enumerate(part):
-                if row is None:
-                    continue
-                for e in row:
-                    x[i, e["feature_id"] - 1] += e["tf"]
-            for c in (0, 1):
-                out[start : start + len(part), c] = log_norm[c] + np.sum(-((x - mu[c]) ** 2) / (2 * var[c]), axis=1)
-        return pd.DataFrame({"s0": out[:, 0], "s1": out[:, 1]})
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, features, counts = sparse_rows(batch["entries"])
+            borders = np.concatenate([[0], np.cumsum(lengths)])
+            out = np.empty((2, batch.num_rows))
+            for start in range(0, batch.num_rows, chunk):
+                end = min(start + chunk, batch.num_rows)
+                some = slice(borders[start], borders[end])
+                x = np.zeros((end - start, n_features))
+                np.add.at(x, (np.repeat(np.arange(end - start), lengths[start:end]), features[some] - 1), counts[some])
+                for c in (0, 1):
+                    out[c, start:end] = log_norm[c] - np.sum((x - mu[c]) ** 2 / (2 * var[c]), axis=1)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out[0]), pa.array(out[1])], ["doc_id", "s0", "s1"])
 
     return scores

@@ -12,6 +12,7 @@ application and corpus folder and reused by the jobs that report on it.
 from __future__ import annotations
 
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from mailsift.operators import exchange as ex
 from mailsift.operators import features as fx
 from mailsift.operators import lexicon as lx
 from mailsift.operators import models as md
+from mailsift.operators.logistic import cross_validate, train_rows
 from mailsift.plans import corpus
 from mailsift.session import freeze, new_work_dir, spread_for_cpu
 from mailsift.sources.tables import read_table
@@ -35,8 +37,9 @@ _MODELS: dict[tuple, DataFrame] = {}
 _LOCK = threading.Lock()
 
 
-def _memo_model(spark: SparkSession, key: tuple, build) -> DataFrame:
-    k = (spark.sparkContext.applicationId, *key)
+def _memo_model(spark: SparkSession, tables_dir: str, key: tuple, build) -> DataFrame:
+    # As for derived tables, a model belongs to a state of the document store.
+    k = (spark.sparkContext.applicationId, corpus.corpus_store(spark, tables_dir), *key)
     with _LOCK:
         w = _MODELS.get(k)
     if w is None:
@@ -57,7 +60,8 @@ def trained_weights(spark: SparkSession, tables_dir: str, lexicon: str = "manual
     """Logistic weights over a keyword list or ``'vocabulary'``, trained once per application."""
     return _memo_model(
         spark,
-        (tables_dir.rstrip("/"), "logistic", lexicon, c),
+        tables_dir,
+        ("logistic", lexicon, c),
         lambda: fit_lexicon_model(
             spark,
             corpus.features(spark, tables_dir, lexicon),
@@ -139,6 +143,25 @@ def unigram_logistic_experiment(spark: SparkSession, tables_dir: str) -> DataFra
     return _logistic_experiment(spark, tables_dir, "vocabulary", "unigram")
 
 
+def choose_regularisation(
+    spark: SparkSession, tables_dir: str, cs: Sequence[float] = (0.01, 0.1, 1.0, 10.0), n_folds: int = 5, list_name: str = "manual"
+) -> DataFrame:
+    """Cross-validate the keyword model's strengths ``cs`` on the train split, and test the best one.
+
+    One row per strength ``c`` (a small one regularises more): the labelled train documents ``n``, how many
+    of them are predicted right by a model that was trained without their fold, and their share. The strength with the most
+    is chosen, of equal ones the smallest; only then is its model trained on the whole split and tested.
+    """
+    rows = train_rows(corpus.features(spark, tables_dir, list_name)).withColumn("fold", tx.split_bucket(F.col("doc_id")) % n_folds)
+    size = corpus.lexicon_size(corpus.keyword_lexicon(spark, tables_dir, list_name))
+    n, correct = cross_validate(rows, size, cs, n_folds)
+    best = min(cs, key=lambda c: (-correct[c], c))
+    test = md.score_documents(corpus.features(spark, tables_dir, list_name).where("split = 'test'"), trained_weights(spark, tables_dir, list_name, best))
+    accuracy = ev.test_metrics(ev.with_truth(test, corpus.documents(spark, tables_dir))).first()["accuracy"]
+    found = [(c, n, correct[c], correct[c] / n if n else None, c == best, accuracy if c == best else None) for c in map(float, cs)]
+    return spark.createDataFrame(found, "c double, n long, correct long, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
 def naive_bayes_experiment(spark: SparkSession, tables_dir: str, list_name: str = "manual", kind: str = "gaussian") -> DataFrame:
     """Naive Bayes on keyword counts: train, classify the test split, report its quality."""
     lex = corpus.keyword_lexicon(spark, tables_dir, list_name)
@@ -163,11 +186,11 @@ def refine_and_retrain(spark: SparkSession, tables_dir: str, seed_list: str = "s
         write_lines(lex.withColumnRenamed("word", "line"), new_work_dir(spark, "refined_list"), ["feature_id"])
         return lex
 
-    lex = _memo_model(spark, (tables_dir.rstrip("/"), "refined_lexicon", seed_list, n), build)
+    lex = _memo_model(spark, tables_dir, ("refined_lexicon", seed_list, n), build)
     docs = corpus.documents(spark, tables_dir)
     feats = freeze(fx.feature_matrix(docs, lex))
     weights = _memo_model(
-        spark, (tables_dir.rstrip("/"), "refined_weights", seed_list, n), lambda: fit_lexicon_model(spark, feats, lex)
+        spark, tables_dir, ("refined_weights", seed_list, n), lambda: fit_lexicon_model(spark, feats, lex)
     )
     scored = md.score_documents(feats.where(F.col("split") == "test"), weights)
     _write_model_and_predictions(spark, "refined", model_table(weights, lex), scored, corpus.catalogs(spark, tables_dir))

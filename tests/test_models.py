@@ -181,3 +181,42 @@ def test_training_that_does_not_converge_fails(spark, exact_hessian):
 
     with pytest.raises(NotConverged):
         md.train_logistic(_matrix(spark)[0], 4, exact_hessian=exact_hessian, max_newton=1)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3])
+def test_sums_by_feature_range_give_the_same_weights(spark, monkeypatch, size):
+    from mailsift.operators import logistic
+
+    longest = []
+    whole = {r["feature_id"]: r["weight"] for r in md.train_logistic(_matrix(spark)[0], 4).collect()}
+    monkeypatch.setattr(logistic, "FEATURE_RANGE", size)
+    collect = logistic.RDD.toLocalIterator
+    monkeypatch.setattr(logistic.RDD, "toLocalIterator", lambda rdd: [longest.append(part[1][1].shape[1]) or part for part in collect(rdd)])
+    cut = {r["feature_id"]: r["weight"] for r in md.train_logistic(_matrix(spark)[0], 4).collect()}
+    assert cut == pytest.approx(whole, rel=1e-9)
+    # What a task returns is as long as a range, not as the list of features.
+    assert set(longest) == {size}
+
+
+def test_cross_validation_equals_training_each_model_alone(spark):
+    from mailsift.operators.logistic import cross_validate
+
+    feats, rows = _matrix(spark)
+    train = [(d, y, split, e) for d, y, split, e in rows if split == "train" and y is not None]
+    folded = feats.where("split = 'train' and y is not null").selectExpr("*", "doc_id % 3 AS fold")
+    cs = [0.01, 1.0, 30.0]
+    right = dict.fromkeys(cs, 0)
+    for c in cs:
+        for fold in range(3):
+            w = _newton([r for r in train if r[0] % 3 != fold], 4, c)
+            for d, y, _, entries in train:
+                if d % 3 == fold:
+                    right[c] += (sum(w[f - 1] * tf for f, tf in entries) >= 0) == (y == 1)
+    assert cross_validate(folded, 4, cs, 3) == (len(train), right)
+
+
+def test_cross_validation_without_rows(spark):
+    from mailsift.operators.logistic import cross_validate
+
+    none = spark.createDataFrame([], "y int, fold int, entries array<struct<feature_id:int,tf:bigint>>")
+    assert cross_validate(none, 2, [1.0], 5) == (0, {1.0: 0})
