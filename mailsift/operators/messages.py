@@ -17,7 +17,10 @@ from pyspark.sql import types as T
 from mailsift.functions import text as tx
 from mailsift.functions.mime import parse_message
 from mailsift.functions.stemming import stem_clean_text
-from mailsift.session import ship_package
+from mailsift.session import broadcast_if_small, freeze, ship_package
+
+MISSING_FILE = "missing_file"
+MISSING_FILE_MESSAGE = "the label index names this id but no mail file has it"
 
 PARTS = T.StructType(
     [
@@ -55,6 +58,26 @@ def current_copies(raw: DataFrame) -> DataFrame:
     )
 
 
+# Deliveries of one message id that a task can be given together.
+MOST_COPIES = 1000
+
+
+def collapse_frequent_copies(raw: DataFrame, most: int = MOST_COPIES) -> DataFrame:
+    """``raw`` deliveries, with only the current copy of each id that was delivered more than ``most`` times.
+
+    Such ids are found on the id column alone. Their copies are reduced where they lie, before any body
+    is sent elsewhere, so later steps may gather all rows of an id in one task.
+    """
+    frequent = freeze(raw.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most).select("doc_id"))
+    if frequent.isEmpty():
+        return raw
+    frequent = broadcast_if_small(frequent)
+    many = raw.join(frequent, "doc_id", "left_semi")
+    best = F.max(F.struct("received_at", "content", *(c for c in raw.columns if c not in ("doc_id", "received_at", "content")))).alias("best")
+    last = many.groupBy("doc_id").agg(best).select(*(F.col("doc_id") if c == "doc_id" else F.col(f"best.{c}") for c in raw.columns))
+    return raw.join(frequent, "doc_id", "left_anti").select(*raw.columns).unionByName(last)
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch], keep: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id")
@@ -91,19 +114,19 @@ def stemmed_text(text: F.Column) -> F.Column:
     return stem_clean_text(tx.normalize_text(text))
 
 
-def apply_label_updates(docs: DataFrame, new_labels: DataFrame, test_pct: int = 20, seed: int = 42) -> DataFrame:
-    """Relabel stored documents from later label index lines, leaving text and split alone.
+def relabelled(docs: DataFrame, new_labels: DataFrame, test_pct: int = 20, seed: int = 42) -> DataFrame:
+    """The stored documents that ``new_labels`` (``doc_id``, ``label``) name, under their new labels.
 
-    ``new_labels`` is ``(doc_id, label)`` from lines that come after every line the store was built
-    with, so a new label always wins. Ids labelled only by the update join the store with empty text
-    and the split of their id.
+    Text, split and errors stay. ``new_labels`` come from label index lines after those that the store was built with, so a
+    new label always wins. An id that isn't stored has no file: it gets empty text and the split of its id.
     """
-    joined = docs.select("doc_id", "label", "split", "text").join(
-        new_labels.select("doc_id", F.col("label").alias("_new")), "doc_id", "full"
-    )
+    joined = new_labels.select("doc_id", "label").join(docs.drop("label").withColumn("_stored", F.lit(True)), "doc_id", "left")
+    no_file = F.col("_stored").isNull()
     return joined.select(
         "doc_id",
-        F.coalesce("_new", "label").alias("label"),
+        "label",
         F.coalesce("split", tx.split_of(F.col("doc_id"), test_pct, seed)).alias("split"),
         F.coalesce("text", F.lit("")).alias("text"),
+        F.when(no_file, F.lit(MISSING_FILE)).otherwise(F.col("reason")).alias("reason"),
+        F.when(no_file, F.lit(MISSING_FILE_MESSAGE)).otherwise(F.col("message")).alias("message"),
     )

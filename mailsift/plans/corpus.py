@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import features as fx
 from mailsift.operators import lexicon as lx
-from mailsift.plans.ingest import corpus_documents, corpus_errors
+from mailsift.plans.ingest import corpus_documents, corpus_errors, corpus_store
 from mailsift.session import freeze
 from mailsift.sources.tables import read_table
 
@@ -24,7 +24,8 @@ _LOCK = threading.Lock()
 
 
 def _memo(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    # Derived tables belong to a state of the store, so they are built anew when mail has arrived.
+    key = (spark.sparkContext.applicationId, corpus_store(spark, tables_dir), name)
     with _LOCK:
         df = _CACHE.get(key)
     if df is None:

@@ -23,13 +23,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions import text as tx
-from mailsift.operators.messages import current_copies, extract_messages, stemmed_text
+from mailsift.operators.messages import (
+    MISSING_FILE,
+    MISSING_FILE_MESSAGE,
+    collapse_frequent_copies,
+    current_copies,
+    extract_messages,
+    stemmed_text,
+)
 from mailsift.session import new_work_dir
 from mailsift.sources import store as st
 from mailsift.sources.mail import message_files, read_label_index
 from mailsift.sources.tables import read_table
 
-MISSING_FILE = "missing_file"
 # Message files per ingest batch; a batch is the unit of commit and of redo after a stop.
 BATCH_MESSAGES = 2_000_000
 # Raw mail bytes per partition of an ingest batch: decoding and stemming cost CPU, not I/O.
@@ -71,7 +77,7 @@ def ingest_frame(
         .otherwise(F.lit(""))
         .alias("text"),
         F.when(no_file, F.lit(MISSING_FILE)).otherwise(F.col("error")).alias("reason"),
-        F.when(no_file, F.lit("the label index names this id but no mail file has it"))
+        F.when(no_file, F.lit(MISSING_FILE_MESSAGE))
         .otherwise(F.col("message"))
         .alias("message"),
     )
@@ -89,12 +95,13 @@ def _batch_borders(spark: SparkSession, version: str, ids: DataFrame, n: int) ->
 
     They are written once with the version, because a second estimate could differ from the first.
     """
-    path = st.committed_attempts(spark, f"{version}/_borders").get("ids=all")
-    if path is None:
-        shares = F.array(*(F.lit(b / n) for b in range(1, n))) if n > 1 else F.array(F.lit(0.5))
-        borders = ids.agg(F.percentile_approx("doc_id", shares).alias("border")).select(F.explode("border").alias("border"))
-        path = st.write_attempt(borders, f"{version}/_borders", "ids=all")
-    return sorted(r["border"] for r in spark.read.parquet(path).collect())[: n - 1]
+    borders = st.read_borders(spark, version)
+    if borders is None:
+        shares = [b / n for b in range(1, n)]
+        found = ids.agg(F.percentile_approx("doc_id", F.array(*map(F.lit, shares)))).first()[0] if shares else None
+        borders = sorted(set(found or ()))
+        st.write_borders(spark, version, borders)
+    return borders
 
 
 def _batch_filter(col: F.Column, b: int, borders: list[int]) -> F.Column:
@@ -146,6 +153,7 @@ def ingest_to_store(
         version = st.open_version(spark, store_root, resume=False)
         started = []
     labels = labels_by_id(spark, version, label_index)
+    raw = collapse_frequent_copies(raw)
     n_files, n_bytes = raw.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
     if started:
         n = int(started[0].split("_")[2])
@@ -166,9 +174,7 @@ def ingest_to_store(
         return ingest_frame(r, batch_labels, test_pct, seed, partitions=partitions)
 
     def write_errors(b: int, docs_path: str) -> None:
-        # A batch without any row has no file to take a schema from.
-        errors = spark.read.schema("doc_id long, reason string, message string").parquet(docs_path).where(F.col("reason").isNotNull())
-        st.write_attempt(errors.select("doc_id", "reason", "message"), f"{version}/errors", f"batch={b}")
+        st.write_errors(spark, version, b, docs_path)
 
     st.write_batches(
         spark, version, n, make_batch, after_batch=write_errors, only=only_batches, tables=("docs", "errors")
@@ -181,30 +187,53 @@ def ingest_into_store(spark: SparkSession, raw: DataFrame, label_index: DataFram
 
     An empty store is written directly (batch by batch, resumable). Otherwise the ingest runs into a
     fresh staging store, which is then merged: ingested ids replace their stored rows and error
-    rows, other ids keep theirs, and the merged version becomes current only once fully written.
+    rows, other ids keep theirs, and the merged version becomes current only once complete.
     """
     if st.current_version(spark, store_root) is None:
         return ingest_to_store(spark, raw, label_index, store_root)
     staging = new_work_dir(spark, "staging")
     ingest_to_store(spark, raw, label_index, staging)
-    return st.upsert(
-        spark, store_root, st.read_store(spark, staging), incoming_errors=st.read_store(spark, staging, "errors")
-    )
+    return st.upsert(spark, store_root, st.read_store(spark, staging))
+
 
+# Where an ingest of a user's own mail leaves the documents, next to its tables.
+STORE_FOLDER = "documents_store"
 
-_STORES: dict[tuple[str, str], str] = {}
+_STORES: dict[tuple[str, str, str], str] = {}
 _LOCK = threading.Lock()
 
 
+def input_state(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever mail or label lines are added to ``tables_dir``."""
+    parts = (st.file_state(spark, f"{tables_dir.rstrip('/')}/{name}.parquet") for name in ("mail_raw", "label_index"))
+    return hashlib.sha256("".join(parts).encode()).hexdigest()[:32]
+
+
+def ingest_tables(spark: SparkSession, tables_dir: str, root: str) -> str:
+    """Ingest the mail and labels of ``tables_dir`` into the store at ``root`` and note their state there."""
+    state = input_state(spark, tables_dir)
+    raw = message_files(read_table(spark, tables_dir, "mail_raw"))
+    version = ingest_into_store(spark, raw, read_table(spark, tables_dir, "label_index"), root)
+    st.touch(spark, f"{version}/_INPUT_{state}")
+    return root
+
+
 def corpus_store(spark: SparkSession, tables_dir: str) -> str:
-    """Root of a document store ingested from ``tables_dir``, built once per Spark application."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"))
+    """Root of a document store that holds the mail now in ``tables_dir``.
+
+    A store that an earlier ingest left there is used as it is. Otherwise the mail is ingested once per
+    Spark application, and again when files have been added since.
+    """
+    tables_dir = tables_dir.rstrip("/")
+    state = input_state(spark, tables_dir)
+    key = (spark.sparkContext.applicationId, tables_dir, state)
     with _LOCK:
         root = _STORES.get(key)
-        if root is None or st.current_version(spark, root) is None:
-            root = new_work_dir(spark, "store")
-            raw = message_files(read_table(spark, tables_dir, "mail_raw"))
-            ingest_into_store(spark, raw, read_table(spark, tables_dir, "label_index"), root)
+        if root is None:
+            kept = f"{tables_dir}/{STORE_FOLDER}"
+            version = st.current_version(spark, kept)
+            known = version is not None and st.path_exists(spark, f"{version}/_INPUT_{state}")
+            root = kept if known else ingest_tables(spark, tables_dir, new_work_dir(spark, "store"))
             _STORES[key] = root
     return root
 

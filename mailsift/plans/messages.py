@@ -132,8 +132,7 @@ def upsert_documents(spark: SparkSession, tables_dir: str, cutoff=None) -> DataF
     late_ids = raw.where(F.col("received_at") >= F.lit(cutoff)).select("doc_id").distinct() if cutoff is not None else raw.select("doc_id").limit(0)
     batch_raw = raw.join(late_ids, "doc_id", "left_semi")
     batch_labels = mail.read_label_index(label_index).join(late_ids, "doc_id", "left_semi")
-    batch = ingest_frame(batch_raw, batch_labels).select("doc_id", "label", "split", "text")
-    st.upsert(spark, root, batch)
+    st.upsert(spark, root, ingest_frame(batch_raw, batch_labels))
     return st.read_store(spark, root).select("doc_id", "label", "split", "text")
 
 
@@ -190,8 +189,7 @@ def apply_label_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = label_index.where(F.col("line_no") > median)
     root = new_work_dir(spark, "relabel")
     ingest_to_store(spark, raw, old, root)
-    updated = msg.apply_label_updates(st.read_store(spark, root), mail.read_label_index(new))
-    st.replace(spark, root, updated)
+    st.upsert(spark, root, msg.relabelled(st.read_store(spark, root), mail.read_label_index(new)))
     return st.read_store(spark, root).select("doc_id", "label", "split", "text")
 
 

@@ -6,6 +6,7 @@ built-in expressions; invalid ones are kept aside as rejects instead of aborting
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,20 +41,37 @@ def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return message_files(read_table(spark, tables_dir, "mail_raw")).drop("file_id")
 
 
+def listed_files(files: DataFrame) -> DataFrame:
+    """``file_path`` of every file that a file source lists, also of the empty ones that Spark never reads."""
+    spark = files.sparkSession
+    # One call hands over all names; asking for them one by one takes a call each.
+    names = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
+    return spark.createDataFrame(pa.table({"file_path": pa.array(names.split("\n") if names else [], pa.string())}))
+
+
 def mail_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``inmail.<id>`` anywhere under ``folder``, with the columns of the ``mail_raw`` table.
 
-    A file counts as received when it was last changed; its recipient isn't known.
+    A file counts as received when it was last changed; its recipient isn't known. Of an empty file the
+    time isn't known either, so any other copy of the same message comes before it.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "inmail.*").load(folder)
-    return files.select(
-        message_ids(F.col("path")).alias("doc_id"),
+    full = files.select(
         "path",
         F.col("modificationTime").alias("received_at"),
         F.lit(None).cast("string").alias("recipient"),
         "length",
         "content",
-    ).where(F.col("doc_id").isNotNull())
+    )
+    empty = listed_files(files).join(files.select("_metadata.file_path"), "file_path", "left_anti").select(
+        F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("string").alias("recipient"),
+        F.lit(0).cast("long").alias("length"),
+        F.lit(b"").alias("content"),
+    )
+    found = full.unionByName(empty).select(message_ids(F.col("path")).alias("doc_id"), "*")
+    return found.where(F.col("doc_id").isNotNull())
 
 
 def message_ids(path: Column) -> Column:

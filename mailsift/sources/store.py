@@ -1,17 +1,18 @@
-"""The document store: versioned Parquet folders, partitioned by split, with batch commits.
+"""The document store: versioned Parquet folders in ranges of ids, each committed on its own.
 
 Layout under a store root::
 
-    v000001/docs/batch=0/attempt=<id>/split=train/part-*.parquet   rows of batch 0; an attempt
-                                                                 is committed by its _SUCCESS file
-    v000001/docs/batch=1/...
-    v000001/_COMMITTED                           every batch of the version is committed
-    v000002/...
+    v000001/docs/batch=0/attempt=<id>/split=train/part-*.parquet   documents of the first id range; an
+                                                                 attempt is committed by its _SUCCESS file
+    v000001/errors/batch=0/...                   those that could not be read or parsed, with the reason
+    v000001/_borders/...                         first id of each range but the first
+    v000001/_COMMITTED                           every range of the version is committed
+    v000002/_kept/...                            ranges that are still those of an earlier version
 
 A reader always sees the newest version that carries ``_COMMITTED``; a version being written (or
-abandoned half way) is invisible. A writer commits batch by batch, so a stopped run resumes by
-redoing only the batches without a committed attempt; nothing is ever overwritten. Merging new documents writes a new version and then
-switches to it by committing that version.
+abandoned half way) is invisible. A writer commits range by range, so a stopped run resumes by redoing
+only what has no committed attempt; nothing is ever overwritten. A merge writes a new version that holds
+only the ranges with new documents, and names the others where they are.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,15 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def file_state(spark: SparkSession, path: str) -> str:
+    """Changes whenever files are added to, removed from or replaced under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return "none"
+    size = fs.getContentSummary(p)
+    return f"{size.getFileCount()}-{size.getLength()}-{fs.getFileStatus(p).getModificationTime()}"
+
+
 def _children(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -119,10 +130,34 @@ def read_committed(spark: SparkSession, base: str, schema=None) -> DataFrame:
     return reader.parquet(*paths).drop("attempt")
 
 
+def store_schema(table: str) -> str:
+    reasons = "reason string, message string"
+    return f"doc_id long, {reasons}" if table == "errors" else f"doc_id long, label string, split string, text string, {reasons}"
+
+
 def committed_batches(spark: SparkSession, version: str, table: str = "docs") -> set[int]:
     return {int(k.split("=", 1)[1]) for k in committed_attempts(spark, f"{version}/{table}") if k.startswith("batch=")}
 
 
+def batch_paths(spark: SparkSession, version: str, table: str) -> dict[int, str]:
+    """Where the rows of each id range of a version are, in it or in an earlier one."""
+    root = version.rsplit("/", 1)[0]
+    kept = committed_attempts(spark, f"{version}/_kept").get("parts=all")
+    rows = spark.read.schema("part string, batch int, path string").parquet(kept).collect() if kept else []
+    own = {int(key.split("=")[1]): path for key, path in committed_attempts(spark, f"{version}/{table}").items()}
+    return {r["batch"]: f"{root}/{r['path']}" for r in rows if r["part"] == table} | own
+
+
+def write_borders(spark: SparkSession, version: str, borders: list[int]) -> None:
+    write_attempt(spark.createDataFrame([(b,) for b in borders], "border long"), f"{version}/_borders", "ids=all")
+
+
+def read_borders(spark: SparkSession, version: str) -> list[int] | None:
+    """First ids of the version's ranges, in order, without the first range's; None if they aren't written yet."""
+    path = committed_attempts(spark, f"{version}/_borders").get("ids=all")
+    return None if path is None else sorted(r["border"] for r in spark.read.schema("border long").parquet(path).collect())
+
+
 def write_batches(
     spark: SparkSession,
     version: str,
@@ -152,8 +187,13 @@ def write_batches(
 
 
 def read_version(spark: SparkSession, version: str, table: str = "docs") -> DataFrame:
-    """All committed batches of one version of a store table (batch column dropped)."""
-    return read_committed(spark, f"{version}/{table}").drop("batch")
+    """All rows of one version of a store table."""
+    by_base: dict[str, list[str]] = {}
+    for path in batch_paths(spark, version, table).values():
+        by_base.setdefault(path.rsplit("/", 2)[0], []).append(path)
+    schema = store_schema(table)
+    parts = [spark.read.option("basePath", base).schema(schema).parquet(*paths).drop("batch", "attempt") for base, paths in by_base.items()]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], schema)) if len(parts) != 1 else parts[0]
 
 
 def read_store(spark: SparkSession, root: str, table: str = "docs") -> DataFrame:
@@ -164,37 +204,56 @@ def read_store(spark: SparkSession, root: str, table: str = "docs") -> DataFrame
     return read_version(spark, version, table)
 
 
-def upsert(
-    spark: SparkSession, root: str, incoming: DataFrame, key: str = "doc_id", incoming_errors: DataFrame | None = None
-) -> str:
-    """Merge ``incoming`` into the store: an id in ``incoming`` replaces its stored row.
+def upsert(spark: SparkSession, root: str, incoming: DataFrame, batch_rows: int = 2_000_000) -> str:
+    """Merge ``incoming`` documents into the store: an id in ``incoming`` replaces its stored row.
 
-    The merged rows are written as a new version, which becomes current only once fully written.
-    With ``incoming_errors``, the error log is merged the same way: an incoming id drops its old
-    error rows and takes the incoming ones. Merging the same rows twice gives the same store.
+    ``incoming`` has ``doc_id``, ``label``, ``split``, ``text`` and, for documents that could not be read,
+    ``reason`` and ``message``, which go to the error log as well. Only the id ranges with incoming
+    documents are written anew; the files of the others stay as they are and where they are. Many new
+    ids above all stored ones get a range of their own, so a growing store keeps its ranges small. The new
+    version becomes current once it is complete, and merging the same rows twice gives the same store.
     """
-    merged = incoming
     current = current_version(spark, root)
-    if current is not None:
-        kept = read_version(spark, current).join(incoming.select(key), key, "left_anti")
-        merged = kept.unionByName(incoming, allowMissingColumns=True)
-    tables = ("docs",)
-    after = None
-    if incoming_errors is not None:
-        tables = ("docs", "errors")
-        errors = incoming_errors
-        if current is not None and committed_batches(spark, current, "errors"):
-            old = read_version(spark, current, "errors").join(incoming.select(key), key, "left_anti")
-            errors = old.unionByName(incoming_errors, allowMissingColumns=True)
-
-        def after(b: int, _docs_path: str) -> None:
-            write_attempt(errors, f"{version}/errors", f"batch={b}")
-
     version = open_version(spark, root, resume=False)
-    write_batches(spark, version, 1, lambda _b: merged, after_batch=after, tables=tables)
+    for name in ("reason", "message"):
+        if name not in incoming.columns:
+            incoming = incoming.withColumn(name, F.lit(None).cast("string"))
+    names = ("doc_id", "label", "split", "text", "reason", "message")
+    # Written first, because making the rows may cost far more than reading them for each range.
+    staged = write_attempt(incoming.select(*names), f"{version}/_incoming", "rows=all")
+    incoming = spark.read.schema(store_schema("docs")).parquet(staged)
+
+    borders = (read_borders(spark, current) or []) if current else []
+    stored = {table: batch_paths(spark, current, table) if current else {} for table in ("docs", "errors")}
+    last = stored["docs"].get(len(borders))
+    if last is not None:
+        highest = spark.read.schema("doc_id long").parquet(last).agg(F.max("doc_id")).first()[0]
+        if highest is not None and 2 * incoming.where(F.col("doc_id") > highest).count() >= batch_rows:
+            borders.append(highest + 1)
+    write_borders(spark, version, borders)
+    number = F.size(F.filter(F.lit(borders).cast("array<bigint>"), lambda b: b <= F.col("doc_id"))) if borders else F.lit(0)
+    touched = sorted(r["batch"] for r in incoming.select(number.alias("batch")).distinct().collect())
+
+    kept = [(table, b, path[len(root.rstrip("/")) + 1 :]) for table, paths in stored.items() for b, path in paths.items() if b not in touched]
+    write_attempt(spark.createDataFrame(kept, "part string, batch int, path string"), f"{version}/_kept", "parts=all")
+    for b in touched:
+        rows = incoming.where(number == b)
+        if b in stored["docs"]:
+            old = spark.read.schema(store_schema("docs")).parquet(stored["docs"][b])
+            rows = old.join(rows.select("doc_id"), "doc_id", "left_anti").select(*names).unionByName(rows)
+        path = write_attempt(rows, f"{version}/docs", f"batch={b}", partition_by=("split",))
+        write_errors(spark, version, b, path)
+    touch(spark, f"{version}/{COMMITTED}")
     return version
 
 
+def write_errors(spark: SparkSession, version: str, batch: int, docs_path: str) -> None:
+    """Log the documents of one written id range that could not be read or parsed."""
+    # A range without any row has no file to take a schema from.
+    errors = spark.read.schema(store_schema("errors")).parquet(docs_path).where(F.col("reason").isNotNull())
+    write_attempt(errors, f"{version}/errors", f"batch={batch}")
+
+
 def read_documents(store: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Stored documents for the requested ids (all when None); unknown ids give no row."""
     docs = store.select("doc_id", "label", "split", "text")
@@ -225,10 +284,3 @@ def documents_from_json(records: DataFrame, column: str = "json") -> DataFrame:
         F.col("r.split").alias("split"),
         F.col("r.text").alias("text"),
     ).where(F.col("doc_id").isNotNull())
-
-
-def replace(spark: SparkSession, root: str, rows: DataFrame) -> str:
-    """Write ``rows`` as the next version of the store and switch to it once fully written."""
-    version = open_version(spark, root, resume=False)
-    write_batches(spark, version, 1, lambda _b: rows)
-    return version

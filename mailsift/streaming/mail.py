@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from mailsift.functions import text as tx
 from mailsift.operators import models as md
 from mailsift.operators.features import term_frequencies
-from mailsift.operators.messages import extract_messages, stemmed_text
-from mailsift.plans.ingest import MISSING_FILE, labels_by_id
+from mailsift.operators.messages import MISSING_FILE, MISSING_FILE_MESSAGE, extract_messages, stemmed_text
+from mailsift.plans.ingest import labels_by_id
 from mailsift.session import new_work_dir
 from mailsift.sources import mail
 from mailsift.sources import store as st
@@ -105,7 +105,7 @@ def ingest_stream(
             tx.split_of(F.col("doc_id")).alias("split"),
             F.lit("").alias("text"),
             F.lit(MISSING_FILE).alias("reason"),
-            F.lit("the label index names this id but no mail file has it").alias("message"),
+            F.lit(MISSING_FILE_MESSAGE).alias("message"),
         )
         st.write_attempt(seed, f"{store_root}/docs", "batch_id=-1")
 

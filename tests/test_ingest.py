@@ -157,3 +157,49 @@ def test_odd_charsets_never_stop_an_ingest(spark, scratch):
     assert len(rows) == len(mail_files)
     assert reasons == {i: "unknown_charset" for i in (0, 1, 2, 4)}
     assert rows[5] == "hi win $"
+
+
+def test_a_merge_writes_only_the_ranges_it_touches(spark, scratch):
+    root = f"{scratch}/ranges"
+    first = [(i, 0, f"Subject: s{i}\n\nbody" if i % 10 else "") for i in range(40)]
+    old = ingest_to_store(spark, _messages(spark, first), _lines(spark, "spam ../data/inmail.3"), root, n_batches=4)
+    before = {table: st.batch_paths(spark, old, table) for table in ("docs", "errors")}
+    changed = spark.createDataFrame([(10, "ham", "train", "now read $"), (11, "ham", "test", "x $")], "doc_id long, label string, split string, text string")
+    new = st.upsert(spark, root, changed)
+    for table, paths in before.items():
+        after = st.batch_paths(spark, new, table)
+        assert len(paths) == len(after) == 4
+        assert [b for b in paths if paths[b] != after[b]] == [1]
+    rows = {r["doc_id"]: r["text"] for r in st.read_store(spark, root).collect()}
+    assert len(rows) == st.read_store(spark, root).count() == 40
+    assert (rows[10], rows[11], rows[12]) == ("now read $", "x $", "s12 bodi $")
+    assert sorted(r["doc_id"] for r in st.read_store(spark, root, "errors").collect()) == [0, 20, 30]
+    # Many new ids get a range of their own, next to those that stay.
+    fresh = spark.range(100, 130).selectExpr("id AS doc_id", "'ham' AS label", "'train' AS split", "'$' AS text", "'why' AS reason", "'m' AS message")
+    last = st.upsert(spark, root, fresh, batch_rows=50)
+    assert {b for b, path in st.batch_paths(spark, last, "docs").items() if last in path} == {4}
+    assert st.read_store(spark, root).count() == 70
+    assert st.read_store(spark, root, "errors").count() == 33
+
+
+def test_an_id_delivered_very_often_is_reduced_in_place(spark):
+    from mailsift.operators.messages import collapse_frequent_copies, current_copies
+
+    raw = _messages(spark, [(1, i % 50, f"c{i:04}") for i in range(300)] + [(2, 0, "a"), (2, 1, "b"), (3, 0, "")])
+    less = collapse_frequent_copies(raw, most=100)
+    assert less.columns == raw.columns
+    assert {r["doc_id"]: r["count"] for r in less.groupBy("doc_id").count().collect()} == {1: 1, 2: 2, 3: 1}
+    assert sorted(map(str, current_copies(less).collect())) == sorted(map(str, current_copies(raw).collect()))
+
+
+def test_relabelling_keeps_errors(spark, scratch):
+    from mailsift.operators.messages import relabelled
+
+    root = f"{scratch}/relabel"
+    ingest_to_store(spark, _messages(spark, [(1, 0, ""), (2, 0, "Subject: a\n\nb"), (3, 0, "")]), _lines(spark, "spam ../data/inmail.1"), root)
+    labels = spark.createDataFrame([(1, "ham"), (2, "spam"), (8, "ham")], "doc_id long, label string")
+    st.upsert(spark, root, relabelled(st.read_store(spark, root), labels))
+    assert {r["doc_id"]: (r["label"], r["text"]) for r in st.read_store(spark, root).collect()} == {
+        1: ("ham", ""), 2: ("spam", "a b $"), 3: (None, ""), 8: ("ham", "")
+    }
+    assert {r["doc_id"]: r["reason"] for r in st.read_store(spark, root, "errors").collect()} == {1: "empty_file", 3: "empty_file", 8: "missing_file"}
