@@ -9,6 +9,7 @@ recomputes from the materialised copy rather than from the raw mail.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ _CACHE: dict[tuple[str, str, str], DataFrame] = {}
 _LOCK = threading.Lock()
 
 
-def _memo(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
-    # Derived tables belong to a state of the store, so they are built anew when mail has arrived.
+def derived(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """What ``build`` returns, materialised once per application and state of the store."""
     key = (spark.sparkContext.applicationId, corpus_store(spark, tables_dir), name)
     with _LOCK:
         df = _CACHE.get(key)
@@ -47,17 +48,17 @@ def errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(doc_id, term, tf)`` of the stored documents, materialised once per application."""
-    return _memo(spark, tables_dir, "tf", lambda: fx.term_frequencies(documents(spark, tables_dir)))
+    return derived(spark, tables_dir, "tf", lambda: fx.term_frequencies(documents(spark, tables_dir)))
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(feature_id, term)`` of every stored term, materialised once per application."""
-    return _memo(spark, tables_dir, "vocab", lambda: fx.vocabulary(documents(spark, tables_dir)))
+    return derived(spark, tables_dir, "vocab", lambda: fx.vocabulary(documents(spark, tables_dir)))
 
 
 def catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(split, row_no, doc_id, y)`` of the labelled documents, materialised once per application."""
-    return _memo(spark, tables_dir, "catalog", lambda: fx.split_catalogs(documents(spark, tables_dir)))
+    return derived(spark, tables_dir, "catalog", lambda: fx.split_catalogs(documents(spark, tables_dir)))
 
 
 def word_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def model_terms(spark: SparkSession, tables_dir: str, model_name: str = "unigram
 
 def keyword_lexicon(spark: SparkSession, tables_dir: str, list_name: str = "manual") -> DataFrame:
     """``(feature_id, word, term)`` of a keyword list, materialised once per application."""
-    return _memo(spark, tables_dir, f"lexicon:{list_name}", lambda: lx.lexicon(word_lists(spark, tables_dir), list_name))
+    return derived(spark, tables_dir, f"lexicon:{list_name}", lambda: lx.lexicon(word_lists(spark, tables_dir), list_name))
 
 
 def vocabulary_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def features(spark: SparkSession, tables_dir: str, lexicon: str = "manual") -> D
         counts = term_frequencies(spark, tables_dir) if lexicon == "vocabulary" else None
         return fx.feature_matrix(documents(spark, tables_dir), lexicon_of(spark, tables_dir, lexicon), counts)
 
-    return _memo(spark, tables_dir, f"features:{lexicon}", build)
+    return derived(spark, tables_dir, f"features:{lexicon}", build)
 
 
 def lexicon_size(lex: DataFrame) -> int:

@@ -1,12 +1,14 @@
 """Jobs from stored documents to term counts, vocabularies, feature rows, catalogs and exported files.
 
 Each job is a function of ``(spark, tables_dir)``. Exported files (catalogs, LIBSVM, ARFF, the term
-list) are written as ordered text folders to ``output``, or without it to a fresh folder in the shared
-checkpoint directory; the job returns the rows it wrote.
+list) are written as ordered text folders to ``output``, replacing what was there, or without it to a
+fresh folder in the shared checkpoint directory. The job returns the rows it wrote.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from mailsift.operators import exchange as ex
 from mailsift.operators import features as fx
 from mailsift.operators import lexicon as lx
 from mailsift.plans import corpus
-from mailsift.session import new_work_dir
-from mailsift.sources.textfiles import read_lines, write_lines
+from mailsift.session import freeze, new_work_dir
+from mailsift.sources.textfiles import aside, publish, read_lines, write_lines
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,8 +87,13 @@ def route_by_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.route_by_catalog(corpus.documents(spark, tables_dir), train)
 
 
+def libsvm_lines(spark: SparkSession, tables_dir: str, lexicon: str) -> DataFrame:
+    """LIBSVM lines of all labelled documents over a keyword list or the vocabulary, computed once."""
+    return freeze(ex.libsvm_lines(corpus.features(spark, tables_dir, lexicon), corpus.catalogs(spark, tables_dir)))
+
+
 def _export_libsvm(spark: SparkSession, tables_dir: str, lexicon: str, output: str | None) -> DataFrame:
-    rows = ex.libsvm_lines(corpus.features(spark, tables_dir, lexicon), corpus.catalogs(spark, tables_dir))
+    rows = libsvm_lines(spark, tables_dir, lexicon)
     write_lines(rows, output or new_work_dir(spark, "libsvm"), ["row_no"], partition_by=["split"])
     return rows
 
@@ -109,21 +116,57 @@ def arff_attributes(spark: SparkSession, tables_dir: str, list_name: str = "manu
     return lx.stem_word_list(cleaned)
 
 
+def arff_lines(spark: SparkSession, tables_dir: str, list_name: str = "manual") -> DataFrame:
+    """Header and data lines of the sparse ARFF file, computed once."""
+    attrs = arff_attributes(spark, tables_dir, list_name)
+    docs = corpus.documents(spark, tables_dir).where(F.col("label").isNotNull())
+    labelled = docs.select("doc_id", "label").join(fx.feature_matrix(docs, attrs).select("doc_id", "entries"), "doc_id")
+    ordered = number_rows(labelled, ["doc_id"], name="ordinal")
+    return freeze(ex.arff_header(attrs.select("feature_id", "word")).unionByName(ex.arff_data(ordered, attrs.count())))
+
+
 def export_wordlist_arff(
     spark: SparkSession, tables_dir: str, list_name: str = "manual", output: str | None = None
 ) -> DataFrame:
     """One sparse ARFF file of cleaned keyword counts and classes for all labelled documents."""
-    attrs = arff_attributes(spark, tables_dir, list_name)
-    n_attrs = attrs.count()
-    docs = corpus.documents(spark, tables_dir)
-    feats = fx.feature_matrix(docs, attrs)
-    labelled = docs.where(F.col("label").isNotNull()).select("doc_id", "label").join(feats.select("doc_id", "entries"), "doc_id")
-    ordered = number_rows(labelled, ["doc_id"], name="ordinal")
-    lines = ex.arff_header(attrs.select("feature_id", "word")).unionByName(ex.arff_data(ordered, n_attrs))
+    lines = arff_lines(spark, tables_dir, list_name)
     write_lines(lines, output or new_work_dir(spark, "arff"), ["section", "ordinal"])
     return lines
 
 
+def publish_exchange_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Write every file that an outside trainer needs into ``output``, and list them with their sizes.
+
+    These are the catalogs of both splits and the true classes, the vocabulary, the sparse rows of both
+    splits over the keywords (``sparse0``) and over the vocabulary (``sparse2``), and the ARFF file. Line n of
+    a split's catalog and of its sparse rows is the same document. Each name is a folder of parts that
+    follow each other. All are written aside first and then take the places of earlier ones.
+    """
+    output = (output or new_work_dir(spark, "exchange")).rstrip("/")
+    catalog = corpus.catalogs(spark, tables_dir)
+    terms = corpus.vocabulary(spark, tables_dir).select("feature_id", F.col("term").alias("line"))
+    by_split = {
+        "{}Catalog.txt": ex.catalog_lines(catalog),
+        "sparse0_{}.txt": libsvm_lines(spark, tables_dir, "manual"),
+        "sparse2_{}.txt": libsvm_lines(spark, tables_dir, "vocabulary"),
+    }
+    parts = {name.format(split): (lines.where(F.col("split") == split), ["row_no"]) for name, lines in by_split.items() for split in ("train", "test")}
+    parts |= {
+        "truth.txt": (ex.truth_lines(catalog), ["doc_id"]),
+        "allgram.txt": (terms, ["feature_id"]),
+        "wekaAll.arff": (arff_lines(spark, tables_dir), ["section", "ordinal"]),
+    }
+    new = aside(f"{output}/files")
+    for name, (lines, order) in parts.items():
+        write_lines(lines, f"{new}/{name}", order)
+    publish(spark, {f"{new}/{name}": f"{output}/{name}" for name in parts})
+    names = spark.createDataFrame([(name,) for name in parts], "name string")
+    found = reduce(DataFrame.unionByName, (spark.read.option("lineSep", "\n").text(f"{output}/{name}").withColumn("name", F.lit(name)) for name in parts))
+    sizes = found.groupBy("name").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.octet_length("value") + 1).alias("bytes"))
+    none = F.lit(0).cast("long")
+    return names.join(F.broadcast(sizes), "name", "left").select("name", F.coalesce("lines", none).alias("lines"), F.coalesce("bytes", none).alias("bytes"))
+
+
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct terms overall and per split, from mergeable HyperLogLog++ sketches.
 

@@ -14,7 +14,7 @@ from mailsift.operators import exchange as ex
 from mailsift.operators import features as fx
 from mailsift.operators import models as md
 from mailsift.plans import corpus
-from mailsift.session import new_work_dir
+from mailsift.session import freeze, new_work_dir
 from mailsift.sources.textfiles import read_lines, write_lines
 
 # Feature list of each saved model: ("list", keyword list name) or ("terms", model term list name).
@@ -40,11 +40,17 @@ def _feature_terms(spark: SparkSession, tables_dir: str, model_name: str, stemme
 
 
 def model_weights(spark: SparkSession, tables_dir: str, model_name: str, stemmed: bool = True) -> DataFrame:
-    """``(feature_id, term, weight)`` of one saved model; ``stemmed`` picks the matched term over the word."""
-    weights = read_weights(spark, tables_dir).where(F.col("model_name") == model_name)
-    return md.name_weights(weights, _feature_terms(spark, tables_dir, model_name, stemmed)).select(
-        "feature_id", "term", "weight"
-    )
+    """``(feature_id, term, weight)`` of one saved model; ``stemmed`` picks the matched term over the word.
+
+    The model's files are parsed once per application; scoring then reads this small table.
+    """
+
+    def build() -> DataFrame:
+        lines = corpus.model_lines(spark, tables_dir).where(F.col("model_name") == model_name)
+        named = md.name_weights(md.read_weights(lines), _feature_terms(spark, tables_dir, model_name, stemmed))
+        return named.select("feature_id", "term", "weight").coalesce(1)
+
+    return corpus.derived(spark, tables_dir, f"model:{model_name}:{stemmed}", build)
 
 
 def name_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,22 +113,21 @@ def test_metrics(spark: SparkSession, tables_dir: str, model_name: str = "wordli
 def write_top_report(
     spark: SparkSession, tables_dir: str, model_name: str = "wordlist", k: int = 50, output: str | None = None
 ) -> DataFrame:
-    """The top-k report: ranked ids, then the precision line, written as ordered text to ``output``."""
-    top = _top_with_truth(spark, tables_dir, model_name, k)
+    """The top-k report: ranked ids, then the precision line, written to the text file ``output``."""
+    top = freeze(_top_with_truth(spark, tables_dir, model_name, k))
     lines = ev.report_lines(top, ev.precision_at_k(top, k))
-    write_lines(lines, output or new_work_dir(spark, "top_report"), ["line_no"])
+    write_lines(lines, output or new_work_dir(spark, "top_report"), ["line_no"], one_file=True)
     return lines
 
 
 def report_top50_spam(spark: SparkSession, tables_dir: str, model_name: str = "wordlist", k: int = 50) -> DataFrame:
     """Top-k spam report with truth: writes the report and returns ranked rows with the shared precision."""
-    # At most k rows, used four times (file, precision, printed false positives, result): kept in
-    # memory rather than rescoring the test split each time; lost blocks recompute from lineage.
-    top = _top_with_truth(spark, tables_dir, model_name, k).persist()
+    # At most k rows, which the file, the printed false positives and the result share.
+    schema = "rank int, doc_id long, p_spam double, label string, y int"
+    top = spark.createDataFrame(_top_with_truth(spark, tables_dir, model_name, k).select("rank", "doc_id", "p_spam", "label", "y").collect(), schema)
     precision = ev.precision_at_k(top, k)
-    write_lines(ev.report_lines(top, precision), new_work_dir(spark, "top_report"), ["line_no"])
+    write_lines(ev.report_lines(top, precision), new_work_dir(spark, "top_report"), ["line_no"], one_file=True)
     p = precision.first()["precision"]
-    # The false positives are at most k rows, so printing them on the driver is bounded.
     for r in ev.top_false_positives(top).orderBy("rank").collect():
         print(f"false positive: rank {r['rank']} doc_id {r['doc_id']} p_spam {r['p_spam']:.6f} label {r['label']}")
     return top.select("rank", "doc_id", "p_spam", "y", F.lit(p).cast("double").alias("precision"))
@@ -155,7 +160,7 @@ def write_predictions(
     spark: SparkSession, tables_dir: str, model_name: str = "wordlist", output: str | None = None
 ) -> DataFrame:
     """Test predictions in the outside trainer's text format, written to ``output`` in test catalog order."""
-    lines = prediction_file_lines(spark, tables_dir, model_name)
+    lines = freeze(prediction_file_lines(spark, tables_dir, model_name))
     write_lines(lines, output or new_work_dir(spark, "predictions"), ["row_no"])
     return lines
 
