@@ -13,6 +13,8 @@ with a count. So a pair that nearly every text has is still a small share of the
 from __future__ import annotations
 
 import hashlib
+import uuid
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +24,22 @@ from pyspark.sql import functions as F
 from mailsift.llm.rows import documents, map_batches, tokenizer_file, written
 from mailsift.llm.vocab import WordMemory, byte_bpe_encoding
 
-BLOCK_CHARACTERS = 8_000_000  # text that is aligned and counted together
+BLOCK_CHARACTERS = 8_000_000  # text whose links are counted together
+PART_CHARACTERS = 500_000  # text that is aligned at once
+REMEMBERED_WORDS = 300_000
 LANE = 256  # tokens of one text that a pointer walks over
 
 SPACE = "▁"  # how pieces write a space
 
 BLOCKS = (
-    "doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
+    "block string, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
     "groups_sha256 array<string>, links binary, pairs array<long>, counts array<long>"
 )
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
 class TokenPair:
-    """Ids of a text by a byte-level vocabulary (A) and by a piece model (B), as bytes of 32-bit integers.
+    """Ids of a text by a byte-level vocabulary (A) and by a piece model (B), as bytes of native 32-bit integers.
 
     A text gets a space in front. Words are encoded one by one: no token of either has a space behind
     another character.
@@ -56,25 +60,25 @@ class TokenPair:
         ids = range(encoding.max_token_value + 1)
         self.a_sizes = np.array([0 if i in {encoding.encode_single_token(s) for s in special} else len(encoding.decode_single_token_bytes(i)) for i in ids])
         self.b_sizes = np.array([len(b) for b in self.bytes_of_piece])
-        alone = [model.piece_to_id(SPACE)]
+        alone, encode_pieces = [model.piece_to_id(SPACE)], model.encode_as_ids
 
         def encode(piece: str) -> tuple[bytes, bytes] | None:
             """Ids of a piece that starts with a space; None if model B doesn't give its bytes back."""
             if not piece:
                 return b"", b""
-            b = model.encode(piece[1:], num_threads=1) if len(piece) > 1 else alone
-            if b"".join(map(self.bytes_of_piece.__getitem__, b)) != piece.encode():
+            b = encode_pieces(piece[1:]) if len(piece) > 1 else alone
+            if b"".join([self.bytes_of_piece[i] for i in b]) != piece.encode():
                 return None
-            return np.array(encoding.encode_ordinary(piece), "<u4").tobytes(), np.array(b, "<u4").tobytes()
+            return array("I", encoding.encode_ordinary(piece)).tobytes(), array("I", b).tobytes()
 
-        self.memory = WordMemory(encode)
+        self.memory = WordMemory(encode, REMEMBERED_WORDS)
 
     def encode(self, text: str | None) -> tuple[bytes, bytes]:
         """Both rows of ids; none for a text that is empty or that B can't give back."""
         values = self.memory.values_of(" " + text) if text else []
         if None in values:
             return b"", b""
-        return b"".join(a for a, _ in values), b"".join(b for _, b in values)
+        return b"".join([a for a, _ in values]), b"".join([b for _, b in values])
 
 
 def walk(a_ends: np.ndarray, b_ends: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,26 +128,39 @@ class _Align:
         self.b_texts = len(a)
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
-        blocks, ids, pairs, size = [], [], [], 0
+        rows, parts, ids, encoded, size, aligned = [], [], [], [], 0, 0
         for doc_id, cell in zip(batch["doc_id"].to_pylist(), batch["text"]):
             text = cell.as_py()
             ids.append(doc_id)
-            pairs.append(self.tokens.encode(text))
+            encoded.append(self.tokens.encode(text))
             size += len(text or "")
-            if size >= BLOCK_CHARACTERS:
-                blocks.append(self.block(ids, pairs))
-                ids, pairs, size = [], [], 0
+            if size >= PART_CHARACTERS:
+                parts.append(self.part(ids, encoded))
+                ids, encoded, size, aligned = [], [], 0, aligned + size
+            if aligned >= BLOCK_CHARACTERS:
+                rows += self.block(parts)
+                parts, aligned = [], 0
         if ids:
-            blocks.append(self.block(ids, pairs))
-        return {name: [block[name] for block in blocks] for name in blocks[0]}
+            parts.append(self.part(ids, encoded))
+        if parts:
+            rows += self.block(parts)
+        return {name: [row[name] for row in rows] for name in rows[0]}
+
+    def block(self, parts: list[dict]) -> list[dict]:
+        """Count the links of all parts; each part's ``links`` then hold places in the first one's ``pairs``."""
+        pairs, counts = np.unique(np.concatenate([part["links"] for part in parts]), return_counts=True)
+        name, none = uuid.uuid4().hex, pairs[:0]
+        return [
+            part | {"block": name, "links": np.searchsorted(pairs, part["links"]).astype("<u4").tobytes(), "pairs": none if k else pairs, "counts": none if k else counts}
+            for k, part in enumerate(parts)
+        ]
 
-    def block(self, doc_ids: list, encoded: list[tuple[bytes, bytes]]) -> dict:
-        """Align the texts of one block; ``links`` holds each link's place in ``pairs``, text by text."""
-        a, b = (np.frombuffer(b"".join(side), "<u4").astype(np.int64) for side in zip(*encoded))
+    def part(self, doc_ids: list, encoded: list[tuple[bytes, bytes]]) -> dict:
+        """Align some texts; ``links`` holds the id pair of each link."""
+        a, b = (np.frombuffer(b"".join(side), np.uint32).astype(np.int64) for side in zip(*encoded))
         n_a, n_b = (np.array([len(x) // 4 for x in side]) for side in zip(*encoded))
         a_first, b_first = (np.concatenate([[0], np.cumsum(n)]) for n in (n_a, n_b))
         i, j, cut = walk(np.cumsum(self.tokens.a_sizes[a]), np.cumsum(self.tokens.b_sizes[b]), a_first)
-        pairs, links, counts = np.unique(a[i] << 32 | b[j], return_inverse=True, return_counts=True)
         link_first, cut_first = np.searchsorted(i, a_first), np.concatenate([[0], np.cumsum(cut)])[a_first]
         return {
             "doc_id": doc_ids,
@@ -152,9 +169,7 @@ class _Align:
             "n_groups": np.diff(cut_first),
             "n_links": np.diff(link_first),
             "groups_sha256": self.digests(a, b, i, j, cut, a_first, b_first),
-            "links": links.astype("<u4").tobytes(),
-            "pairs": pairs,
-            "counts": counts,
+            "links": a[i] << 32 | b[j],
         }
 
     def digests(self, a, b, i, j, cut, a_first, b_first) -> list[str]:
@@ -178,14 +193,13 @@ class _Align:
 
 
 def align(docs: DataFrame, bytes_file: str, pieces_file: str) -> DataFrame:
-    """Align all texts of ``docs`` (``doc_id``, ``text``); a stored table with one row per block of texts.
+    """Align all texts of ``docs`` (``doc_id``, ``text``); a stored table with one row for some texts each.
 
     ``bytes_file`` is a byte-level vocabulary (A), ``pieces_file`` a piece model (B) that puts a space before a
     text; A's texts get one too. Special tokens inside texts are plain text. Null and empty texts, and those whose bytes B doesn't
     give back, have no tokens. Repeated rows count as often as they come.
     """
-    blocks = map_batches(docs.select("doc_id", "text"), _Align(bytes_file, pieces_file), BLOCKS)
-    return written(blocks.withColumn("block", F.monotonically_increasing_id()), "aligned-blocks")
+    return written(map_batches(docs.select("doc_id", "text"), _Align(bytes_file, pieces_file), BLOCKS), "aligned-blocks")
 
 
 def linked_ids(blocks: DataFrame) -> DataFrame:

@@ -20,24 +20,35 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # Splits a text into the units whose bytes are merged, one by one.
 BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words kept in memory by one Python worker; the memory is emptied when it is full.
+# Words kept in memory by one Python worker. Long ones, such as paragraphs in a script without spaces,
+# rarely come again and aren't kept.
 REMEMBERED_WORDS = 700_000
+LONGEST_REMEMBERED = 40
 
 _SPACE_AFTER_WHITE = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 
 
 class WordMemory(dict):
-    """Values of ``encode(" " + word)`` by word."""
+    """Values of ``encode(" " + word)`` by word.
 
-    def __init__(self, encode):
+    When half of the space is full, the words in it become the old ones, and the former old ones go.
+    An old word that is asked for again is kept, so frequent words stay for good.
+    """
+
+    def __init__(self, encode, most: int = REMEMBERED_WORDS):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most, self.old = encode, most, {}
 
     def __missing__(self, word: str):
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = self.encode(" " + word)
+        value = self.old.get(word)
+        if value is None:
+            value = self.encode(" " + word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if 2 * len(self) >= self.most:
+                self.old = dict(self)
+                self.clear()
+            self[word] = value
         return value
 
     def values_of(self, text: str) -> list:

@@ -72,6 +72,7 @@ def _links_of_long(a: list, b: list) -> list:
 def test_alignment_agrees_with_overlapping_spans(spark, monkeypatch, characters, lane):
     monkeypatch.setattr(token_alignment, "LANE", lane)
     monkeypatch.setattr(token_alignment, "BLOCK_CHARACTERS", characters)
+    monkeypatch.setattr(token_alignment, "PART_CHARACTERS", characters // 3)
     docs = spark.createDataFrame([(i, text, "x") for i, text in enumerate(ODD)], "doc_id long, text string, pair string")
     blocks = align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     found = document_links(blocks, linked_ids(blocks)).orderBy("doc_id").collect()
