@@ -8,6 +8,7 @@ A rule whose matches share no trigram searches every text. All of it is built-in
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -75,6 +76,21 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
+def named(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it. Every step doubles the reach, so few steps cover any list."""
+
+    def step(done: Column, k: Column) -> Column:
+        return F.transform(done, lambda x, i: combine(x, F.get(done, i - F.pow(F.lit(2), k).cast("int"))))
+
+    last = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), last), values, step)
+
+
 def spans(text: Column, rule: Rule, order: int) -> Column:
     """The rule's matches, leftmost first and without overlap; places are in code points.
 
@@ -83,15 +99,10 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
     gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
     sizes = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.length)
     counted = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.length)
-
-    def place(done: Column, piece: Column) -> Column:
-        start = F.when(F.size(done) > 0, F.element_at(done, -1)["end"]).otherwise(0) + piece["gap"]
-        end = start + piece["size"]
-        span = F.array(F.struct(start, F.lit(order), end, F.lit(rule.kind), piece["counted"])).cast(SPANS)
-        return F.concat(done, span)
-
-    pieces = F.arrays_zip(gaps.alias("gap"), sizes.alias("size"), counted.alias("counted"))
-    placed = F.aggregate(F.filter(pieces, lambda piece: piece["size"].isNotNull()), no_spans(), place)
+    steps = F.zip_with(F.slice(gaps, 1, F.greatest(F.size(gaps) - 1, F.lit(0))), sizes, lambda gap, size: gap + size)
+    ends = named(steps, lambda values: running(values, lambda a, b: a + F.coalesce(b, F.lit(0))))
+    places = F.arrays_zip(ends.alias("end"), sizes.alias("size"), counted.alias("counted"))
+    placed = F.transform(places, lambda p: F.struct(p["end"] - p["size"], F.lit(order), p["end"], F.lit(rule.kind), p["counted"])).cast(SPANS)
     return F.filter(placed, lambda span: span["counted"] >= rule.least)
 
 
@@ -100,37 +111,48 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Each span has ``start``, ``order`` (the rule's place in ``rules``), ``end`` and ``kind``. A null
     or empty text has none. Repeated rows get the same spans, and rows without an id
-    their own. A column of ``docs`` named ``secrets`` is replaced.
+    their own. A column of ``docs`` named ``secrets`` is replaced, and all others stay.
     """
     queries = {rule: trigram_query(rule.pattern) for rule in rules}
     indexed = tuple(rule for rule in rules if queries[rule])
-    rows, text = docs, F.coalesce(F.col("text"), F.lit(""))
+    # The given columns travel as one, so that none can clash with those added here.
+    rows = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "secrets")).alias("_row"))
+    text = F.coalesce(F.col("text"), F.lit(""))
     if indexed:
         trigrams = sorted({t for rule in indexed for clause in queries[rule] for t in clause})
         found = written(candidates(trigram_index(docs, trigrams), indexed), "secret-candidates")
         found = broadcast_if_small(found.withColumnRenamed("doc_id", "_found_id"))
-        rows = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found_id")), "left").drop("_found_id")
+        rows = rows.join(found, F.col("doc_id").eqNullSafe(F.col("_found_id")), "left")
     parts = []
     for order, rule in enumerate(rules):
         wanted = F.array_contains("_rules", rule.kind) if queries[rule] else text.rlike(rule.pattern)
         parts.append(F.when(wanted, spans(text, rule, order)).otherwise(no_spans()))
-    return rows.withColumn("secrets", F.array_sort(F.concat(*parts))).drop("_rules")
+    return rows.select("_row.*", F.array_sort(F.concat(*parts)).alias("secrets"))
+
+
+CHUNK = 1024  # code points; a piece of a text is looked up in the chunks that hold it
 
 
 def masked(text: Column, secrets: Column) -> Column:
     """The text with each secret replaced by its kind in brackets; of overlapping ones, the first names it."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        named = F.concat(state["done"], before, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(
-            F.when(span["start"] >= state["at"], named).otherwise(state["done"]).alias("done"),
-            F.greatest(state["at"], span["end"]).alias("at"),
-        )
-
-    rest = F.aggregate(secrets, start, step, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, rest).otherwise(text)
+
+    def masked_in(chunks: Column, done: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            some = F.array_join(F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1), "")
+            return F.substring(some, start - first * CHUNK + 1, end - start)
+
+        def masked_piece(span: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(done, i - 1), F.lit(0))
+            return F.when(span["start"] >= before, F.concat(piece(before, span["start"]), F.lit("["), span["kind"], F.lit("]")))
+
+        rest = piece(F.element_at(done, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(secrets, masked_piece), ""), rest)
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    ends = named(F.transform(secrets, lambda span: span["end"]), lambda values: running(values, lambda a, b: F.greatest(a, b)))
+    whole = named(F.struct(chunks.alias("chunks"), ends.alias("done")), lambda v: masked_in(v["chunks"], v["done"]))
+    return F.when(F.size(secrets) > 0, whole).otherwise(text)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

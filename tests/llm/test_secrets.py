@@ -88,3 +88,25 @@ def test_trigram_queries(pattern, clauses):
 
 def test_only_rules_without_fixed_text_scan_everything():
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) is None] == ["hex"]
+
+
+def test_time_grows_with_the_matches_of_a_text(spark):
+    from time import perf_counter
+
+    # Made-up credentials, many in one text.
+    took = {}
+    for n in (500, 4_000, 32_000):
+        text = " ".join(f"token=value{i:06}" for i in range(n))
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = perf_counter()
+        row = find_secrets(docs).select("secrets", masked(F.col("text"), F.col("secrets")).alias("text")).first()
+        took[n] = perf_counter() - start
+        assert [s["start"] for s in row["secrets"]] == [18 * i for i in range(n)]
+        assert row["text"] == " ".join(["[assign]"] * n)
+    assert took[32_000] < 16 * max(0.3, took[4_000])
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "token=abcdefgh", "a", "b", "c")], "doc_id long, text string, _rules string, _found_id string, _row string")
+    row = find_secrets(docs).first()
+    assert row[:5] == (1, "token=abcdefgh", "a", "b", "c") and len(row["secrets"]) == 1
