@@ -9,9 +9,10 @@ on examples written for formats that the patterns leave out.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -304,14 +305,31 @@ def train(texts: list[str], epochs: int = EPOCHS, seed: int = 0) -> SpanField:
 def fit(docs: DataFrame, most: int = TRAINING_TEXTS) -> SpanField:
     """Learn from about ``most`` texts with a digit or an at sign, drawn by a hash of their ids.
 
-    Training reads a passage around the first one in each.
+    Training reads a passage around one of these signs in each: the next one after a place drawn from the
+    whole text, or the first where none follows.
     """
-    cue = F.regexp_instr("text", F.lit("[0-9@]"))
+    sign = F.lit("[0-9@]")
+    skipped = F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(F.lit(1), F.length("text"))).cast("int")
+    later = F.regexp_instr(F.substring("text", skipped + 1, F.length("text")), sign)
+    cue = F.when(later > 0, skipped + later).otherwise(F.regexp_instr("text", sign))
     rows = docs.select("doc_id", F.substring("text", F.greatest(F.lit(1), cue - 60), F.lit(300)).alias("text"), cue.alias("cue")).where("cue > 0")
     n = max(1, rows.count())
     return train([r["text"] for r in sorted(rows.where(F.pmod(F.xxhash64("doc_id", F.lit("spans")), F.lit(n)) < most).collect())])
 
 
+class Taken:
+    """Answers whether a place overlaps any of some spans, by a search in their order."""
+
+    def __init__(self, spans: list[Span]):
+        places = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in places]
+        self.reach = list(accumulate((end for _, end in places), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.reach[before - 1] > start
+
+
 class _Find:
     def __init__(self, field: SpanField):
         self.field = field
@@ -321,12 +339,9 @@ class _Find:
         for cell in batch["text"]:
             text = cell.as_py() or ""
             known = pattern_spans(text)
-            more = [
-                span
-                for start, end in stretches(text)
-                for span in self.field.find(text, start, end)
-                if not any(span[1] < end and start < span[2] for _, start, end in known)
-            ]
+            taken = Taken(known)
+            found = (span for start, end in stretches(text) for span in self.field.find(text, start, end))
+            more = [span for span in found if not taken.overlaps(*span[1:])]
             fixed.append([dict(zip(("kind", "start", "end"), (KINDS[k], a, b))) for k, a, b in known])
             learned.append([dict(zip(("kind", "start", "end"), (KINDS[k], a, b))) for k, a, b in more])
         return {"doc_id": batch["doc_id"], "fixed": fixed, "learned": learned}

@@ -151,3 +151,14 @@ def test_field_learns_what_patterns_find(texts):
         spans = personal_data.pattern_spans(text)
         right, total = right + len(found & set(spans)), total + len(spans)
     assert total > 10 and right >= 0.9 * total
+
+
+def test_taken_places():
+    from mailsift.llm.personal_data import Taken
+
+    spans = [(0, 5, 9), (1, 2, 30), (2, 40, 41), (3, 6, 7)]
+    taken = Taken(spans)
+    for start in range(45):
+        for end in range(start + 1, 46):
+            assert taken.overlaps(start, end) == any(start < b and a < end for _, a, b in spans)
+    assert not Taken([]).overlaps(0, 9)
