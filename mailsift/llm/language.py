@@ -19,7 +19,7 @@ from mailsift.llm.rows import documents, map_batches, utf8
 WINDOW = 64  # bytes the network reads in one go
 UNITS = 8  # hidden units of each direction
 TRAINING_TEXTS = 1500  # most labelled texts of each language it learns from
-PASSAGE = 400  # characters of a text that training reads
+PASSAGES = 8  # places all over a text from which training draws windows
 STEPS = 200
 UNKNOWN = "und"
 
@@ -167,7 +167,7 @@ def fit(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageMode
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``); rows without a language or text are left out.
 
     It learns from a bounded sample: about ``per_language`` texts of each language, drawn by a hash
-    of their ids, and a passage of each.
+    of their ids. Each whole text is cut into equal parts, and a window is drawn from every part.
     """
     rows = labelled.where("lang is not null and length(text) > 0")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -176,9 +176,10 @@ def fit(labelled: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageMode
         return LanguageModel([], None)
     n = F.create_map(*(F.lit(x) for pair in counts.items() for x in pair))[F.col("lang")]
     draw = F.xxhash64("doc_id", F.lit("language"))
-    start = F.pmod(draw, F.greatest(F.lit(1), F.length("text") - PASSAGE)).cast("int") + 1
-    sample = rows.where(F.pmod(draw, n) < per_language).select("doc_id", "lang", F.substring("text", start, F.lit(PASSAGE)).alias("text"))
-    taken = sorted(sample.collect())
+    size = F.length("text")
+    places = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda part: ((part * size + F.pmod(draw, size)) / PASSAGES).cast("int"))
+    parts = rows.where(F.pmod(draw, n) < per_language).select("doc_id", "lang", "text", F.explode(places).alias("place"))
+    taken = sorted(parts.select("doc_id", "place", "lang", F.substring("text", F.col("place") + 1, F.lit(WINDOW)).alias("text")).collect())
     return LanguageModel(languages, train([r["text"].encode() for r in taken], [languages.index(r["lang"]) for r in taken], len(languages)))
 
 

@@ -89,8 +89,9 @@ def fit(labelled: DataFrame, most: int = LABELLED, directions: int = DIRECTIONS)
 
     It uses a bounded sample: about ``most`` rows, drawn by a hash of their ids.
     """
-    found = map_batches(labelled.select("doc_id", "text", "label"), _TermLists(), "doc_id long, label int, places array<int>, weights array<float>")
-    rows = sorted(found.collect())[: 2 * most]
+    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, labelled.count()))) < most)
+    found = map_batches(drawn.select("doc_id", "text", "label"), _TermLists(), "doc_id long, label int, places array<int>, weights array<float>")
+    rows = sorted(found.collect())
     if not rows:
         return None
     terms = np.zeros((len(rows), N_TERMS), np.float32)
