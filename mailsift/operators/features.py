@@ -2,8 +2,8 @@
 
 Term counts are an explode of each document's tokens and a grouped count whose map-side partial
 aggregation finishes each document's counts before the shuffle. Matching against a lexicon is an equality join on ``term``: a keyword
-list is broadcast after its size is checked, a vocabulary-sized lexicon is joined by shuffle, and
-adaptive execution splits the partition of a very common term such as the ``$`` marker.
+list is broadcast after its size is checked. Of a vocabulary-sized lexicon only the most common terms
+are, such as the ``$`` marker that every document has, and the others are joined by shuffle.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.numbering import number_rows
 from mailsift.functions.text import spam_class
-from mailsift.session import broadcast_if_small
+from mailsift.session import broadcast_if_small, join_frequent
 
 
 def term_frequencies(
@@ -51,8 +51,7 @@ def match_lexicon(tf: DataFrame, lex: DataFrame) -> DataFrame:
 
     A term shared by several lines gives one row per line; lines that match nothing give no rows.
     """
-    small = broadcast_if_small(lex.select("feature_id", "term"))
-    return tf.join(small, "term").select("doc_id", F.col("feature_id").cast("int"), "tf")
+    return join_frequent(tf, lex.select("feature_id", "term"), "term").select("doc_id", F.col("feature_id").cast("int"), "tf")
 
 
 def feature_matrix(docs: DataFrame, lex: DataFrame, tf: DataFrame | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from mailsift.functions.numbering import number_rows
 from mailsift.functions.sparse import sparse_rows
 from mailsift.operators.features import term_frequencies
 from mailsift.operators.logistic import fit_logistic_l2, train_rows
-from mailsift.session import broadcast_if_small, ship_package
+from mailsift.session import broadcast_if_small, join_frequent, ship_package
 
 HEADER_LINES = 6
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -109,11 +109,10 @@ def margins(features: DataFrame, weights: DataFrame) -> DataFrame:
     """``(doc_id, margin)`` = Σ tf·weight for every row of ``features``; 0 when nothing matches.
 
     ``features`` has ``doc_id`` and ``entries`` (``feature_id``, ``tf``). The weights are broadcast
-    when their size allows, otherwise joined by shuffle on ``feature_id``.
+    when their size allows, otherwise those of the most common features are.
     """
     long = features.select("doc_id", F.inline("entries"))
-    w = broadcast_if_small(weights.select("feature_id", "weight"))
-    sums = long.join(w, "feature_id").groupBy("doc_id").agg(F.sum(F.col("tf") * F.col("weight")).alias("margin"))
+    sums = join_frequent(long, weights.select("feature_id", "weight"), "feature_id").groupBy("doc_id").agg(F.sum(F.col("tf") * F.col("weight")).alias("margin"))
     return features.select("doc_id").join(sums, "doc_id", "left").select(
         "doc_id", F.coalesce("margin", F.lit(0.0)).alias("margin")
     )
@@ -146,8 +145,8 @@ def score_terms(docs_tf: DataFrame, docs: DataFrame, model: DataFrame) -> DataFr
     A term shared by several features counts for each; weights with no term add nothing; every
     row of ``docs`` gets a score, empty ones a margin of 0.
     """
-    w = broadcast_if_small(model.where(F.col("term").isNotNull()).select("term", "weight"))
-    sums = docs_tf.join(w, "term").groupBy("doc_id").agg(F.sum(F.col("tf") * F.col("weight")).alias("margin"))
+    known = model.where(F.col("term").isNotNull()).select("term", "weight")
+    sums = join_frequent(docs_tf, known, "term").groupBy("doc_id").agg(F.sum(F.col("tf") * F.col("weight")).alias("margin"))
     scored = docs.select("doc_id").join(sums, "doc_id", "left").select(
         "doc_id", F.coalesce("margin", F.lit(0.0)).alias("margin")
     )

@@ -5,8 +5,8 @@
 * Naive Bayes (Gaussian or multinomial) over the keyword counts;
 * refinement: the strongest unigram terms appended to a seed list, then retrained.
 
-Trained weights are tables ``(feature_id, weight)``; each model is trained once per Spark
-application and corpus folder and reused by the jobs that report on it.
+Trained weights are tables ``(feature_id, weight)``. Each model is trained once per Spark application
+and state of the store, and scores the test split once; the jobs that report on it share both.
 """
 
 from __future__ import annotations
@@ -122,7 +122,7 @@ def _logistic_experiment(spark: SparkSession, tables_dir: str, lexicon: str, nam
     weights = trained_weights(spark, tables_dir, lexicon)
     lex = corpus.lexicon_of(spark, tables_dir, lexicon)
     test = corpus.features(spark, tables_dir, lexicon).where(F.col("split") == "test")
-    scored = md.score_documents(test, weights)
+    scored = corpus.derived(spark, tables_dir, f"scores:{lexicon}", lambda: md.score_documents(test, weights))
     _write_model_and_predictions(spark, name, model_table(weights, lex), scored, corpus.catalogs(spark, tables_dir))
     return quality(scored, docs)
 
@@ -164,8 +164,12 @@ def choose_regularisation(
 
 def naive_bayes_experiment(spark: SparkSession, tables_dir: str, list_name: str = "manual", kind: str = "gaussian") -> DataFrame:
     """Naive Bayes on keyword counts: train, classify the test split, report its quality."""
-    lex = corpus.keyword_lexicon(spark, tables_dir, list_name)
-    scored = md.naive_bayes(corpus.features(spark, tables_dir, list_name), corpus.lexicon_size(lex), kind)
+
+    def build() -> DataFrame:
+        lex = corpus.keyword_lexicon(spark, tables_dir, list_name)
+        return md.naive_bayes(corpus.features(spark, tables_dir, list_name), corpus.lexicon_size(lex), kind)
+
+    scored = corpus.derived(spark, tables_dir, f"scores:bayes:{kind}:{list_name}", build)
     return quality(scored, corpus.documents(spark, tables_dir))
 
 
@@ -188,17 +192,18 @@ def refine_and_retrain(spark: SparkSession, tables_dir: str, seed_list: str = "s
 
     lex = _memo_model(spark, tables_dir, ("refined_lexicon", seed_list, n), build)
     docs = corpus.documents(spark, tables_dir)
-    feats = freeze(fx.feature_matrix(docs, lex))
+    feats = corpus.derived(spark, tables_dir, f"features:refined:{seed_list}:{n}", lambda: fx.feature_matrix(docs, lex))
     weights = _memo_model(
         spark, tables_dir, ("refined_weights", seed_list, n), lambda: fit_lexicon_model(spark, feats, lex)
     )
-    scored = md.score_documents(feats.where(F.col("split") == "test"), weights)
+    test = feats.where(F.col("split") == "test")
+    scored = corpus.derived(spark, tables_dir, f"scores:refined:{seed_list}:{n}", lambda: md.score_documents(test, weights))
     _write_model_and_predictions(spark, "refined", model_table(weights, lex), scored, corpus.catalogs(spark, tables_dir))
     return quality(scored, docs)
 
 
 def compare_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four experiments side by side on the same test split."""
+    """The four experiments side by side on the same test split, from the scores that each has stored."""
     docs = corpus.documents(spark, tables_dir)
     n = docs.where((F.col("split") == "test") & F.col("label").isNotNull()).count()
     runs = {
@@ -207,12 +212,11 @@ def compare_experiments(spark: SparkSession, tables_dir: str) -> DataFrame:
         "wordlist_naive_bayes": naive_bayes_experiment(spark, tables_dir),
         "refined_logistic": refine_and_retrain(spark, tables_dir),
     }
-    rows = None
+    rows = []
     for name, metrics in runs.items():
-        wide = metrics.groupBy().pivot("metric", ["accuracy", "precision", "precision_at_50"]).agg(F.first("value"))
-        part = wide.select(F.lit(name).alias("experiment"), F.lit(n).cast("long").alias("n"), "accuracy", "precision", "precision_at_50")
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+        found = {r["metric"]: r["value"] for r in metrics.collect()}
+        rows.append((name, n, found["accuracy"], found["precision"], found["precision_at_50"]))
+    return spark.createDataFrame(rows, "experiment string, n long, accuracy double, precision double, precision_at_50 double")
 
 
 def naive_bayes_reported_accuracy(spark: SparkSession, tables_dir: str, list_name: str = "manual") -> DataFrame:

@@ -71,7 +71,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], weight: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to ``table``, which has one row per key and in ``weight`` how many ``rows`` have it.
+    """Join ``rows`` to ``table``, which says in ``weight`` how many ``rows`` have each of its keys.
 
     A small table is broadcast. Of a large one only the heaviest keys are, at most ``MOST_HEAVY_KEYS``;
     their rows stay where they are, and only the others are shuffled. So no task receives a hot key,
@@ -84,7 +84,20 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str], weight: str
     is_heavy = F.col(weight) * MOST_HEAVY_KEYS >= size["total"]
     heavy, others = table.where(is_heavy).drop(weight), table.where(~is_heavy).drop(weight)
     rest = rows.join(F.broadcast(heavy.select(keys)), keys, "left_anti")
-    return rows.join(F.broadcast(heavy), keys).unionByName(rest.join(others, keys, how))
+    # Dealt out anew, because a table that lies in one partition would draw all rows there.
+    return rows.join(F.broadcast(heavy), keys).unionByName(rest.join(others.repartition(*keys), keys, how))
+
+
+def join_frequent(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` to ``table`` on a ``key`` that very many rows may share, such as a common term.
+
+    A small table is broadcast; for a large one, the rows of each key are counted and :func:`join_counted`
+    keeps those of the heaviest keys where they are.
+    """
+    if table.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
+        return rows.join(F.broadcast(table), key)
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return join_counted(rows, freeze(table.join(counts, key)), [key], "_rows")
 
 
 _SHIPPED: set[str] = set()

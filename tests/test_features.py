@@ -104,3 +104,51 @@ def test_keep_and_stop_terms_filter_counts(spark):
     assert kept == {k: v for k, v in full.items() if k[1] in {"win", "$"}}
     dropped = {(r["doc_id"], r["term"]): r["tf"] for r in fx.term_frequencies(docs, stop_terms=keep).collect()}
     assert dropped == {k: v for k, v in full.items() if k[1] not in {"win", "$"}}
+
+
+def test_common_terms_of_a_large_vocabulary_stay_in_place(spark, monkeypatch):
+    from mailsift import session
+
+    # Made-up documents that all hold the end marker, and few other common terms.
+    docs = spark.range(3000).repartition(6).selectExpr("id AS doc_id", "'spam' AS label", "'train' AS split", "concat('w', id % 900, ' x', id % 700, ' $') AS text")
+    tf, vocabulary = fx.term_frequencies(docs), fx.vocabulary(docs)
+    lex = vocabulary.withColumn("word", F.col("term"))
+    expected = {(r["doc_id"], r["feature_id"]): r["tf"] for r in fx.match_lexicon(tf, lex).collect()}
+    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 100)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = fx.match_lexicon(tf, lex)
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert {(r["doc_id"], r["feature_id"]): r["tf"] for r in found.collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # A third of all rows is the marker's, yet no task has much more than its share.
+    assert len(expected) == 9000 and max(tasks) < 1500
+
+
+def test_documents_are_routed_by_the_train_catalog(spark):
+    docs = spark.createDataFrame([(1,), (2,), (3,)], "doc_id long")
+    catalog = spark.createDataFrame([(2, 1), (2, 1), (9, 0)], "doc_id long, y int")
+    assert {tuple(r) for r in fx.route_by_catalog(docs, catalog).collect()} == {(1, "test"), (2, "train"), (3, "test")}
+
+
+def test_corpus_counts_by_hand(spark):
+    docs = spark.createDataFrame(
+        [(1, "spam", "train", "win $"), (2, "SPAM", "test", "hi you $"), (3, None, "train", ""), (4, "ham", "train", "$")],
+        "doc_id long, label string, split string, text string",
+    )
+    errors = spark.createDataFrame([(3, "empty_file")], "doc_id long, reason string")
+    found = {r["metric"]: r["n"] for r in fx.corpus_counts(docs, errors, fx.vocabulary(docs)).collect()}
+    assert found == {
+        "documents": 4, "labelled": 3, "spam": 1, "train": 3, "test": 1, "train_labelled": 2, "test_labelled": 1, "tokens": 6, "errors": 1, "terms": 4
+    }
+
+
+def test_stored_documents_by_id(spark):
+    from mailsift.sources.store import read_documents
+
+    store = spark.createDataFrame([(1, "spam", "train", "a $", None), (2, None, "test", "", "x")], "doc_id long, label string, split string, text string, reason string")
+    wanted = spark.createDataFrame([(2,), (2,), (7,), (None,)], "id int")
+    assert [tuple(r) for r in read_documents(store, wanted).collect()] == [(2, None, "test", "")]
+    assert read_documents(store).count() == 2
