@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.rows import documents, map_batches, tokenizer_file, written
 from mailsift.llm.vocab import IdEncoder
+from mailsift.session import join_counted
 
 # Tokens in which the sources' target shares hold, up to one document per source.
 WINDOW_TOKENS = 1 << 18
@@ -39,10 +40,10 @@ def running_total(df: DataFrame, order_by: Sequence[str], value: str, name: str,
     ranged = written(ranged, "running-total")
     inside = Window.partitionBy("_part", *group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*group_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = ranged.groupBy("_part", *group_by).agg(F.sum(value).alias("_sum"))
+    parts = ranged.groupBy("_part", *group_by).agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_rows"))
     parts = parts.withColumn("_before", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum")
     return (
-        ranged.join(F.broadcast(parts), ["_part", *group_by])
+        join_counted(ranged, parts, ["_part", *group_by], "_rows")
         .withColumn(name, F.col("_before") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
         .drop("_part", "_before")
     )
@@ -56,14 +57,14 @@ def schedule(sizes: DataFrame, shares: Mapping[str, float] | None = None, window
     of the corpus, so that all queues run dry together. Queues that run dry earlier leave their
     part of later windows to the others. Every document is scheduled.
     """
-    totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("_of_source"))
+    totals = sizes.groupBy("source").agg(F.sum("n_tokens").alias("_of_source"), F.count(F.lit(1)).alias("_rows"))
     everything = totals.agg(F.sum("_of_source").alias("_all"))
     share = F.col("_of_source") / F.col("_all")
     for source, wanted in (shares or {}).items():
         share = F.when(F.col("source") == source, F.lit(float(wanted))).otherwise(share)
-    quanta = totals.join(F.broadcast(everything)).select("source", F.greatest(F.lit(1.0), share * window_tokens).alias("_quantum"))
+    quanta = totals.join(F.broadcast(everything)).select("source", F.greatest(F.lit(1.0), share * window_tokens).alias("_quantum"), "_rows")
     queued = running_total(sizes, ["row_id"], "n_tokens", "_ahead", ["source"])
-    rounds = queued.join(quanta, "source").withColumn("window", F.floor(F.col("_ahead") / F.col("_quantum")))
+    rounds = join_counted(queued, quanta, ["source"], "_rows").withColumn("window", F.floor(F.col("_ahead") / F.col("_quantum")))
     return running_total(
         rounds.select("row_id", "source", "n_tokens", "window"), ["window", "source", "row_id"], "n_tokens", "position"
     )
