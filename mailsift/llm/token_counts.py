@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm.rows import documents, map_batches, tokenizer_file
+from mailsift.llm.rows import documents, map_batches, tokenizer_file, written
 from mailsift.llm.vocab import TokenCounter
-from mailsift.session import new_work_dir
+from mailsift.session import join_counted, new_work_dir
 
 CACHE_SCHEMA = "content_digest binary, tokenizer_digest string, n_tokens long"
 
@@ -59,20 +59,18 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
         entries = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer_digest") == version)
         return entries.groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens"))
 
-    missing = (
-        hashed.groupBy("content_digest")
-        .agg(F.min("doc_id").alias("_first_id"))
-        .join(stored(), "content_digest", "left_anti")
-        .withColumnRenamed("content_digest", "_missing")
-    )
+    sizes = written(hashed.select("doc_id", "content_digest", F.octet_length("text").cast("long").alias("n_bytes")), "content-digests")
+    copies = sizes.groupBy("content_digest").agg(F.min("doc_id").alias("_first_id"), F.count(F.lit(1)).alias("_copies"))
+    copies = written(copies, "distinct-contents")
+    missing = copies.join(stored(), "content_digest", "left_anti").select(F.col("content_digest").alias("_missing"), "_first_id")
     # A text may have only rows without an id.
     same = (F.col("content_digest") == F.col("_missing")) & F.col("doc_id").eqNullSafe(F.col("_first_id"))
     texts = hashed.join(missing.hint("shuffle_hash"), same, "left_semi")
     counted = map_batches(texts.select("content_digest", "text"), _Count(tokenizer), "content_digest binary, n_tokens long")
     counted = counted.dropDuplicates(["content_digest"])
     counted.select("content_digest", F.lit(version).alias("tokenizer_digest"), "n_tokens").write.mode("append").parquet(cache)
-    sizes = hashed.select("doc_id", "content_digest", F.octet_length("text").cast("long").alias("n_bytes"))
-    return sizes.join(stored(), "content_digest").select("doc_id", "n_bytes", "n_tokens")
+    known = copies.select("content_digest", "_copies").join(stored(), "content_digest")
+    return join_counted(sizes, known, ["content_digest"], "_copies").select("doc_id", "n_bytes", "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
