@@ -24,6 +24,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 TILE = 1024  # words in a tile
 TILE_LETTERS = 1 << 24  # and their letters, where words are very long
+TASK_WORDS = 20_000  # words of the vocabulary for each task
 BLOCK = 16_384  # most words of a group that one task compares with each other
 
 NEAR = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("form_n", pa.int64()), ("form", pa.string())])
@@ -141,7 +142,7 @@ def near_words(vocabulary: DataFrame, block: int = BLOCK) -> DataFrame:
 
     ``form`` is the most frequent near word; of equally frequent ones, the first in code-point order.
     Groups of more than ``block`` words are cut into blocks, and each pair of blocks meets in a task
-    of its own. ``vocabulary`` has distinct words and is read twice.
+    of its own. ``vocabulary`` has distinct words and is read three times.
     """
     ship_package(vocabulary.sparkSession)
     # A word is the longer one in some pairs and the shorter one in others.
@@ -159,7 +160,9 @@ def near_words(vocabulary: DataFrame, block: int = BLOCK) -> DataFrame:
     task = F.least("block", "_other") * F.col("_blocks") + F.greatest("block", "_other")
     met = placed.select(*group, (F.col("block") != F.col("_other")).alias("across"), task.alias("task"), "block", "word", "n")
     unit = ["first_half", "length", "across", "half", "task"]
-    found = met.repartition(*unit).sortWithinPartitions(*unit).mapInArrow(_compare, "word string, n_near long, form_n long, form string")
+    # Few bytes make much work here, so the number of tasks follows the number of words.
+    tasks = max(vocabulary.sparkSession.sparkContext.defaultParallelism, -(-vocabulary.count() // TASK_WORDS))
+    found = met.repartition(tasks, *unit).sortWithinPartitions(*unit).mapInArrow(_compare, "word string, n_near long, form_n long, form string")
     # The greatest count and then the first word: the least of both with the count turned round.
     best = F.min(F.struct((-F.col("form_n")).alias("n"), F.col("form").alias("form")))
     found = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best"))
