@@ -6,10 +6,10 @@ built-in expressions; invalid ones are kept aside as rejects instead of aborting
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.sources.listing import listed_files, one_name
 from mailsift.sources.tables import read_table
 
 INDEX_SEPARATOR = "../data/inmail."
@@ -41,14 +41,6 @@ def scan_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return message_files(read_table(spark, tables_dir, "mail_raw")).drop("file_id")
 
 
-def listed_files(files: DataFrame) -> DataFrame:
-    """``file_path`` of every file that a file source lists, also of the empty ones that Spark never reads."""
-    spark = files.sparkSession
-    # One call hands over all names; asking for them one by one takes a call each.
-    names = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", files._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"file_path": pa.array(names.split("\n") if names else [], pa.string())}))
-
-
 def mail_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``inmail.<id>`` anywhere under ``folder``, with the columns of the ``mail_raw`` table.
 
@@ -63,7 +55,8 @@ def mail_folder(spark: SparkSession, folder: str) -> DataFrame:
         "length",
         "content",
     )
-    empty = listed_files(files).join(files.select("_metadata.file_path"), "file_path", "left_anti").select(
+    read = files.select(one_name(F.col("_metadata.file_path")).alias("file_path"))
+    empty = listed_files(files).join(read, "file_path", "left_anti").select(
         F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
         F.lit(None).cast("timestamp").alias("received_at"),
         F.lit(None).cast("string").alias("recipient"),
