@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mailsift.llm import exact_duplicates, language, near_duplicates, packing, secrets
 from mailsift.llm.rows import documents, tokenizer_file, written
 from mailsift.session import broadcast_if_small
+from mailsift.sources.listing import has_row_numbers, with_row_numbers
 
 
 # A text of some length in which no language reaches this share of the probability is in none of them.
@@ -27,8 +28,9 @@ def numbered(docs: DataFrame) -> DataFrame:
 
     Stages judge rows by this number. So rows with the same id, or without one, are judged each on their own.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "lang", F.struct(*docs.columns).alias("row"))
-    return written(texts, "numbered-rows")
+    stored = docs if has_row_numbers(docs) else written(docs, "documents")
+    rows = with_row_numbers(stored, "_number")
+    return rows.select(F.col("_number").alias("doc_id"), "text", "lang", F.struct(*docs.columns).alias("row"))
 
 
 def without(rows: DataFrame, rejected: DataFrame, unless: Column | None = None) -> DataFrame:
