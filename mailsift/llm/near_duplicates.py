@@ -6,6 +6,8 @@ Two texts link when the Jaccard similarity of their sets reaches a share. The jo
 2. Sets that similar must share one of their rarest shingles (a quarter of them, and one more). These
    are the keys under which documents meet. Shingles that repeat across many texts count as
    frequent, by counters over the whole corpus, and so rarely become keys.
+   Two different sets that similar share at least three shingles. So where very many documents have a
+   key, as when a passage repeats all over the corpus, they meet only under pairs of it and another key.
 3. The documents under a key are points in an R-tree of count vectors. Pairs whose overlap cannot
    be large enough drop out; the rest form loose clusters.
 4. Inside a cluster, the shingle sets of the pairs that the tree admits are compared. A pair
@@ -66,7 +68,10 @@ class _Describe:
 
 
 class _Keys:
-    """The rarest shingles of each document's set, enough of them that similar sets share one."""
+    """The rarest shingles of each document's set, enough of them that similar sets share two.
+
+    ``n_keys`` is how many of them it takes to share one.
+    """
 
     def __init__(self, frequency: np.ndarray, share: int):
         self.frequency, self.share = frequency, share
@@ -75,16 +80,17 @@ class _Keys:
         self.shingler = Shingler()
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
-        keys, vectors = [], []
+        keys, vectors, needed = [], [], []
         for text in utf8(batch["text"]):
             one = self.shingler.set_of(text)
             wanted = len(one) - -(-self.share * len(one) // 100) + 1 if len(one) else 0
-            rarest = np.argsort(self.frequency[_counter(one)], kind="stable")[:wanted]
+            rarest = np.argsort(self.frequency[_counter(one)], kind="stable")[: wanted + 1]
+            needed.append(wanted)
             keys.append(one[rarest].view(np.int64))
             vectors.append(count_vector(one).tobytes() if len(one) else b"")
         ends = np.cumsum([0, *map(len, keys)]).astype("int32")
         lists = pa.ListArray.from_arrays(ends, np.concatenate(keys) if keys else np.empty(0, np.int64))
-        return {"doc_id": batch["doc_id"], "counts": vectors, "keys": lists}
+        return {"doc_id": batch["doc_id"], "counts": vectors, "keys": lists, "n_keys": needed}
 
 
 class _LooseClusters:
@@ -190,6 +196,18 @@ def _similar(texts: DataFrame, members: DataFrame, share: int, block_shingles: i
     return links.union(compared(placed))
 
 
+def _meetings(under: DataFrame, name: str) -> DataFrame:
+    """Of ``under`` (``doc_id``, ``key``), the rows whose key others have too, with their number ``n`` and ``first_id``.
+
+    Keys with the same documents under them are one; copies share hundreds.
+    """
+    buckets = under.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"), F.bit_xor(F.xxhash64("doc_id")).alias("_who")
+    )
+    buckets = written(buckets.where("n > 1").groupBy("n", "first_id", "_who").agg(F.min("key").alias("key")).drop("_who"), f"{name}-buckets")
+    return written(under.join(broadcast_if_small(buckets), "key"), f"{name}-members")
+
+
 def near_duplicates(docs: DataFrame, share: int = SHARE, tree_limit: int = TREE_LIMIT, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -205,15 +223,15 @@ def near_duplicates(docs: DataFrame, share: int = SHARE, tree_limit: int = TREE_
     classes = written(sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id")), "classes")
     chosen = classes.select(F.col("first_id").alias("doc_id"), "n_shingles")
 
-    keyed = map_batches(texts, _Keys(_frequencies(described), share), "doc_id long, counts binary, keys array<long>")
+    keyed = map_batches(texts, _Keys(_frequencies(described), share), "doc_id long, counts binary, keys array<long>, n_keys int")
     keyed = written(keyed.join(chosen.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]), "keys")
-    under = keyed.select("doc_id", F.explode("keys").alias("key"))
-    # Keys with the same documents under them are one; copies share hundreds.
-    buckets = under.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_id"), F.bit_xor(F.xxhash64("doc_id")).alias("_who")
-    )
-    buckets = written(buckets.where("n > 1").groupBy("n", "first_id", "_who").agg(F.min("key").alias("key")).drop("_who"), "buckets")
-    met = written(under.join(broadcast_if_small(buckets), "key"), "bucket-members")
+    met = _meetings(keyed.select("doc_id", F.explode(F.slice("keys", F.lit(1), F.col("n_keys"))).alias("key")), "key")
+    crowded = met.where(F.col("n") > tree_limit)
+    # Sets at least two thirds alike share two shingles, unless they are the same.
+    if 3 * share >= 200 and not crowded.isEmpty():
+        both = crowded.select("doc_id", "key").join(keyed.select("doc_id", F.explode("keys").alias("other")), "doc_id").where("key != other")
+        finer = _meetings(both.select("doc_id", F.xxhash64("key", "other").alias("key")), "key-pair")
+        met = met.where(F.col("n") <= tree_limit).unionByName(finer)
     points = met.where(F.col("n") <= tree_limit).select("key", "doc_id").join(keyed.select("doc_id", "n_shingles", "counts"), "doc_id")
     loose = map_groups(points, ["key"], _LooseClusters(share), "a long, b long").union(
         met.where(F.col("n") > tree_limit).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))

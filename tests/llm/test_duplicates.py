@@ -113,6 +113,30 @@ def test_tasks_stay_small_when_unlike_texts_share_a_template(spark, monkeypatch)
     assert len(held) > 10 and max(held) <= 3 * 40  # blocks of about 40 texts, two in a task
 
 
+def test_unlike_texts_with_a_common_passage_are_hardly_compared(spark, monkeypatch):
+    """Made-up texts that all quote one passage; a few of them have near copies."""
+    passage, draw = " ".join(f"p{i}" for i in range(12)), random.Random(3)
+    rows, expected = [], {}
+    for i in range(3000):
+        own = [f"x{draw.randrange(10**6)}" for _ in range(24)]
+        rows.append((i, f"{' '.join(own)} {passage}"))
+        expected[i] = i
+        if i % 300 == 0:
+            rows.append((10_000 + i, f"{' '.join(own)} {passage} end"))
+            expected[10_000 + i] = i
+    compared = []
+
+    def watched(df, key, step, schema):
+        if "text" in df.columns:
+            compared.extend(r["n"] ** 2 // 2 for r in df.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).collect())
+        return map_groups(df, key, step, schema)
+
+    monkeypatch.setattr("mailsift.llm.near_duplicates.map_groups", watched)
+    found = near_duplicates(spark.createDataFrame(rows, DOCS), tree_limit=100)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
+    assert sum(compared) < 0.001 * len(rows) ** 2 / 2
+
+
 def test_near_duplicates_of_documents(spark, small_dir):
     docs = documents(spark, small_dir).select("doc_id", "text")
     assert sorted(map(tuple, near_duplicates(docs).collect())) == _expected_groups([tuple(r) for r in docs.collect()])
