@@ -35,3 +35,34 @@ def test_spam_indicators(docs):
     }
     assert [r["term"] for r in sorted(rows, key=lambda r: r["rank"])] == ["meet", "$", "noon", "money", "win"]
     assert sorted(r["rank"] for r in rows) == [1, 2, 3, 4, 5]
+
+
+def test_quarantine_cutoffs(spark):
+    from mailsift.plans.insights import quarantine_cutoffs
+
+    scores = [(0.9, 1), (0.8, 1), (0.8, 0), (0.7, 1), (0.7, 1), (0.6, 0), (0.1, 0), (0.1000001, 0), (0.95, None)]
+    scored = spark.createDataFrame(scores, "p_spam double, y int")
+    assert [tuple(r) for r in quarantine_cutoffs(scored, (0, 0.25, 0.9, 1)).collect()] == [
+        (0.0, 0.9, 1, 0, 0.25, 0.0), (0.25, 0.7, 4, 1, 1.0, 0.25), (0.9, 0.6, 4, 2, 1.0, 0.5), (1.0, 0.1, 4, 4, 1.0, 1.0)
+    ]
+    assert [tuple(r) for r in quarantine_cutoffs(scored.where("y = 0"), (0,)).collect()] == [(0.0, None, 0, 0, None, 0.0)]
+    assert [tuple(r) for r in quarantine_cutoffs(scored.where("y = 1"), (0,)).collect()] == [(0.0, 0.7, 4, 0, 1.0, None)]
+
+
+def test_terms_that_mislead(spark):
+    from mailsift.plans.insights import wrong_side_terms
+
+    wrong = spark.createDataFrame([(1, "win win meet $", 0), (2, "meet win $", 1), (3, "", 0)], "doc_id long, text string, y int")
+    model = spark.createDataFrame([("win", 1.0), ("win", 0.5), ("meet", -2.0), ("$", 0.0001), (None, 9.0)], "term string, weight double")
+    rows = sorted(map(tuple, wrong_side_terms(wrong, model, 2).collect()))
+    assert rows == [(1, 1, 0, "win", 2, 3.0), (2, 1, 1, "meet", 1, 2.0), (3, 1, 0, None, None, None)]
+
+
+def test_hosts_of_links():
+    from mailsift.functions.links import linked_hosts
+
+    html = """<A HREF=' HTTP://a.example@B.example:80/x'>x</A><a href="https://c.example?q">y</a><a href="/local"><a name=x>
+    <!-- <a href="http://hidden.example"> --><script>'<a href="http://script.example">'</script><a href="http&#58;//d.example./">"""
+    assert linked_hosts(html, None) == ["b.example", "c.example", "d.example"]
+    assert linked_hosts(None, 'see https://E.example, <http://f-g.example/x> "http://h.example" http:// http:///x') == ["e.example", "f-g.example", "h.example"]
+    assert linked_hosts(None, None) == []
