@@ -20,10 +20,10 @@ from mailsift.functions import text as tx
 from mailsift.operators import models as md
 from mailsift.operators.features import term_frequencies
 from mailsift.operators.messages import MISSING_FILE, MISSING_FILE_MESSAGE, extract_messages, stemmed_text
-from mailsift.plans.ingest import labels_by_id
 from mailsift.session import new_work_dir
 from mailsift.sources import mail
 from mailsift.sources import store as st
+from mailsift.sources.mail import read_label_index
 from mailsift.sources.tables import MAIL_RAW, read_table
 
 
@@ -53,25 +53,11 @@ def current_copy_updates(raw: DataFrame) -> DataFrame:
     )
 
 
-def documents_of_copies(copies: DataFrame, labels: DataFrame, test_pct: int = 20, seed: int = 42) -> DataFrame:
-    """Stored document rows ``(doc_id, label, split, text, reason, message)`` for current copies."""
+def documents_of_copies(copies: DataFrame) -> DataFrame:
+    """Text and failure of current copies, as ``(doc_id, text, reason, message)``; a failed one has empty text."""
     parts = extract_messages(copies.select("doc_id", "content"))
-    parsed = parts.select(
-        "doc_id",
-        F.col("error").alias("reason"),
-        "message",
-        F.when(
-            F.col("error").isNull(), stemmed_text(tx.assemble_text(F.col("subject"), F.col("html"), F.col("plain")))
-        ).alias("text"),
-    )
-    return parsed.join(labels, "doc_id", "left").select(
-        "doc_id",
-        "label",
-        tx.split_of(F.col("doc_id"), test_pct, seed).alias("split"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        "reason",
-        "message",
-    )
+    text = stemmed_text(tx.assemble_text(F.col("subject"), F.col("html"), F.col("plain")))
+    return parts.select("doc_id", F.when(F.col("error").isNull(), text).otherwise(F.lit("")).alias("text"), F.col("error").alias("reason"), "message")
 
 
 def latest_rows(log: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -92,47 +78,49 @@ def ingest_stream(
 ) -> None:
     """Run (or resume) the streaming ingest of ``stream`` into the log store at ``store_root``.
 
-    Labelled ids with no file yet are seeded first as ``missing_file`` rows of batch -1; a file of
-    the id replaces them when it arrives. Each batch writes its documents and, as they occur, its
-    failures.
+    Each batch writes the texts of the messages it brought. The labels are written at each start and meet the
+    texts when the store is read, so a restart with a newer index relabels what came before, too.
     """
-    # Labels are parsed once per store, sorted by id, not once per micro-batch.
-    labels = labels_by_id(spark, store_root, label_index)
-    if "batch_id=-1" not in st.committed_attempts(spark, f"{store_root}/docs"):
-        seed = labels.select(
-            "doc_id",
-            "label",
-            tx.split_of(F.col("doc_id")).alias("split"),
-            F.lit("").alias("text"),
-            F.lit(MISSING_FILE).alias("reason"),
-            F.lit(MISSING_FILE_MESSAGE).alias("message"),
-        )
-        st.write_attempt(seed, f"{store_root}/docs", "batch_id=-1")
+    starts = len(st.committed_attempts(spark, f"{store_root}/labels"))
+    st.write_attempt(read_label_index(label_index), f"{store_root}/labels", f"start={starts:06d}")
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         # A replayed batch holds the same rows; once committed it is not written again.
         key = f"batch_id={batch_id}"
-        if key in st.committed_attempts(spark, f"{store_root}/errors"):
-            return
-        docs_path = st.committed_attempts(spark, f"{store_root}/docs").get(key)
-        if docs_path is None:
-            docs_path = st.write_attempt(documents_of_copies(updates, labels), f"{store_root}/docs", key)
-        errors = spark.read.parquet(docs_path).where(F.col("reason").isNotNull())
-        st.write_attempt(errors.select("doc_id", "reason", "message"), f"{store_root}/errors", key)
+        if key not in st.committed_attempts(spark, f"{store_root}/docs"):
+            st.write_attempt(documents_of_copies(updates), f"{store_root}/docs", key)
 
     _run(current_copy_updates(stream).writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
+def _current_documents(spark: SparkSession, store_root: str, test_pct: int = 20, seed: int = 42) -> DataFrame:
+    """Newest text of each message under its newest label; labelled ids without a file count as failures."""
+    labels = max(st.committed_attempts(spark, f"{store_root}/labels").items())[1]
+    schema = "doc_id long, text string, reason string, message string"
+    if st.committed_attempts(spark, f"{store_root}/docs"):
+        texts = latest_rows(st.read_committed(spark, f"{store_root}/docs", schema))
+    else:
+        texts = spark.createDataFrame([], schema)
+    both = texts.withColumn("_file", F.lit(True)).join(spark.read.schema("doc_id long, label string").parquet(labels), "doc_id", "full")
+    no_file = F.col("_file").isNull()
+    return both.select(
+        "doc_id",
+        "label",
+        tx.split_of(F.col("doc_id"), test_pct, seed).alias("split"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        F.when(no_file, F.lit(MISSING_FILE)).otherwise(F.col("reason")).alias("reason"),
+        F.when(no_file, F.lit(MISSING_FILE_MESSAGE)).otherwise(F.col("message")).alias("message"),
+    )
+
+
 def read_stream_store(spark: SparkSession, store_root: str) -> DataFrame:
     """Current documents ``(doc_id, label, split, text)`` of a streaming ingest store."""
-    log = st.read_committed(spark, f"{store_root}/docs")
-    return latest_rows(log).select("doc_id", "label", "split", "text")
+    return _current_documents(spark, store_root).select("doc_id", "label", "split", "text")
 
 
 def read_stream_errors(spark: SparkSession, store_root: str) -> DataFrame:
     """Current error log ``(doc_id, reason, message)`` of a streaming ingest store."""
-    log = st.read_committed(spark, f"{store_root}/docs")
-    return latest_rows(log).where(F.col("reason").isNotNull()).select("doc_id", "reason", "message")
+    return _current_documents(spark, store_root).where(F.col("reason").isNotNull()).select("doc_id", "reason", "message")
 
 
 def stream_ingest_mail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,8 +139,7 @@ def score_stream(spark: SparkSession, stream: DataFrame, model: DataFrame, out_r
     model = model.where(F.col("term").isNotNull()).select("feature_id", "term", "weight")
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        docs = documents_of_copies(updates, updates.sparkSession.createDataFrame([], "doc_id long, label string"))
-        docs = docs.select("doc_id", "text")
+        docs = documents_of_copies(updates).select("doc_id", "text")
         key = f"batch_id={batch_id}"
         if key in st.committed_attempts(spark, f"{out_root}/scores"):
             return
