@@ -66,3 +66,14 @@ def test_hosts_of_links():
     assert linked_hosts(html, None) == ["b.example", "c.example", "d.example"]
     assert linked_hosts(None, 'see https://E.example, <http://f-g.example/x> "http://h.example" http:// http:///x') == ["e.example", "f-g.example", "h.example"]
     assert linked_hosts(None, None) == []
+
+
+def test_wrong_labels_are_suspected(spark):
+    from mailsift.plans.insights import suspect_labels
+
+    # Made-up mails: feature 1 marks spam, feature 2 ham, and three labels are wrong.
+    wrong = {7, 20, 33}
+    rows = [(i, int((i % 2 == 0) != (i in wrong)), [(1 if i % 2 == 0 else 2, 3)]) for i in range(60)] + [(99, None, [(1, 3)]), (100, 0, [])]
+    features = spark.createDataFrame(rows, "doc_id long, y int, entries array<struct<feature_id:int,tf:bigint>>")
+    found = {r["doc_id"]: r["doubt"] for r in suspect_labels(features, 2, 5, 0.8).collect()}
+    assert set(found) == wrong and all(0.8 <= doubt <= 1 for doubt in found.values())
