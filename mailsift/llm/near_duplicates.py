@@ -6,8 +6,9 @@ Two texts link when the Jaccard similarity of their sets reaches a share. The jo
 2. Sets that similar must share one of their rarest shingles (a quarter of them, and one more). These
    are the keys under which documents meet. Shingles that repeat across many texts count as
    frequent, by counters over the whole corpus, and so rarely become keys.
-   Two different sets that similar share at least three shingles. So where very many documents have a
-   key, as when a passage repeats all over the corpus, they meet only under pairs of it and another key.
+   The counters are shared, so a passage that repeats all over a very large corpus may still give keys.
+   These show when the documents under each key are counted: documents that have one choose again, with
+   the crowded keys last in the order.
 3. The documents under a key are points in an R-tree of count vectors. Pairs whose overlap cannot
    be large enough drop out; the rest form loose clusters.
 4. Inside a cluster, the shingle sets of the pairs that the tree admits are compared. A pair
@@ -35,6 +36,7 @@ SHARE = 75  # least similarity that links, in hundredths
 COUNTER_BITS = 20  # shingle frequencies are counted in this many bits' worth of counters
 TREE_LIMIT = 4096  # most documents under one key that one task holds as a tree
 BLOCK_SHINGLES = 4_000_000  # most shingles of a cluster that one task compares
+MOST_CROWDED = 200_000  # keys that can be put last
 PIVOTS = 64  # documents of a large cluster that every block of it sees
 
 
@@ -68,29 +70,32 @@ class _Describe:
 
 
 class _Keys:
-    """The rarest shingles of each document's set, enough of them that similar sets share two.
+    """The rarest shingles of each document's set, enough of them that similar sets share one.
 
-    ``n_keys`` is how many of them it takes to share one.
+    Those in ``crowded``, in order, count as more frequent than all others.
     """
 
-    def __init__(self, frequency: np.ndarray, share: int):
-        self.frequency, self.share = frequency, share
+    def __init__(self, frequency: np.ndarray, share: int, crowded: np.ndarray):
+        self.frequency, self.share, self.crowded = frequency, share, crowded
 
     def start(self) -> None:
         self.shingler = Shingler()
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
-        keys, vectors, needed = [], [], []
+        keys, vectors = [], []
         for text in utf8(batch["text"]):
             one = self.shingler.set_of(text)
             wanted = len(one) - -(-self.share * len(one) // 100) + 1 if len(one) else 0
-            rarest = np.argsort(self.frequency[_counter(one)], kind="stable")[: wanted + 1]
-            needed.append(wanted)
+            order = self.frequency[_counter(one)].astype(np.int16)
+            if len(self.crowded):
+                place = np.searchsorted(self.crowded, one) % len(self.crowded)
+                order[self.crowded[place] == one] += 256
+            rarest = np.argsort(order, kind="stable")[:wanted]
             keys.append(one[rarest].view(np.int64))
             vectors.append(count_vector(one).tobytes() if len(one) else b"")
         ends = np.cumsum([0, *map(len, keys)]).astype("int32")
         lists = pa.ListArray.from_arrays(ends, np.concatenate(keys) if keys else np.empty(0, np.int64))
-        return {"doc_id": batch["doc_id"], "counts": vectors, "keys": lists, "n_keys": needed}
+        return {"doc_id": batch["doc_id"], "counts": vectors, "keys": lists}
 
 
 class _LooseClusters:
@@ -223,15 +228,25 @@ def near_duplicates(docs: DataFrame, share: int = SHARE, tree_limit: int = TREE_
     classes = written(sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first_id")), "classes")
     chosen = classes.select(F.col("first_id").alias("doc_id"), "n_shingles")
 
-    keyed = map_batches(texts, _Keys(_frequencies(described), share), "doc_id long, counts binary, keys array<long>, n_keys int")
-    keyed = written(keyed.join(chosen.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]), "keys")
-    met = _meetings(keyed.select("doc_id", F.explode(F.slice("keys", F.lit(1), F.col("n_keys"))).alias("key")), "key")
+    frequency = _frequencies(described)
+
+    def keys_of(some: DataFrame, crowded: np.ndarray) -> DataFrame:
+        return map_batches(some, _Keys(frequency, share, crowded), "doc_id long, counts binary, keys array<long>")
+
+    none = np.empty(0, np.uint64)
+    keyed = written(keys_of(texts, none).join(chosen.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id"]), "keys")
+    met = _meetings(keyed.select("doc_id", F.explode("keys").alias("key")), "key")
     crowded = met.where(F.col("n") > tree_limit)
-    # Sets at least two thirds alike share two shingles, unless they are the same.
-    if 3 * share >= 200 and not crowded.isEmpty():
-        both = crowded.select("doc_id", "key").join(keyed.select("doc_id", F.explode("keys").alias("other")), "doc_id").where("key != other")
-        finer = _meetings(both.select("doc_id", F.xxhash64("key", "other").alias("key")), "key-pair")
-        met = met.where(F.col("n") <= tree_limit).unionByName(finer)
+    if not crowded.isEmpty():
+        # It takes thousands of documents to crowd a key, so there are few. Beyond the limit the most crowded ones go last.
+        sizes = keyed.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > tree_limit)
+        most = sizes.orderBy(F.desc("n"), "key").limit(MOST_CROWDED).collect()
+        again = written(crowded.select("doc_id").distinct(), "crowded-documents")
+        last = np.sort(np.array([r["key"] for r in most], np.int64).view(np.uint64))
+        rows = keys_of(texts.join(broadcast_if_small(again), "doc_id", "left_semi"), last).dropDuplicates(["doc_id"])
+        rows = rows.join(keyed.select("doc_id", "n_shingles"), "doc_id")
+        keyed = written(keyed.join(broadcast_if_small(again), "doc_id", "left_anti").unionByName(rows), "keys")
+        met = _meetings(keyed.select("doc_id", F.explode("keys").alias("key")), "key")
     points = met.where(F.col("n") <= tree_limit).select("key", "doc_id").join(keyed.select("doc_id", "n_shingles", "counts"), "doc_id")
     loose = map_groups(points, ["key"], _LooseClusters(share), "a long, b long").union(
         met.where(F.col("n") > tree_limit).select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,9 +133,11 @@ def test_unlike_texts_with_a_common_passage_are_hardly_compared(spark, monkeypat
         return map_groups(df, key, step, schema)
 
     monkeypatch.setattr("mailsift.llm.near_duplicates.map_groups", watched)
+    # As in a corpus so large that all counters are full: no shingle seems rare.
+    monkeypatch.setattr("mailsift.llm.near_duplicates._frequencies", lambda described: np.full(1 << 20, 9, np.uint8))
     found = near_duplicates(spark.createDataFrame(rows, DOCS), tree_limit=100)
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == expected
-    assert sum(compared) < 0.001 * len(rows) ** 2 / 2
+    assert sum(compared) < 0.05 * len(rows) ** 2 / 2
 
 
 def test_near_duplicates_of_documents(spark, small_dir):
