@@ -28,11 +28,12 @@ _KIND_OF = np.zeros(256, np.uint16)
 for _i, _characters in enumerate(KINDS):
     _KIND_OF[list(_characters.encode())] = _i
 N_PATTERNS = len(KINDS) ** 3
-N_TERMS = N_PATTERNS + 3
+WORD_BITS = 12  # words share this many bits' worth of terms
+N_TERMS = N_PATTERNS + 3 + (1 << WORD_BITS)
 
 
 class Terms:
-    """Weights of a text's terms: three kinds of characters in a row, and words that come again."""
+    """Weights of a text's terms: three kinds of characters in a row, words that come again, and the words themselves."""
 
     def __init__(self) -> None:
         self.words = Shingler()
@@ -46,6 +47,7 @@ class Terms:
         words = self.words.words(text)
         for gap in (1, 2, 3):
             out[N_PATTERNS + gap - 1] = 8 * np.count_nonzero(words[gap:] == words[:-gap])
+        out[N_PATTERNS + 3 :] = np.bincount((words >> np.uint64(64 - WORD_BITS)).astype(np.int64), minlength=1 << WORD_BITS)
         return np.sqrt(out / max(1.0, out.sum()))
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -162,3 +163,84 @@ def test_taken_places():
         for end in range(start + 1, 46):
             assert taken.overlaps(start, end) == any(start < b and a < end for _, a, b in spans)
     assert not Taken([]).overlaps(0, 9)
+
+
+def test_network_by_single_steps():
+    """Label probabilities of one text, position by position, against the network's formulas for one unit at a time."""
+    rng = np.random.default_rng(2)
+    w, text = language.Weights.drawn(3, rng, 4), b"h\xc3\xa9llo w"
+
+    def states(data: bytes, inputs: np.ndarray, state: np.ndarray) -> list[list[float]]:
+        at, out = [0.0] * 4, []
+        for byte in data:
+            both = [math.tanh(inputs[u, byte] + sum(state[u, k] * at[k] for k in range(4))) for u in range(8)]
+            keep = [(1 + both[u]) / 2 for u in range(4)]
+            at = [keep[u] * at[u] + (1 - keep[u]) * both[4 + u] for u in range(4)]
+            out.append(at)
+        return out
+
+    forward, backward = states(text, w.inputs_f, w.state_f), states(text[::-1], w.inputs_b, w.state_b)[::-1]
+    expected = []
+    for a, b in zip(forward, backward):
+        values = [math.exp(w.bias[c] + sum(w.out[c, k] * x for k, x in enumerate(a + b))) for c in range(3)]
+        expected.append([v / sum(values) for v in values])
+    found = language.position_probabilities(np.frombuffer(text, np.uint8)[:, None], w)
+    assert found[:, :, 0] == pytest.approx(np.array(expected), abs=1e-5)
+
+
+def test_votes_by_comparing_with_every_neighbour():
+    rng = np.random.default_rng(4)
+    terms = rng.random((90, quality_votes.N_TERMS)).astype(np.float32) * (rng.random((90, quality_votes.N_TERMS)) < 0.05)
+    voters = quality_votes.Voters(np.ones(quality_votes.N_TERMS, np.float32), rng.normal(size=(quality_votes.N_TERMS, 6)).astype(np.float32), np.empty(0), (rng.random(90) < 0.5).astype(np.float32))
+    voters.vectors = voters.project(terms)
+    asked = terms[:7] + 0.01
+    for row, score in zip(voters.project(asked), voters.scores(asked)):
+        near = sorted(((float(row @ vector), label) for vector, label in zip(voters.vectors, voters.label)), reverse=True)[: quality_votes.NEIGHBOURS]
+        weights = [max(cosine, 1e-3) ** quality_votes.SHARPNESS for cosine, _ in near]
+        assert score == pytest.approx(sum(x * label for x, (_, label) in zip(weights, near)) / sum(weights), rel=1e-4)
+
+
+def test_best_spans_by_trying_all_choices():
+    from itertools import combinations
+
+    rng = np.random.default_rng(6)
+    for text in ("a@b 12 3", "1-2 x@y.z", "9 8 7 6"):
+        lattice = personal_data.Lattice.of(text, 0, len(text))
+        names = sorted({f for fs in lattice.features for f in fs})
+        field = personal_data.SpanField({f: i for i, f in enumerate(names)}, rng.normal(size=(len(names), 4)))
+        scores = field.scores(lattice).max(1)
+        best = 0.0
+        for n in range(4):
+            for chosen in combinations(range(len(scores)), n):
+                spans = sorted(lattice.spans[i] for i in chosen)
+                if all(a[1] <= b[0] for a, b in zip(spans, spans[1:])):
+                    best = max(best, sum(scores[i] for i in chosen))
+        number = {place: i for i, place in enumerate(lattice.places)}
+        assert sum(scores[number[start, end]] for _, start, end in field.best(lattice)) >= best - 1e-9
+
+
+def test_rules_grow_by_the_best_of_all_tests():
+    """The first test of a rule against every threshold of every statistic, counted row by row."""
+    from mailsift.llm.decision_lists import Cells, grow
+
+    rng = np.random.default_rng(8)
+    for _ in range(20):
+        bins, bad = rng.integers(0, 5, (40, 3)), rng.random(40) < 0.4
+        cells = Cells(bins, (~bad).astype(int), bad.astype(int))
+
+        def gain(test):
+            feature, above, cut = test
+            met = (bins[:, feature] > cut) == above
+            b, n = (bad & met).sum(), met.sum()
+            return b * ((b + 0.5) / (n + 1) - (bad.sum() + 0.5) / 41)
+
+        rule = grow(cells)
+        every = [(f, above, cut) for f in range(3) for above in (True, False) for cut in range(5)]
+        assert gain(rule[0]) == pytest.approx(max(map(gain, every)))
+
+
+def test_empty_tables_of_texts(spark, texts):
+    none = spark.createDataFrame([], DOCS)
+    assert language.identify_languages(none, language.fit(texts)).isEmpty()
+    assert quality_votes.vote(none, None).isEmpty()
+    assert personal_data.find_personal_data(none, personal_data.fit(texts)).isEmpty()
