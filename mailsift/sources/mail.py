@@ -112,8 +112,3 @@ def read_label_index(label_index: DataFrame) -> DataFrame:
 def label_index_rejects(label_index: DataFrame) -> DataFrame:
     """Lines that are not valid label index lines, unchanged, as ``(line_no, line)``."""
     return _parsed_index(label_index).where(F.col("doc_id").isNull()).select("line_no", "line")
-
-
-def load_label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "label_index")
-

@@ -1,7 +1,5 @@
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from mailsift.sources.listing import has_row_numbers, with_row_numbers
 
 
