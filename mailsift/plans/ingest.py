@@ -154,7 +154,9 @@ def ingest_to_store(
         started = []
     labels = labels_by_id(spark, version, label_index)
     raw = collapse_frequent_copies(raw)
-    n_files, n_bytes = raw.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    stored_id = F.col("file_id") if "file_id" in raw.columns else F.col("doc_id")
+    differ = F.count_if(~stored_id.eqNullSafe(F.col("doc_id")))
+    n_files, n_bytes, n_differ = raw.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0)), differ).first()
     if started:
         n = int(started[0].split("_")[2])
     else:
@@ -165,8 +167,8 @@ def ingest_to_store(
 
     borders = _batch_borders(spark, version, raw.select("doc_id").union(labels.select("doc_id")), n)
 
-    # Batches select files by the stored id when the input carries it, so the scan skips row groups.
-    id_col = "file_id" if "file_id" in raw.columns else "doc_id"
+    # Batches select files by the stored id, so the scan skips row groups, unless names give other ids.
+    id_col = "doc_id" if n_differ or "file_id" not in raw.columns else "file_id"
 
     def make_batch(b: int) -> DataFrame:
         r = raw.where(_batch_filter(F.col(id_col), b, borders))

@@ -75,6 +75,9 @@ def test_json_round_trip(spark, small_dir, ingested):
 def test_odd_tables_ingest(spark, odd_dir):
     docs = corpus.documents(spark, odd_dir)
     assert docs.count() == docs.select("doc_id").distinct().count()
+    # Some of these files have another id in their name than in the table.
+    resumed = messages.resume_ingest(spark, odd_dir, n_batches=4, stop_after=2)
+    assert sorted(map(str, resumed.collect())) == sorted(map(str, docs.select(resumed.columns).collect()))
 
 
 def test_ingest_into_existing_store_upserts(spark, small_dir, scratch, ingested):
