@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections import Counter
 
 import pytest
@@ -86,3 +87,11 @@ def test_alignment_of_an_empty_table_and_of_rows_without_an_id(spark):
     assert document_links(blocks, linked_ids(blocks)).isEmpty()
     blocks = align(spark.createDataFrame([(None, "a word"), (None, "a word"), (None, None)], "doc_id long, text string"), *files)
     assert sorted(row["n_a"] for row in document_links(blocks, linked_ids(blocks)).collect()) == [0, 2, 2]
+
+
+def test_rows_stay_small_however_many_pairs_a_block_has(spark):
+    texts = [" ".join(f"w{i * k}" for i in range(300)) for k in range(1, 40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    blocks = align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    sizes = [len(json.dumps(row.asDict(recursive=True), default=repr)) for row in blocks.collect()]
+    assert blocks.select("block").distinct().count() == 1 and max(sizes) < 40 * max(map(len, texts))
