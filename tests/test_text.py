@@ -2,10 +2,13 @@ from __future__ import annotations
 
 import html as pyhtml
 import re
+import tracemalloc
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 import pytest
+from mailsift.functions import stemming
 from mailsift.functions import text as tx
 from mailsift.operators.messages import stemmed_text
 
@@ -92,3 +95,13 @@ def test_assemble_text_order(spark):
 )
 def test_html_that_hides_other_html(spark, page, expected):
     assert _one(spark, tx.html_to_text, page) == expected
+
+
+def test_stemming_holds_the_tokens_of_few_texts_at_once():
+    clean = pd.Series([f"running ponies {i} " * 200 for i in range(3000)] + [None])
+    tracemalloc.start()
+    stemmed = stemming._stem_clean_text.func(clean)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert stemmed[7] == "run poni 7 " * 200 + "$" and stemmed[3000] is None
+    assert most < 4 * clean.str.len().sum()
