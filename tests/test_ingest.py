@@ -2,11 +2,14 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from mailsift.operators.messages import _parse_batches
 from mailsift.plans import corpus, messages
 from mailsift.plans.ingest import ingest_to_store
+from mailsift.session import SMALL_BATCH_BYTES
 from mailsift.sources import mail
 from mailsift.sources import store as st
 from mailsift.sources.tables import read_table
@@ -206,3 +209,11 @@ def test_relabelling_keeps_errors(spark, scratch):
         1: ("ham", ""), 2: ("spam", "a b $"), 3: (None, ""), 8: ("ham", "")
     }
     assert {r["doc_id"]: r["reason"] for r in st.read_store(spark, root, "errors").collect()} == {1: "empty_file", 3: "empty_file", 8: "missing_file"}
+
+
+def test_large_messages_are_decoded_few_at_a_time():
+    content = b"Subject: offer\n\n" + b"word " * 100_000
+    batch = pa.record_batch({"doc_id": pa.array(range(20)), "content": pa.array([content] * 20)})
+    found = list(_parse_batches([batch], ()))
+    assert [i for part in found for i in part["doc_id"].to_pylist()] == list(range(20))
+    assert max(part.num_rows for part in found) * len(content) <= SMALL_BATCH_BYTES
