@@ -220,3 +220,15 @@ def test_cross_validation_without_rows(spark):
 
     none = spark.createDataFrame([], "y int, fold int, entries array<struct<feature_id:int,tf:bigint>>")
     assert cross_validate(none, 2, [1.0], 5) == (0, {1.0: 0})
+
+
+@pytest.mark.parametrize("exact_hessian", [True, False])
+def test_training_ends_where_the_gradient_is_only_rounding_error(spark, exact_hessian):
+    from mailsift.operators.logistic import fit_logistic_l2, train_rows
+
+    # A strength of 1e9 weighs each row as if it came a billion times.
+    feats, rows = _matrix(spark)
+    stats = {}
+    got = fit_logistic_l2(train_rows(feats), 4, 1e9, exact_hessian, stats=stats)
+    assert list(got) == pytest.approx(list(_newton(rows, 4, 1e6)), rel=1e-4)
+    assert stats["passes"] < 100
