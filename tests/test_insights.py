@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
-from mailsift.plans.insights import campaigns, spam_indicators
+from mailsift.plans.insights import _host_batches, campaigns, spam_indicators
+from mailsift.session import SMALL_BATCH_BYTES
 
 # Stored documents made up for the test: id, label, split, text.
 ROWS = [
@@ -77,3 +79,11 @@ def test_wrong_labels_are_suspected(spark):
     features = spark.createDataFrame(rows, "doc_id long, y int, entries array<struct<feature_id:int,tf:bigint>>")
     found = {r["doc_id"]: r["doubt"] for r in suspect_labels(features, 2, 5, 0.8).collect()}
     assert set(found) == wrong and all(0.8 <= doubt <= 1 for doubt in found.values())
+
+
+def test_links_of_large_messages_are_read_few_at_a_time():
+    plain = "http://shop.example/ " * 20_000
+    batch = pa.record_batch({"doc_id": pa.array(range(20)), "html": pa.nulls(20, pa.string()), "plain": pa.array([plain] * 20)})
+    found = list(_host_batches([batch]))
+    assert [row for part in found for row in part.to_pylist()] == [{"doc_id": i, "hosts": ["shop.example"]} for i in range(20)]
+    assert max(part.num_rows for part in found) * len(plain) <= SMALL_BATCH_BYTES
