@@ -232,3 +232,32 @@ def test_training_ends_where_the_gradient_is_only_rounding_error(spark, exact_he
     got = fit_logistic_l2(train_rows(feats), 4, 1e9, exact_hessian, stats=stats)
     assert list(got) == pytest.approx(list(_newton(rows, 4, 1e6)), rel=1e-4)
     assert stats["passes"] < 100
+
+
+def _many_terms(spark, n=1500, n_features=300):
+    rng = np.random.default_rng(5)
+    often = 1 / np.arange(1, n_features + 1)
+    counts = rng.poisson(3 * often, (n, n_features))
+    y = (counts @ rng.normal(size=n_features) + rng.normal(size=n) > 0).astype(int)
+    rows = [(i, int(y[i]), "train", [(int(f) + 1, int(counts[i, f])) for f in np.flatnonzero(counts[i])]) for i in range(n)]
+    return spark.createDataFrame(rows, f"doc_id long, y int, split string, entries {ENTRY}"), rows
+
+
+def test_badly_conditioned_training_takes_few_passes(spark):
+    from mailsift.operators.logistic import fit_logistic_l2, train_rows
+
+    feats, rows = _many_terms(spark)
+    stats = {}
+    got = fit_logistic_l2(train_rows(feats), 300, 100.0, stats=stats)
+    assert list(got) == pytest.approx(list(_newton(rows, 300, 100.0)), rel=1e-4, abs=1e-6)
+    assert stats["passes"] < 180
+
+
+def test_models_without_each_fold_are_trained_together(spark):
+    from mailsift.operators.logistic import fit_without_each_fold
+
+    feats, rows = _matrix(spark)
+    train = [r for r in rows if r[2] == "train" and r[1] is not None]
+    folded = feats.where("split = 'train' and y is not null").selectExpr("*", "cast(doc_id % 3 as int) AS fold")
+    for fold, got in enumerate(fit_without_each_fold(folded, 4, 3)):
+        assert list(got) == pytest.approx(list(_newton([r for r in train if r[0] % 3 != fold], 4)), rel=1e-4, abs=1e-6)
