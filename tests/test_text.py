@@ -24,6 +24,11 @@ def test_normalize_text(spark):
     assert _one(spark, tx.normalize_text, None) is None
 
 
+def test_normalize_text_of_every_kind_of_character(spark):
+    text = "".join(map(chr, range(1, 0x250))) + "\u2028\U0001f600z"
+    assert _one(spark, tx.normalize_text, text) == re.sub("[^A-Za-z0-9$% ]", " ", text).lower().strip(" ")
+
+
 def test_tokenize_adds_one_marker(spark):
     assert _one(spark, lambda c: tx.tokenize(tx.normalize_text(c)), "Win  $100 now") == ["win", "$100", "now", "$"]
     assert _one(spark, lambda c: tx.tokenize(tx.normalize_text(c)), "!!!") == ["$"]
