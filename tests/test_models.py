@@ -261,3 +261,14 @@ def test_models_without_each_fold_are_trained_together(spark):
     folded = feats.where("split = 'train' and y is not null").selectExpr("*", "cast(doc_id % 3 as int) AS fold")
     for fold, got in enumerate(fit_without_each_fold(folded, 4, 3)):
         assert list(got) == pytest.approx(list(_newton([r for r in train if r[0] % 3 != fold], 4)), rel=1e-4, abs=1e-6)
+
+
+def test_training_rows_lie_in_small_blocks(spark):
+    from mailsift.operators import logistic
+
+    made_up = [(i % 2, [(f, 1 + (i + f) % 3) for f in range(1, 101)] if i % 3 else []) for i in range(900)]
+    rows = spark.createDataFrame(made_up, "y int, entries array<struct<feature_id:int,tf:bigint>>").coalesce(1)
+    found = logistic._blocks(rows).map(lambda b: (b.n, len(b.vals), b.margins(np.ones(100)).tolist())).collect()
+    assert sum(n for n, _entries, _margins in found) == 900
+    assert max(entries for _n, entries, _margins in found) <= logistic.BLOCK_ENTRIES + 100
+    assert [m for *_, margins in found for m in margins] == [sum(tf for _f, tf in entries) for _y, entries in made_up]
