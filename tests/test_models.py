@@ -272,3 +272,13 @@ def test_training_rows_lie_in_small_blocks(spark):
     assert sum(n for n, _entries, _margins in found) == 900
     assert max(entries for _n, entries, _margins in found) <= logistic.BLOCK_ENTRIES + 100
     assert [m for *_, margins in found for m in margins] == [sum(tf for _f, tf in entries) for _y, entries in made_up]
+
+
+@pytest.mark.parametrize("count", [3.0, 5001.0, 2.0**24 + 1, 0.1])
+def test_training_blocks_keep_counts_exactly(count):
+    from mailsift.operators.logistic import _Block
+
+    block = _Block(np.ones(2, "i1"), np.zeros(2, "i4"), np.array([0, 2], "i4"), np.array([1, 7], "i4"), np.array([count, 1.0]))
+    assert block.margins(np.ones(7)).tolist() == [0.0, count + 1.0]
+    assert block.transpose_times(np.ones(2), squared=True).tolist() == [count * count, 1.0]
+    assert block.cols.itemsize == 2
