@@ -5,6 +5,7 @@ import random
 import pytest
 
 from mailsift.operators import evaluate as ev
+from mailsift.operators import models as md
 
 
 def test_top_documents_breaks_ties_by_id(spark):
@@ -60,3 +61,15 @@ def test_alignment_fails_on_count_mismatch(spark):
     assert {r["doc_id"] for r in ev.align_predictions(preds, cat).collect()} == {70, 71}
     with pytest.raises(ev.AlignmentError):
         ev.align_predictions(preds, cat.where("row_no = 1"))
+
+
+def test_rows_of_documents_are_not_gathered_to_be_joined(spark):
+    docs = spark.createDataFrame([(1, "spam", "test"), (2, None, "test")], "doc_id long, label string, split string")
+    features = spark.createDataFrame([(1, [(1, 2)]), (2, [])], "doc_id long, entries array<struct<feature_id: int, tf: long>>")
+    weights = spark.createDataFrame([(1, 0.5)], "feature_id int, weight double")
+    found = ev.with_truth(md.score_documents(features, weights), docs)
+    assert {(r["doc_id"], r["margin"], r["y"]) for r in found.collect()} == {(1, 1.0, 1), (2, 0.0, None)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The weights are sent to all executors, and only they.
+    initial = plan.split("== Initial Plan ==")[0]
+    assert initial.count("BroadcastExchange") == 1 and initial.count("SortMergeJoin") == 2
